@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.plans import gold, silver
+from velopanel.plans import features, gold, silver
+from velopanel.session import new_run_dir
+from velopanel.sources import serving
+from velopanel.sources import payloads
 from velopanel.sources.tables import read_table
 
 
@@ -43,3 +46,78 @@ def mart_hourly_demand_proxy(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_station_hourly_target_training(spark: SparkSession, root: str) -> DataFrame:
     return gold.mart_station_hourly_target_training(gold.fact_station_hourly_target_proxy(_silver(spark, root)))
+
+
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_payloads")
+
+
+def _systems(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_systems")
+
+
+def bronze_parent_rows(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.bronze_parent_rows(_payloads(spark, root), _systems(spark, root))
+
+
+def bronze_load_status(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.bronze_load_status(_payloads(spark, root))
+
+
+def bronze_schema_infer(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.bronze_schema_infer(_payloads(spark, root))
+
+
+def payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.payload_profile(_payloads(spark, root))
+
+
+def station_information_load(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.station_information_load(_payloads(spark, root))
+
+
+def endpoint_urls(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.endpoint_urls(_systems(spark, root))
+
+
+def _fact_av(spark: SparkSession, root: str) -> DataFrame:
+    return gold.fact_station_availability(_silver(spark, root))
+
+
+def _fact_px(spark: SparkSession, root: str) -> DataFrame:
+    return gold.fact_station_hourly_target_proxy(_silver(spark, root))
+
+
+def _training_mart(spark: SparkSession, root: str) -> DataFrame:
+    return gold.mart_station_hourly_target_training(_fact_px(spark, root))
+
+
+def station_hourly_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.station_hourly_features(_fact_av(spark, root))
+
+
+def station_hourly_targets(spark: SparkSession, root: str) -> DataFrame:
+    return features.station_hourly_targets(_fact_px(spark, root))
+
+
+def feature_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    silver_df = _silver(spark, root)
+    return features.feature_point_in_time(
+        read_table(spark, root, "feature_requests"),
+        gold.fact_station_availability(silver_df), gold.fact_station_hourly_target_proxy(silver_df),
+    )
+
+
+def feature_materialize_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Materialize the serving table over the whole span and read it back."""
+    path = new_run_dir(spark, "feature_materialize_latest") + "/serving"
+    serving.write_serving(features.materialize_latest(_fact_av(spark, root)), path)
+    return serving.read_serving(spark, path)
+
+
+def feature_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return features.feature_lookup(read_table(spark, root, "feature_requests"), features.materialize_latest(_fact_av(spark, root)))
+
+
+def feature_aligned_windows(spark: SparkSession, root: str) -> DataFrame:
+    return features.feature_aligned_windows(_fact_av(spark, root))

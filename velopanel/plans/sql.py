@@ -106,3 +106,74 @@ select f.date_key, f.hour_key, t.day_name, h.demand_window,
 from fact_av f join dim_time t using (date_key) join dim_hour h on h.hour_key = f.hour_key
 group by all""")
 MART_STATION_HOURLY_TARGET_TRAINING = _with("select * from mart_training")
+
+FEATURE_ROWS_CTE = """
+av_rows as (
+  select station_id, status_timestamp as event_timestamp, cast(bikes_available as bigint) as bikes_available,
+    cast(docks_available as bigint) as docks_available, cast(bike_availability_ratio as float) as bike_availability_ratio,
+    bikes_available as tb, docks_available as td
+  from fact_av
+),
+tg_rows as (
+  select station_id, status_timestamp as event_timestamp,
+    cast(demand_departures_proxy as bigint) as demand_departures_proxy,
+    cast(supply_arrivals_proxy as bigint) as supply_arrivals_proxy,
+    cast(net_demand_pressure_proxy as bigint) as net_demand_pressure_proxy,
+    bikes_available as tb, docks_available as td,
+    demand_departures_proxy as tdep, supply_arrivals_proxy as tarr
+  from fact_px
+),
+av_one as (
+  select * from av_rows where event_timestamp is not null
+  qualify row_number() over (partition by station_id, event_timestamp order by tb desc nulls first, td desc nulls first) = 1
+),
+tg_one as (
+  select * from tg_rows where event_timestamp is not null
+  qualify row_number() over (partition by station_id, event_timestamp
+    order by tb desc nulls first, td desc nulls first, tdep asc, tarr asc) = 1
+)"""
+
+STATION_HOURLY_FEATURES = _with("," + FEATURE_ROWS_CTE.lstrip() + """
+select station_id, event_timestamp, bikes_available, docks_available, bike_availability_ratio from av_rows""")
+STATION_HOURLY_TARGETS = _with("," + FEATURE_ROWS_CTE.lstrip() + """
+select station_id, event_timestamp, demand_departures_proxy, supply_arrivals_proxy, net_demand_pressure_proxy from tg_rows""")
+
+FEATURE_POINT_IN_TIME = _with("," + FEATURE_ROWS_CTE.lstrip() + """,
+a as (
+  select r.request_id, r.station_id, r.event_timestamp, v.event_timestamp as fts,
+    v.bikes_available, v.docks_available, v.bike_availability_ratio
+  from feature_requests r asof left join av_one v
+    on r.station_id = v.station_id and r.event_timestamp >= v.event_timestamp
+),
+t as (
+  select r.request_id, v.event_timestamp as fts,
+    v.demand_departures_proxy, v.supply_arrivals_proxy, v.net_demand_pressure_proxy
+  from feature_requests r asof left join tg_one v
+    on r.station_id = v.station_id and r.event_timestamp >= v.event_timestamp
+)
+select a.request_id, a.station_id, a.event_timestamp,
+  case when a.fts >= a.event_timestamp - interval 30 day then a.bikes_available end as bikes_available,
+  case when a.fts >= a.event_timestamp - interval 30 day then a.docks_available end as docks_available,
+  case when a.fts >= a.event_timestamp - interval 30 day then a.bike_availability_ratio end as bike_availability_ratio,
+  case when t.fts >= a.event_timestamp - interval 30 day then t.demand_departures_proxy end as demand_departures_proxy,
+  case when t.fts >= a.event_timestamp - interval 30 day then t.supply_arrivals_proxy end as supply_arrivals_proxy,
+  case when t.fts >= a.event_timestamp - interval 30 day then t.net_demand_pressure_proxy end as net_demand_pressure_proxy
+from a join t using (request_id)""")
+
+FEATURE_MATERIALIZE_LATEST = _with("," + FEATURE_ROWS_CTE.lstrip() + """
+select station_id, event_timestamp, bikes_available, docks_available, bike_availability_ratio
+from av_one qualify row_number() over (partition by station_id order by event_timestamp desc) = 1""")
+
+FEATURE_LOOKUP = _with("," + FEATURE_ROWS_CTE.lstrip() + """,
+latest as (
+  select station_id, event_timestamp, bikes_available, docks_available, bike_availability_ratio
+  from av_one qualify row_number() over (partition by station_id order by event_timestamp desc) = 1
+)
+select k.station_id, l.event_timestamp, l.bikes_available, l.docks_available, l.bike_availability_ratio
+from (select distinct station_id from feature_requests) k left join latest l using (station_id)""")
+
+FEATURE_ALIGNED_WINDOWS = _with("," + FEATURE_ROWS_CTE.lstrip() + """
+select station_id, to_timestamp((epoch_us(event_timestamp) // 3600000000 + 1) * 3600) as window_end,
+  event_timestamp, bikes_available, docks_available, bike_availability_ratio
+from av_one
+qualify row_number() over (partition by station_id, epoch_us(event_timestamp) // 3600000000 order by event_timestamp desc) = 1""")
