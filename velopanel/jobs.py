@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.plans import features, gold, silver
+from velopanel.plans import features, forecasts, gold, operations, silver, stations, training, trips
 from velopanel.session import new_run_dir
 from velopanel.sources import serving
 from velopanel.sources import payloads
@@ -121,3 +121,129 @@ def feature_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_aligned_windows(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_aligned_windows(_fact_av(spark, root))
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "station_snapshots")
+
+
+def _trips(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trips")
+
+
+def _silver_with_system(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_station_status(_snapshots(spark, root), keep=["system_id"])
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_information_scd2(payloads.station_information_load(_payloads(spark, root)))
+
+
+def station_outage_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return operations.station_outage_episodes(_silver(spark, root))
+
+
+def station_empty_full_time(spark: SparkSession, root: str) -> DataFrame:
+    return operations.station_empty_full_time(_fact_av(spark, root))
+
+
+def station_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return operations.station_daily_coverage(_snapshots(spark, root))
+
+
+def duplicate_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    return operations.duplicate_snapshot_report(_snapshots(spark, root))
+
+
+def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return operations.late_load_report(_snapshots(spark, root))
+
+
+def poll_gap_report(spark: SparkSession, root: str, max_gap_seconds: int = 6 * 3600) -> DataFrame:
+    return operations.poll_gap_report(_snapshots(spark, root), max_gap_seconds)
+
+
+def approx_active_stations(spark: SparkSession, root: str) -> DataFrame:
+    return operations.approx_active_stations(_fact_av(spark, root))
+
+
+def approx_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return operations.approx_ratio_quantiles(_fact_av(spark, root))
+
+
+def table_checks(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    fp = gold.fact_station_hourly_target_proxy(s)
+    return operations.table_checks(s, gold.dim_time(s), gold.dim_hour(s), gold.fact_station_availability(s), fp,
+                                   gold.mart_station_hourly_target_training(fp))
+
+
+def trip_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    return trips.trip_data_quality(_trips(spark, root), _snapshots(spark, root))
+
+
+def station_trip_balance(spark: SparkSession, root: str) -> DataFrame:
+    return trips.station_trip_balance(_trips(spark, root))
+
+
+def station_activity_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return trips.station_activity_top_k(_trips(spark, root), k)
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return trips.approx_trip_duration_quantiles(_trips(spark, root))
+
+
+def trip_target_training(spark: SparkSession, root: str) -> DataFrame:
+    return trips.trip_target_training(_training_mart(spark, root), _trips(spark, root))
+
+
+def proxy_vs_trips_error(spark: SparkSession, root: str) -> DataFrame:
+    return trips.proxy_vs_trips_error(trip_target_training(spark, root), _snapshots(spark, root))
+
+
+def system_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    fp = gold.fact_station_hourly_target_proxy(_silver_with_system(spark, root), keep=["system_id"])
+    return trips.system_daily_summary(_snapshots(spark, root), fp, _trips(spark, root))
+
+
+def forecast_latest_issue(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.forecast_latest_issue(read_table(spark, root, "forecasts"))
+
+
+def shadow_validation(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.shadow_validation(read_table(spark, root, "forecasts"), _trips(spark, root))
+
+
+def station_information_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _versions(spark, root)
+
+
+def capacity_vs_declared(spark: SparkSession, root: str) -> DataFrame:
+    return stations.capacity_vs_declared(_versions(spark, root), _fact_av(spark, root))
+
+
+def trips_with_station_info(spark: SparkSession, root: str) -> DataFrame:
+    return stations.trips_with_station_info(_trips(spark, root), _versions(spark, root))
+
+
+def mart_hourly_by_system(spark: SparkSession, root: str) -> DataFrame:
+    fa = gold.fact_station_availability(_silver_with_system(spark, root), keep=["system_id"])
+    return gold.mart_hourly_by_system(fa)
+
+
+def mart_local_time_training(spark: SparkSession, root: str) -> DataFrame:
+    fp = gold.fact_station_hourly_target_proxy(_silver_with_system(spark, root), keep=["system_id"])
+    return gold.mart_local_time_training(fp, _systems(spark, root))
+
+
+def hourly_lag_features(spark: SparkSession, root: str) -> DataFrame:
+    return training.hourly_lag_features(_training_mart(spark, root))
+
+
+def rolling_station_features(spark: SparkSession, root: str) -> DataFrame:
+    return training.rolling_station_features(_training_mart(spark, root))
+
+
+def feed_endpoint_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return training.feed_endpoint_coverage(_systems(spark, root), _payloads(spark, root))

@@ -12,6 +12,8 @@ attributes in place saves a second scan of silver and two joins;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,11 @@ def _fact_keys(silver: DataFrame) -> list:
     ]
 
 
-def fact_station_availability(silver: DataFrame) -> DataFrame:
-    """Capacity and bike availability ratio of every installed snapshot."""
+def fact_station_availability(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Capacity and bike availability ratio of every installed snapshot.
+
+    ``keep`` names extra silver columns carried along at the end.
+    """
     installed = silver.filter(F.col("is_installed") == 1)
     cap = keys.total_capacity(F.col("bikes_available"), F.col("docks_available"))
     k = _fact_keys(installed)
@@ -69,6 +74,7 @@ def fact_station_availability(silver: DataFrame) -> DataFrame:
         F.col("bikes_available"), F.col("docks_available"),
         cap.cast("int").alias("total_capacity"),
         keys.availability_ratio(F.col("bikes_available"), cap).alias("bike_availability_ratio"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -92,8 +98,11 @@ def with_previous_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def fact_station_hourly_target_proxy(silver: DataFrame) -> DataFrame:
-    """Departure and arrival proxies from consecutive operational snapshots."""
+def fact_station_hourly_target_proxy(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Departure and arrival proxies from consecutive operational snapshots.
+
+    ``keep`` names extra silver columns carried along at the end.
+    """
     seq = with_previous_counts(operational(silver))
     prev_b = F.coalesce(F.col("lag_bikes_available"), F.col("bikes_available"))
     prev_d = F.coalesce(F.col("lag_docks_available"), F.col("docks_available"))
@@ -108,6 +117,7 @@ def fact_station_hourly_target_proxy(silver: DataFrame) -> DataFrame:
         dep.alias("demand_departures_proxy"),
         arr.alias("supply_arrivals_proxy"),
         (dep - arr).cast("int").alias("net_demand_pressure_proxy"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -182,3 +192,33 @@ def mart_training_from_dims(fact_proxy: DataFrame, dim_time_df: DataFrame, dim_h
     """The training mart built by joining stored dimensions."""
     agg = training_aggregate(fact_proxy)
     return attach_dimensions(agg, dim_time_df, dim_hour_df).select(*TRAINING_MART_COLUMNS)
+
+
+def mart_hourly_by_system(fact_availability_with_system: DataFrame) -> DataFrame:
+    """Active stations and mean ratio per system, UTC date and hour."""
+    agg = hourly_demand_aggregate(fact_availability_with_system, by=["system_id"])
+    return agg.select(
+        "system_id", "date_key", "hour_key", cal.demand_window(F.col("hour_key")).alias("demand_window"),
+        "active_station_count", "avg_bike_availability_ratio",
+    )
+
+
+def mart_local_time_training(fact_proxy_with_system: DataFrame, systems: DataFrame) -> DataFrame:
+    """The training mart on each system's local calendar (IANA zone, daylight saving included).
+
+    The systems registry is broadcast: it has one row per bike-share system.
+    Proxies depend on instants only, so they are those of the UTC fact.
+    """
+    zones = F.broadcast(systems.select("system_id", "timezone"))
+    rows = fact_proxy_with_system.filter(F.col("status_timestamp").isNotNull()).join(zones, "system_id")
+    local_date, local_hour = cal.local_parts(F.unix_seconds(F.col("status_timestamp")), F.col("timezone"))
+    rows = rows.withColumn("local_date", local_date).withColumn("local_hour", local_hour.cast("int"))
+    agg = training_aggregate(rows, by=["system_id", "timezone", "station_id", "local_date", "local_hour"])
+    return agg.select(
+        "system_id", "timezone", "station_id", "local_date", "local_hour",
+        cal.day_of_week(F.col("local_date")).alias("day_of_week"),
+        cal.day_name(F.col("local_date")).alias("day_name"),
+        cal.demand_window(F.col("local_hour")).alias("demand_window"),
+        "avg_bikes_available", "avg_docks_available", "target_demand_proxy", "target_supply_proxy",
+        "avg_net_demand_pressure_proxy",
+    )

@@ -6,6 +6,8 @@ stay repeated (they leave sums unchanged but weigh more in means).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,12 @@ SILVER_COLUMNS = [
 ]
 
 
-def silver_station_status(bronze: DataFrame) -> DataFrame:
-    """Cast counts and flags to int, drop the ``num_`` prefix, add calendar columns."""
+def silver_station_status(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast counts and flags to int, drop the ``num_`` prefix, add calendar columns.
+
+    ``keep`` names bronze columns (such as ``system_id``) carried along after
+    the silver columns, for plans that group by them.
+    """
     seconds = F.col("last_updated")
     date = cal.utc_date(seconds)
     return bronze.select(
@@ -32,4 +38,5 @@ def silver_station_status(bronze: DataFrame) -> DataFrame:
         date.alias("status_date"),
         cal.utc_hour(seconds).alias("status_hour"),
         cal.day_of_week(date).alias("day_of_week_num"),
+        *[F.col(c) for c in keep],
     )
