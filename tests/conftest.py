@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from velopanel.session import build_session
+from velopanel.session import build_session, has_shared_dir
 
 
 def data_root(scale: str) -> str:
@@ -14,8 +14,8 @@ def data_root(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8, app_name="velopanel-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="velopanel-tests-"))
+    if not has_shared_dir(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="velopanel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

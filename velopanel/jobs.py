@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.plans import features, forecasts, gold, operations, silver, stations, training, trips
+from velopanel.plans import features, forecasts, gold, incremental, operations, pipeline, silver, stations, training, trips
+from velopanel.sources import archive
 from velopanel.session import new_run_dir
 from velopanel.sources import serving
 from velopanel.sources import payloads
@@ -247,3 +248,61 @@ def rolling_station_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_endpoint_coverage(spark: SparkSession, root: str) -> DataFrame:
     return training.feed_endpoint_coverage(_systems(spark, root), _payloads(spark, root))
+
+
+def _warehouse(spark: SparkSession, job: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse(new_run_dir(spark, job))
+
+
+def _status_batch(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.bronze_load_status(_payloads(spark, root))
+
+
+def gold_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.gold_rebuild(spark, _snapshots(spark, root), _warehouse(spark, "gold_rebuild"))
+
+
+def ingest_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, "ingest_feed_records")
+    pipeline.ingest_feed_records(_payloads(spark, root), _systems(spark, root), wh.path("raw_archive"))
+    return pipeline.lineage_records(archive.read_archive(spark, wh.path("raw_archive")))
+
+
+def raw_archive_replay(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    wh = _warehouse(spark, "raw_archive_replay")
+    pipeline.ingest_feed_records(_payloads(spark, root), _systems(spark, root), wh.path("raw_archive"))
+    return archive.replay_records(archive.read_archive(spark, wh.path("raw_archive"), start, end))
+
+
+def batch_refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.batch_refresh_end_to_end(
+        spark, _payloads(spark, root), _systems(spark, root), _snapshots(spark, root), _warehouse(spark, "batch_refresh")
+    )
+
+
+def watermark_new_rows(spark: SparkSession, root: str) -> DataFrame:
+    rows = pipeline.watermark_new_rows(_status_batch(spark, root), _snapshots(spark, root))
+    return rows.select("record_id", "position", *payloads.BRONZE_COLUMNS)
+
+
+def bronze_idempotent_merge(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, "bronze_merge")
+    return pipeline.bronze_idempotent_merge(_snapshots(spark, root), _status_batch(spark, root), wh.path("bronze_added"))
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, "incremental_refresh")
+    pipeline.gold_rebuild(spark, _snapshots(spark, root), wh)
+    batch = payloads.flat_bronze(_status_batch(spark, root))
+    return incremental.incremental_gold_refresh(spark, wh, batch, "1")
+
+
+def backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, "backfill")
+    existing = _snapshots(spark, root)
+    pipeline.gold_rebuild(spark, existing, wh)
+    pipeline.ingest_feed_records(_payloads(spark, root), _systems(spark, root), wh.path("raw_archive"))
+    replayed = archive.replay_as_payloads(archive.read_archive(spark, wh.path("raw_archive")))
+    added = pipeline.new_bronze_rows(existing, payloads.bronze_load_status(replayed)).checkpoint()
+    pipeline.write_table(added, wh.path("bronze_added"), mode="append")
+    return incremental.incremental_gold_refresh(spark, wh, added, "backfill")

@@ -103,7 +103,12 @@ def fact_station_hourly_target_proxy(silver: DataFrame, keep: Sequence[str] = ()
 
     ``keep`` names extra silver columns carried along at the end.
     """
-    seq = with_previous_counts(operational(silver))
+    return proxy_rows(operational(silver), keep)
+
+
+def proxy_rows(ops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Proxy fact rows of already filtered operational snapshots."""
+    seq = with_previous_counts(ops)
     prev_b = F.coalesce(F.col("lag_bikes_available"), F.col("bikes_available"))
     prev_d = F.coalesce(F.col("lag_docks_available"), F.col("docks_available"))
     dep = keys.floored_drop(prev_b, F.col("bikes_available"))

@@ -22,25 +22,21 @@ def _hour_number(mart: DataFrame) -> DataFrame:
 def hourly_lag_features(mart: DataFrame, lags=LAGS_HOURS) -> DataFrame:
     """Each row's departure target 1, 24 and 168 hours earlier (NULL when that hour has no row).
 
-    Every row is also emitted shifted forward by each lag; one aggregation per
-    (station, hour) then collects the current value and the lagged ones, so the
-    three lags cost one shuffle and no join.
+    Every row is emitted at its own hour and shifted forward by each lag (an
+    ``explode``, so the mart is computed once); one aggregation per (station,
+    hour) then collects the current value and the lagged ones. The three lags
+    cost one shuffle and no join.
     """
-    base = _hour_number(mart).select("station_id", "__h", "date_key", "hour_key", "target_demand_proxy")
-    tagged = [base.select("station_id", "__h", F.lit(0).alias("__lag"), "date_key", "hour_key", "target_demand_proxy")]
-    for k in lags:
-        tagged.append(base.select("station_id", (F.col("__h") + k).alias("__h"), F.lit(k).alias("__lag"),
-                                  F.lit(None).cast("date").alias("date_key"), F.lit(None).cast("int").alias("hour_key"),
-                                  "target_demand_proxy"))
-    u = tagged[0]
-    for t in tagged[1:]:
-        u = u.unionByName(t)
-    agg = u.groupBy("station_id", "__h").agg(
-        F.max(F.when(F.col("__lag") == 0, 1)).alias("__present"),
-        F.max(F.when(F.col("__lag") == 0, F.col("date_key"))).alias("date_key"),
-        F.max(F.when(F.col("__lag") == 0, F.col("hour_key"))).alias("hour_key"),
-        F.max(F.when(F.col("__lag") == 0, F.col("target_demand_proxy"))).alias("target_demand_proxy"),
-        *[F.max(F.when(F.col("__lag") == k, F.col("target_demand_proxy"))).alias(f"lag_{k}h") for k in lags],
+    base = _hour_number(mart)
+    shifts = F.array(*[F.struct(F.lit(k).alias("lag"), (F.col("__h") + k).alias("h")) for k in (0, *lags)])
+    u = base.select("station_id", "date_key", "hour_key", "target_demand_proxy", F.explode(shifts).alias("s"))
+    here = F.col("s.lag") == 0
+    agg = u.groupBy("station_id", F.col("s.h").alias("__h")).agg(
+        F.max(F.when(here, 1)).alias("__present"),
+        F.max(F.when(here, F.col("date_key"))).alias("date_key"),
+        F.max(F.when(here, F.col("hour_key"))).alias("hour_key"),
+        F.max(F.when(here, F.col("target_demand_proxy"))).alias("target_demand_proxy"),
+        *[F.max(F.when(F.col("s.lag") == k, F.col("target_demand_proxy"))).alias(f"lag_{k}h") for k in lags],
     )
     return agg.filter(F.col("__present") == 1).select(
         "station_id", "date_key", "hour_key", "target_demand_proxy", *[F.col(f"lag_{k}h").cast("long") for k in lags]

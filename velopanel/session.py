@@ -28,17 +28,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables, checkpoints or stream state put them below this
-    folder, which the cluster shares between executors. The setting must be
-    present; it is never replaced by a machine-local folder.
+    folder, which the cluster shares between executors. The setting (or a
+    checkpoint folder set on the context) must be present; it is never
+    replaced by a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    return bool(sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/velopanel/{job}/{uuid.uuid4().hex}"
