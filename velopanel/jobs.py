@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.plans import features, forecasts, gold, incremental, operations, pipeline, silver, stations, training, trips
+from velopanel.plans import features, forecasts, gold, incremental, models, operations, pipeline, silver, stations, training, trips
 from velopanel.sources import archive
 from velopanel.session import new_run_dir
 from velopanel.sources import serving
 from velopanel.sources import payloads
-from velopanel.sources.tables import read_table
+from velopanel.sources.tables import read_table, table_path
+from velopanel.streaming import jobs as streams
+from velopanel.streaming.sources import read_upserted
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -306,3 +308,82 @@ def backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
     added = pipeline.new_bronze_rows(existing, payloads.bronze_load_status(replayed)).checkpoint()
     pipeline.write_table(added, wh.path("bronze_added"), mode="append")
     return incremental.incremental_gold_refresh(spark, wh, added, "backfill")
+
+
+def demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    fp = gold.fact_station_hourly_target_proxy(s)
+    preds, _ = models.train_demand_model(spark, gold.mart_station_hourly_target_training(fp),
+                                         gold.fact_station_availability(s), fp, new_run_dir(spark, "demand_model"))
+    return preds
+
+
+def demand_forecast_score(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    fa, fp = gold.fact_station_availability(s), gold.fact_station_hourly_target_proxy(s)
+    model_dir = new_run_dir(spark, "demand_model")
+    models.train_demand_model(spark, gold.mart_station_hourly_target_training(fp), fa, fp, model_dir)
+    return models.score_requests(spark, read_table(spark, root, "feature_requests"), fa, fp, model_dir)
+
+
+def trip_demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    fp = gold.fact_station_hourly_target_proxy(s)
+    mart = trips.trip_target_training(gold.mart_station_hourly_target_training(fp), _trips(spark, root))
+    preds, _ = models.train_demand_model(spark, mart, gold.fact_station_availability(s), fp,
+                                         new_run_dir(spark, "trip_demand_model"), label="trips_started")
+    return preds
+
+
+def station_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.station_profile_clusters(_training_mart(spark, root))
+
+
+def _stream_run(spark: SparkSession, job: str) -> str:
+    return new_run_dir(spark, job)
+
+
+def stream_ingest_silver(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_ingest_silver")
+    streams.ingest_silver(spark, table_path(root, "feed_payloads"), out)
+    return spark.read.parquet(f"{out}/silver").drop("batch")
+
+
+def stream_dedup_payloads(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_dedup_payloads")
+    streams.dedup_payloads(spark, table_path(root, "feed_payloads"), out)
+    return read_upserted(spark, f"{out}/table").select("record_id", "system_id", "endpoint", "fetched_at", "copies_seen")
+
+
+def stream_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_feed_freshness")
+    streams.feed_freshness(spark, table_path(root, "feed_payloads"), out)
+    return read_upserted(spark, f"{out}/table").select("system_id", "fetch_hour", "fetches", "timed", "mean_lag_seconds", "max_lag_seconds")
+
+
+def stream_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_trip_counts")
+    streams.trip_counts(spark, table_path(root, "trips"), out)
+    return read_upserted(spark, f"{out}/table").select("station_id", "hour_start", "trips_started", "member_trips", "casual_trips")
+
+
+def stream_feature_serving(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_feature_serving")
+    streams.feature_serving(spark, table_path(root, "station_snapshots"), out)
+    return read_upserted(spark, f"{out}/table").select(*features.SERVING_COLUMNS)
+
+
+def stream_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_hourly_availability")
+    streams.hourly_availability(spark, table_path(root, "station_snapshots"), out)
+    return streams.hourly_availability_result(spark, out)
+
+
+def stream_station_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_run(spark, "stream_station_alerts")
+    streams.station_alerts(spark, table_path(root, "station_snapshots"), out)
+    return read_upserted(spark, f"{out}/alerts").select("station_id", "alert_time", "state", "bikes_available", "docks_available")
+
+
+def stream_feed_freshness_batch(spark: SparkSession, root: str) -> DataFrame:
+    return training.feed_freshness(_payloads(spark, root))
