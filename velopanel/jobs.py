@@ -162,7 +162,7 @@ def late_load_report(spark: SparkSession, root: str) -> DataFrame:
     return operations.late_load_report(_snapshots(spark, root))
 
 
-def poll_gap_report(spark: SparkSession, root: str, max_gap_seconds: int = 6 * 3600) -> DataFrame:
+def poll_gap_report(spark: SparkSession, root: str, max_gap_seconds: int = 3 * 3600) -> DataFrame:
     return operations.poll_gap_report(_snapshots(spark, root), max_gap_seconds)
 
 
@@ -383,7 +383,3 @@ def stream_station_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_station_alerts")
     streams.station_alerts(spark, table_path(root, "station_snapshots"), out)
     return read_upserted(spark, f"{out}/alerts").select("station_id", "alert_time", "state", "bikes_available", "docks_available")
-
-
-def stream_feed_freshness_batch(spark: SparkSession, root: str) -> DataFrame:
-    return training.feed_freshness(_payloads(spark, root))

@@ -177,3 +177,22 @@ select station_id, to_timestamp((epoch_us(event_timestamp) // 3600000000 + 1) *
   event_timestamp, bikes_available, docks_available, bike_availability_ratio
 from av_one
 qualify row_number() over (partition by station_id, epoch_us(event_timestamp) // 3600000000 order by event_timestamp desc) = 1""")
+
+# Query name -> reference SQL, for the queries whose result SQL can state.
+REFERENCE_SQL = {
+    "silver_station_status": SILVER_STATION_STATUS,
+    "dim_time": DIM_TIME,
+    "dim_hour": DIM_HOUR,
+    "fact_station_availability": FACT_STATION_AVAILABILITY,
+    "fact_station_hourly_target_proxy": FACT_STATION_HOURLY_TARGET_PROXY,
+    "mart_hourly_demand_proxy": MART_HOURLY_DEMAND_PROXY,
+    "mart_station_hourly_target_training": MART_STATION_HOURLY_TARGET_TRAINING,
+    "gold_rebuild": MART_STATION_HOURLY_TARGET_TRAINING,
+    "station_hourly_features": STATION_HOURLY_FEATURES,
+    "station_hourly_targets": STATION_HOURLY_TARGETS,
+    "feature_point_in_time": FEATURE_POINT_IN_TIME,
+    "feature_materialize_latest": FEATURE_MATERIALIZE_LATEST,
+    "feature_lookup": FEATURE_LOOKUP,
+    "feature_aligned_windows": FEATURE_ALIGNED_WINDOWS,
+    "stream_feature_serving": FEATURE_MATERIALIZE_LATEST,
+}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that write tables, checkpoints or stream state put them below this
     folder, which the cluster shares between executors. The setting (or a
     checkpoint folder set on the context) must be present; it is never
-    replaced by a machine-local folder.
+    replaced by a machine-local folder on a cluster; only a ``local[...]``
+    session without the setting gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage; its own temp folder serves.
+        root = tempfile.mkdtemp(prefix="velopanel-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if sc.getCheckpointDir() is None:
