@@ -18,7 +18,8 @@ silver as (
     cast(timezone('UTC', to_timestamp(last_updated)) as date) as status_date,
     cast(extract(hour from timezone('UTC', to_timestamp(last_updated))) as bigint) as status_hour,
     cast(extract(dow from timezone('UTC', to_timestamp(last_updated))) as bigint) as day_of_week_num,
-    last_updated as epoch_seconds
+    last_updated as epoch_seconds,
+    system_id
   from station_snapshots
 )"""
 
@@ -178,6 +179,245 @@ select station_id, to_timestamp((epoch_us(event_timestamp) // 3600000000 + 1) *
 from av_one
 qualify row_number() over (partition by station_id, epoch_us(event_timestamp) // 3600000000 order by event_timestamp desc) = 1""")
 
+SNAPSHOT_KEYS_CTE = """
+snap as (
+  select *, cast(timezone('UTC', to_timestamp(last_updated)) as date) as date_key
+  from station_snapshots where last_updated is not null
+)"""
+
+STATION_OUTAGE_EPISODES = _with(""",
+states as (
+  select station_id, status_timestamp,
+    max(case when coalesce(is_installed <> 1, true) or coalesce(is_renting <> 1, true)
+              or coalesce(is_returning <> 1, true) then 1 else 0 end) as down,
+    max(case when coalesce(is_installed <> 1, true) then 1 else 0 end) as uninstalled
+  from silver where status_timestamp is not null group by all
+),
+runs as (
+  select *,
+    sum(1 - down) over (partition by station_id order by status_timestamp rows unbounded preceding) as run_no,
+    min(case when down = 0 then status_timestamp end) over (
+      partition by station_id order by status_timestamp rows between 1 following and unbounded following) as next_up
+  from states
+)
+select station_id, min(status_timestamp) as started_at, max(next_up) as ended_at,
+  count(*) as down_snapshots, max(uninstalled) = 1 as uninstalled
+from runs where down = 1 group by station_id, run_no""")
+
+STATION_EMPTY_FULL_TIME = _with(""",
+last_at as (
+  select station_id, status_timestamp, bikes_available as b, docks_available as d
+  from fact_av where status_timestamp is not null
+  qualify row_number() over (partition by station_id, status_timestamp
+                             order by bikes_available desc nulls first, docks_available desc nulls first) = 1
+),
+spans as (
+  select station_id, cast(epoch(status_timestamp) as bigint) as t0,
+    cast(epoch(lead(status_timestamp) over (partition by station_id order by status_timestamp)) as bigint) as t1,
+    case when b = 0 and d > 0 then 1 else 0 end as e, case when d = 0 and b > 0 then 1 else 0 end as f
+  from last_at
+),
+days as (
+  select *, unnest(range(t0 // 86400, (t1 - 1) // 86400 + 1)) as day from spans where t1 is not null
+),
+seg as (
+  select station_id, e, f, date '1970-01-01' + cast(day as integer) as date_key,
+    least(t1, (day + 1) * 86400) - greatest(t0, day * 86400) as secs
+  from days
+)
+select station_id, date_key, cast(sum(secs) as bigint) as observed_seconds,
+  cast(sum(secs * e) as bigint) as empty_seconds, cast(sum(secs * f) as bigint) as full_seconds
+from seg where secs > 0 group by all""")
+
+SYSTEM_DAILY_SUMMARY = _with(",\n" + SNAPSHOT_KEYS_CTE.lstrip() + """,
+snaps as (
+  select system_id, date_key, count(distinct station_id) as stations, count(*) as snapshots from snap group by all
+),
+members as (select distinct station_id, system_id from station_snapshots),
+px as (
+  select m.system_id, f.date_key, sum(f.demand_departures_proxy) as proxy_departures
+  from fact_px f join members m using (station_id) where f.date_key is not null group by all
+),
+tr as (
+  select system_id, cast(timezone('UTC', started_at) as date) as date_key, count(distinct trip_id) as trips,
+    count(distinct case when ended_at is null then trip_id end) as open_trips
+  from trips group by all
+),
+keys as (select system_id, date_key from snaps union select system_id, date_key from tr)
+select k.system_id, k.date_key, coalesce(s.stations, 0) as stations, coalesce(s.snapshots, 0) as snapshots,
+  cast(coalesce(p.proxy_departures, 0) as bigint) as proxy_departures,
+  coalesce(t.trips, 0) as trips, coalesce(t.open_trips, 0) as open_trips
+from keys k left join snaps s using (system_id, date_key) left join tr t using (system_id, date_key)
+  left join px p using (system_id, date_key)""")
+
+STATION_ACTIVITY_TOP_K = """
+with counts as (
+  select system_id, cast(timezone('UTC', started_at) as date) as date_key, station_id,
+    count(distinct trip_id) as trips_started
+  from trips group by all
+)
+select system_id, date_key,
+  cast(row_number() over (partition by system_id, date_key order by trips_started desc, station_id asc) as integer)
+    as station_rank,
+  station_id, trips_started
+from counts
+qualify station_rank <= 5"""
+
+STATION_TRIP_BALANCE = """
+with t as (select * from trips qualify row_number() over (partition by trip_id) = 1),
+dep as (
+  select station_id, cast(timezone('UTC', started_at) as date) as date_key, count(*) as departures
+  from t group by all
+),
+ret as (
+  select end_station_id as station_id, cast(timezone('UTC', ended_at) as date) as date_key, count(*) as returns
+  from t where ended_at is not null and end_station_id is not null group by all
+)
+select station_id, date_key, coalesce(departures, 0) as departures, coalesce(returns, 0) as returns,
+  coalesce(departures, 0) - coalesce(returns, 0) as net_outflow
+from dep full join ret using (station_id, date_key)"""
+
+TRIP_DATA_QUALITY = """
+with known as (select distinct station_id from station_snapshots)
+select system_id, count(*) as trip_rows, count(distinct trip_id) as distinct_trips,
+  count(*) - count(distinct trip_id) as duplicate_rows,
+  count(distinct case when ended_at is null then trip_id end) as open_trips,
+  count(distinct case when ended_at < started_at then trip_id end) as negative_duration,
+  count(distinct case when station_id not in (select station_id from known where station_id is not null)
+                      then trip_id end) as unknown_start
+from trips group by system_id"""
+
+STATION_DAILY_COVERAGE = "with " + SNAPSHOT_KEYS_CTE.lstrip() + """,
+sys as (select system_id, date_key, count(distinct last_updated) as system_polls from snap group by all),
+st as (
+  select station_id, date_key, min(system_id) as system_id, count(distinct last_updated) as station_polls
+  from snap group by station_id, date_key
+)
+select st.station_id, st.date_key, st.system_id, sys.system_polls, st.station_polls,
+  sys.system_polls - st.station_polls as missing_polls
+from st left join sys using (system_id, date_key)"""
+
+DUPLICATE_SNAPSHOT_REPORT = """
+with per_key as (
+  select system_id, station_id, last_updated, count(*) as n,
+    count(distinct (num_bikes_available, num_docks_available, is_installed, is_renting, is_returning)) as versions
+  from station_snapshots where last_updated is not null group by all
+)
+select system_id, sum(n) as snapshot_rows, count(*) as distinct_keys,
+  count(*) filter (where n > 1) as repeated_keys, count(*) filter (where versions > 1) as conflicting_keys,
+  sum(n) - count(*) as extra_rows
+from per_key group by system_id"""
+
+LATE_LOAD_REPORT = """
+select load_id, max(loaded_at) as loaded_at, count(*) as row_count,
+  to_timestamp(min(last_updated)) as min_snapshot, to_timestamp(max(last_updated)) as max_snapshot,
+  count(*) filter (where last_updated * 1000000 < epoch_us(loaded_at) - 7200000000) as late_rows,
+  count(*) filter (where last_updated is null) as null_time_rows
+from station_snapshots group by load_id"""
+
+POLL_GAP_REPORT = """
+with polls as (select distinct system_id, last_updated from station_snapshots where last_updated is not null),
+seq as (
+  select system_id, lag(last_updated) over (partition by system_id order by last_updated) as prev, last_updated
+  from polls
+)
+select system_id, to_timestamp(prev) as gap_start, to_timestamp(last_updated) as gap_end,
+  last_updated - prev as gap_seconds
+from seq where last_updated - prev > 3 * 3600"""
+
+DEMAND_WINDOW_SQL = """case when {h} between 6 and 10 then 'morning_peak'
+  when {h} between 17 and 21 then 'evening_peak' else 'off_peak' end"""
+
+MART_HOURS_CTE = """
+m as (
+  select *, cast(date_key as timestamp) + to_hours(hour_key) as h from mart_training
+)"""
+
+HOURLY_LAG_FEATURES = _with(",\n" + MART_HOURS_CTE.lstrip() + """
+select a.station_id, a.date_key, a.hour_key, a.target_demand_proxy,
+  b1.target_demand_proxy as lag_1h, b24.target_demand_proxy as lag_24h, b168.target_demand_proxy as lag_168h
+from m a
+  left join m b1 on b1.station_id = a.station_id and b1.h = a.h - interval 1 hour
+  left join m b24 on b24.station_id = a.station_id and b24.h = a.h - interval 24 hour
+  left join m b168 on b168.station_id = a.station_id and b168.h = a.h - interval 168 hour""")
+
+ROLLING_STATION_FEATURES = _with(",\n" + MART_HOURS_CTE.lstrip() + """
+select a.station_id, a.date_key, a.hour_key, count(b.h) as prior_hours,
+  avg(b.target_demand_proxy) as mean_demand_7d, avg(b.target_supply_proxy) as mean_supply_7d
+from m a left join m b
+  on b.station_id = a.station_id and b.h >= a.h - interval 168 hour and b.h < a.h
+group by a.station_id, a.date_key, a.hour_key""")
+
+TRIP_TARGET_TRAINING_CTE = ",\n" + MART_HOURS_CTE.lstrip() + """,
+trip_hours as (
+  select station_id, date_trunc('hour', timezone('UTC', started_at)) as h, count(distinct trip_id) as n
+  from trips group by all
+),
+trip_training as (
+  select m.station_id, m.date_key, m.hour_key, m.day_of_week, m.day_name, m.demand_window,
+    m.avg_bikes_available, m.avg_docks_available, m.target_demand_proxy, m.target_supply_proxy,
+    m.avg_net_demand_pressure_proxy, coalesce(t.n, 0) as trips_started
+  from m left join trip_hours t on t.station_id = m.station_id and t.h = m.h
+)"""
+
+TRIP_TARGET_TRAINING = _with(TRIP_TARGET_TRAINING_CTE + "\nselect * from trip_training")
+
+PROXY_VS_TRIPS_ERROR = _with(TRIP_TARGET_TRAINING_CTE + """
+select s.system_id, count(*) as station_hours, cast(sum(target_demand_proxy) as bigint) as proxy_total,
+  cast(sum(trips_started) as bigint) as trips_total,
+  avg(abs(target_demand_proxy - trips_started)) as mae, avg(target_demand_proxy - trips_started) as bias
+from trip_training left join (select station_id, min(system_id) as system_id from station_snapshots group by 1) s
+  using (station_id)
+group by s.system_id""")
+
+LATEST_FORECASTS_CTE = """
+latest_forecast as (
+  select model_name, station_id, hour_start, forecast_id, predicted_departures, generated_at,
+    count(*) over (partition by model_name, station_id, hour_start) as issues
+  from forecasts
+  qualify row_number() over (partition by model_name, station_id, hour_start
+                             order by generated_at desc, forecast_id desc) = 1
+)"""
+
+FORECAST_LATEST_ISSUE = "with " + LATEST_FORECASTS_CTE.lstrip() + "\nselect * from latest_forecast"
+
+SHADOW_VALIDATION = "with " + LATEST_FORECASTS_CTE.lstrip() + """,
+scored as (
+  select f.model_name, f.forecast_id, f.predicted_departures as p, count(distinct t.trip_id) as actual
+  from latest_forecast f left join trips t
+    on t.station_id = f.station_id and t.started_at >= f.hour_start and t.started_at < f.hour_start + interval 1 hour
+  where f.predicted_departures is not null
+  group by f.model_name, f.forecast_id, f.predicted_departures
+)
+select model_name, count(*) as n, avg(abs(p - actual)) as mae, sqrt(avg((p - actual) * (p - actual))) as rmse,
+  avg(p - actual) as bias, cast(sum(actual) as bigint) as actual_total
+from scored group by model_name"""
+
+MART_HOURLY_BY_SYSTEM = _with("""
+select system_id, status_date as date_key, cast(status_hour as integer) as hour_key,
+  """ + DEMAND_WINDOW_SQL.format(h="status_hour") + """ as demand_window,
+  count(distinct station_id) as active_station_count,
+  avg(case when bikes_available + docks_available = 0 then 0.0
+           else bikes_available * 1.0 / (bikes_available + docks_available) end) as avg_bike_availability_ratio
+from silver where is_installed = 1 and status_timestamp is not null
+group by all""")
+
+MART_LOCAL_TIME_TRAINING = _with(""",
+px_local as (
+  select o.system_id, fs.timezone, o.station_id, timezone(fs.timezone, o.status_timestamp) as lt,
+    o.bikes_available as b, o.docks_available as d,
+    coalesce(greatest(coalesce(lag_b, bikes_available) - bikes_available, 0), 0) as dep,
+    coalesce(greatest(coalesce(lag_d, docks_available) - docks_available, 0), 0) as arr
+  from ordered o join feed_systems fs using (system_id)
+  where o.status_timestamp is not null
+)
+select system_id, timezone, station_id, cast(lt as date) as local_date, cast(hour(lt) as integer) as local_hour,
+  cast(dayofweek(cast(lt as date)) as bigint) as day_of_week, dayname(cast(lt as date)) as day_name,
+  """ + DEMAND_WINDOW_SQL.format(h="hour(lt)") + """ as demand_window,
+  avg(b) as avg_bikes_available, avg(d) as avg_docks_available, cast(sum(dep) as bigint) as target_demand_proxy,
+  cast(sum(arr) as bigint) as target_supply_proxy, avg(dep - arr) as avg_net_demand_pressure_proxy
+from px_local group by all""")
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "silver_station_status": SILVER_STATION_STATUS,
@@ -195,4 +435,22 @@ REFERENCE_SQL = {
     "feature_lookup": FEATURE_LOOKUP,
     "feature_aligned_windows": FEATURE_ALIGNED_WINDOWS,
     "stream_feature_serving": FEATURE_MATERIALIZE_LATEST,
+    "station_outage_episodes": STATION_OUTAGE_EPISODES,
+    "station_empty_full_time": STATION_EMPTY_FULL_TIME,
+    "system_daily_summary": SYSTEM_DAILY_SUMMARY,
+    "station_activity_top_k": STATION_ACTIVITY_TOP_K,
+    "station_trip_balance": STATION_TRIP_BALANCE,
+    "trip_data_quality": TRIP_DATA_QUALITY,
+    "station_daily_coverage": STATION_DAILY_COVERAGE,
+    "duplicate_snapshot_report": DUPLICATE_SNAPSHOT_REPORT,
+    "late_load_report": LATE_LOAD_REPORT,
+    "poll_gap_report": POLL_GAP_REPORT,
+    "hourly_lag_features": HOURLY_LAG_FEATURES,
+    "rolling_station_features": ROLLING_STATION_FEATURES,
+    "trip_target_training": TRIP_TARGET_TRAINING,
+    "proxy_vs_trips_error": PROXY_VS_TRIPS_ERROR,
+    "forecast_latest_issue": FORECAST_LATEST_ISSUE,
+    "shadow_validation": SHADOW_VALIDATION,
+    "mart_hourly_by_system": MART_HOURLY_BY_SYSTEM,
+    "mart_local_time_training": MART_LOCAL_TIME_TRAINING,
 }
