@@ -418,6 +418,81 @@ select system_id, timezone, station_id, cast(lt as date) as local_date, cast(hou
   cast(sum(arr) as bigint) as target_supply_proxy, avg(dep - arr) as avg_net_demand_pressure_proxy
 from px_local group by all""")
 
+ENDPOINT_URLS = """
+with e as (select distinct system_id, base_url, is_active, unnest(endpoints) as endpoint from feed_systems)
+select system_id, endpoint, regexp_replace(base_url, '/+$', '') || '/' || regexp_replace(endpoint, '^/+', '') as url,
+  is_active
+from e"""
+
+FEED_ENDPOINT_COVERAGE = """
+with declared as (select distinct system_id, unnest(endpoints) as endpoint from feed_systems),
+seen as (
+  select system_id, endpoint, count(*) as fetches, count(distinct payload) as distinct_bodies,
+    min(fetched_at) as first_fetched, max(fetched_at) as last_fetched
+  from feed_payloads group by all
+)
+select system_id, endpoint, d.endpoint is not null as declared, coalesce(s.fetches, 0) as fetches,
+  coalesce(s.distinct_bodies, 0) as distinct_bodies, s.first_fetched, s.last_fetched
+from (select system_id, endpoint from declared union select system_id, endpoint from seen) k
+  left join declared d using (system_id, endpoint) left join seen s using (system_id, endpoint)"""
+
+# Envelope of each payload: the parsed body, its archive path and its reported time.
+PAYLOAD_ENVELOPE_CTE = """
+parsed as (
+  select p.record_id, p.system_id, p.endpoint, p.fetched_at, p.payload, f.system_code as source,
+    try_cast(p.payload as json) as j,
+    timezone('UTC', p.fetched_at) as fu
+  from feed_payloads p left join feed_systems f using (system_id)
+),
+env as (
+  select *,
+    source || '/' || replace(replace(endpoint, '/', '_'), '.json', '') || '/' || strftime(fu, '%Y/%m/%d/%H')
+      || '/payload_' || strftime(fu, '%Y%m%dT%H%M%SZ') || '.json' as raw_path,
+    json_type(j, '$.last_updated') as lu_type,
+    trim(j ->> '$.last_updated') as lu_text,
+    case when json_type(j, '$.data.stations') = 'ARRAY' then json_extract(j, '$.data.stations') end as sts
+  from parsed
+),
+env_times as (
+  select *,
+    case when lu_type in ('BIGINT', 'UBIGINT') then cast(lu_text as bigint)
+         when lu_type = 'VARCHAR' and regexp_full_match(lu_text, '-?[0-9]+') then cast(lu_text as bigint)
+         when lu_type = 'VARCHAR' then cast(epoch(try_cast(lu_text as timestamptz)) as bigint)
+    end as last_updated,
+    try_cast(j ->> '$.ttl' as bigint) as ttl,
+    cast(coalesce(json_array_length(sts), 0) as integer) as station_count
+  from env
+)"""
+
+INGEST_FEED_RECORDS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """
+select record_id, endpoint, source, replace(replace(endpoint, '/', '_'), '.json', '') as feed, raw_path,
+  case when json_type(j) <> 'OBJECT' or json_type(j) is null or lu_type is null then ''
+       else coalesce(j ->> '$.last_updated', '') end as ingested_at
+from env_times"""
+
+BRONZE_PARENT_ROWS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """
+select record_id, endpoint, raw_path, last_updated, ttl, station_count
+from env_times where suffix(endpoint, 'station_status.json')"""
+
+BRONZE_LOAD_STATUS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """,
+positions as (
+  select record_id, last_updated, ttl, sts, unnest(range(cast(station_count as bigint))) as position
+  from env_times where suffix(endpoint, 'station_status.json')
+),
+st as (select *, json_extract(sts, '$[' || position || ']') as s from positions)
+select record_id, cast(position as integer) as position, last_updated, ttl,
+  s ->> '$.station_id' as station_id,
+  try_cast(s ->> '$.num_bikes_available' as bigint) as num_bikes_available,
+  try_cast(s ->> '$.num_docks_available' as bigint) as num_docks_available,
+  case json_type(s, '$.is_installed') when 'BOOLEAN' then cast(cast(s ->> '$.is_installed' as boolean) as integer)
+    else try_cast(s ->> '$.is_installed' as integer) end as is_installed,
+  case json_type(s, '$.is_renting') when 'BOOLEAN' then cast(cast(s ->> '$.is_renting' as boolean) as integer)
+    else try_cast(s ->> '$.is_renting' as integer) end as is_renting,
+  case json_type(s, '$.is_returning') when 'BOOLEAN' then cast(cast(s ->> '$.is_returning' as boolean) as integer)
+    else try_cast(s ->> '$.is_returning' as integer) end as is_returning,
+  try_cast(s ->> '$.num_bikes_disabled' as bigint) as num_bikes_disabled
+from st"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "silver_station_status": SILVER_STATION_STATUS,
@@ -453,4 +528,9 @@ REFERENCE_SQL = {
     "shadow_validation": SHADOW_VALIDATION,
     "mart_hourly_by_system": MART_HOURLY_BY_SYSTEM,
     "mart_local_time_training": MART_LOCAL_TIME_TRAINING,
+    "endpoint_urls": ENDPOINT_URLS,
+    "feed_endpoint_coverage": FEED_ENDPOINT_COVERAGE,
+    "ingest_feed_records": INGEST_FEED_RECORDS,
+    "bronze_parent_rows": BRONZE_PARENT_ROWS,
+    "bronze_load_status": BRONZE_LOAD_STATUS,
 }
