@@ -1,10 +1,16 @@
-"""Raw payload archive: append-only, partitioned by source, feed and UTC fetch hour.
+"""Raw payload archive: append-only, one folder per UTC fetch date.
 
 Every fetched body is stored verbatim (UTF-8 string column) with its record
 id, endpoint, fetch time and logical ``raw_path``
 (``source/feed/YYYY/MM/DD/HH/payload_YYYYMMDDTHHMMSSZ.json``). Writes append
 new files and never replace archived ones, so two fetches sharing a
-``raw_path`` are both kept. Reads prune folders by fetch hour.
+``raw_path`` are both kept.
+
+The folder level is the fetch date only. Inside a date folder each file is
+sorted by source, feed and fetch time, so an hour range is pruned first by
+folder and then by the Parquet row-group statistics of ``fetch_hour``. This
+keeps a few large files per day instead of one small file per source, feed
+and hour, and the write needs no shuffle: each task writes the dates it holds.
 """
 
 from __future__ import annotations
@@ -13,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velopanel.functions import calendar as cal
 from velopanel.functions import feeds
 
-PARTITIONS = ["source", "feed", "year", "month", "day", "hour"]
+PARTITION = "fetch_date"
+SORT = ["source", "feed", "fetched_at"]
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("system_id", T.LongType()),
@@ -25,28 +33,25 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("feed", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("hour", T.IntegerType()),
+    T.StructField("fetch_hour", T.TimestampType()),
+    T.StructField("fetch_date", T.DateType()),
 ])
 
 
 def archive_rows(payloads_with_source: DataFrame) -> DataFrame:
     """Archive layout of fetched payloads that carry their system ``source`` code."""
-    p = feeds.utc_parts(F.col("fetched_at"))
     return payloads_with_source.select(
         "record_id", "system_id", "endpoint", "fetched_at",
         feeds.archive_path(F.col("source"), F.col("endpoint"), F.col("fetched_at")).alias("raw_path"),
         "payload", "source", feeds.feed_name(F.col("endpoint")).alias("feed"),
-        p["year"].cast("int").alias("year"), p["month"].cast("int").alias("month"),
-        p["day"].cast("int").alias("day"), p["hour"].cast("int").alias("hour"),
+        cal.ts_hour_start(F.col("fetched_at")).alias("fetch_hour"),
+        cal.ts_date(F.col("fetched_at")).alias("fetch_date"),
     )
 
 
 def write_archive(rows: DataFrame, root: str) -> None:
     """Append archive rows below ``root``; existing files are never touched."""
-    (rows.repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS)
+    (rows.sortWithinPartitions(PARTITION, *SORT).write.mode("append").partitionBy(PARTITION)
         .option("compression", "zstd").parquet(root))
 
 
@@ -57,12 +62,12 @@ def read_archive(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     record id, endpoint and fetch time.
     """
     df = spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
-    fetch_hour = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0), F.lit("UTC"))
-    df = df.withColumn("fetch_hour", fetch_hour)
     if start is not None:
-        df = df.filter(fetch_hour >= F.lit(start).cast("timestamp"))
+        start_ts = F.lit(start).cast("timestamp")
+        df = df.filter((F.col(PARTITION) >= cal.ts_date(start_ts)) & (F.col("fetch_hour") >= start_ts))
     if end is not None:
-        df = df.filter(fetch_hour < F.lit(end).cast("timestamp"))
+        end_ts = F.lit(end).cast("timestamp")
+        df = df.filter((F.col(PARTITION) <= cal.ts_date(end_ts)) & (F.col("fetch_hour") < end_ts))
     return df
 
 
