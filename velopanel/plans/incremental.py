@@ -34,8 +34,9 @@ def _in_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace the ``date_key`` partitions present in ``df``; ``df`` must not read ``path``."""
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(df.checkpoint(), path, "date_key")
+    write_table(df, path, "date_key")
 
 
 def incremental_gold_refresh(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, batch_id: str) -> DataFrame:
@@ -48,9 +49,10 @@ def incremental_gold_refresh(spark: SparkSession, wh: Warehouse, batch_bronze: D
     new_silver = stored.filter(F.col("load_batch") == str(batch_id)).select(*silver.SILVER_COLUMNS)
 
     # Dimensions: observed dates and hours of all of silver (small, rewritten in full).
-    dt, dh = gold.dim_time(s_all).checkpoint(), gold.dim_hour(s_all).checkpoint()
+    dt, dh = gold.dim_time(s_all), gold.dim_hour(s_all)
     write_table(dt, wh.path("dim_time"))
     write_table(dh, wh.path("dim_hour"))
+    dt, dh = read_back(spark, wh.path("dim_time"), dt), read_back(spark, wh.path("dim_hour"), dh)
 
     # Availability: recompute the batch's dates from silver.
     av_dates = new_silver.filter(F.col("is_installed") == 1).select(F.col("status_date").alias("date_key")).distinct().checkpoint()
@@ -76,7 +78,8 @@ def incremental_gold_refresh(spark: SparkSession, wh: Warehouse, batch_bronze: D
     fp_schema_like = gold.fact_station_hourly_target_proxy(s_all)
     existing_px = _in_dates(read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp_schema_like), px_dates)
     kept = existing_px.join(affected, "station_id", "left").filter(~in_region).drop("__from")
-    _overwrite_partitions(spark, kept.unionByName(recomputed), wh.path("fact_station_hourly_target_proxy"))
+    # The new partitions are built from the old ones, so they are materialized before the overwrite.
+    _overwrite_partitions(spark, kept.unionByName(recomputed).checkpoint(), wh.path("fact_station_hourly_target_proxy"))
 
     # Marts: recompute the changed dates from the rewritten facts.
     fa = _in_dates(read_back(spark, wh.path("fact_station_availability"), fa_new), av_dates)

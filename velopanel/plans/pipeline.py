@@ -33,7 +33,16 @@ class Warehouse:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
-    """Write a table in full (or append); a partitioned overwrite replaces only the partitions written."""
+    """Write a table in full (or append); a partitioned overwrite replaces only the partitions written.
+
+    A partitioned write is rebalanced on the partition column first: without
+    it every task writes one file per partition value it holds, so files grow
+    as tasks times dates. Rebalancing gives each value its own tasks, which
+    adaptive execution splits when a value is large and merges when small,
+    so files stay near the advisory size whatever the cluster width.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(partition_by)
