@@ -127,6 +127,21 @@ def load_bronze(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse, load
     return spark.read.parquet(wh.path("bronze_status_stations")).filter(F.col("load_id") == load_id)
 
 
+BRONZE_VIEW = "bronze_station_status"
+
+
+def publish_bronze_view(spark: SparkSession, wh: Warehouse, name: str = BRONZE_VIEW) -> DataFrame:
+    """Publish the flat bronze model as a session view over the stored child table.
+
+    Nothing is stored: the view is a projection of the seven flat columns,
+    read again on every use. Each child row already carries its payload's
+    ``last_updated`` from the load, so no join back to the parent is needed.
+    """
+    flat = spark.read.parquet(wh.path("bronze_status_stations")).select(*payloads.BRONZE_COLUMNS)
+    flat.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def batch_refresh_end_to_end(spark: SparkSession, payloads_df: DataFrame, systems: DataFrame,
                              existing_bronze: DataFrame, wh: Warehouse, load_id: int = 1) -> DataFrame:
     """One scheduled run: archive, load status rows into bronze (no deduplication), rebuild gold."""
@@ -135,8 +150,8 @@ def batch_refresh_end_to_end(spark: SparkSession, payloads_df: DataFrame, system
         raise ValueError(f"{bad} status payloads are not JSON objects; nothing was loaded")
     ingest_feed_records(payloads_df, systems, wh.path("raw_archive"))
     archived = archive.replay_as_payloads(archive.read_archive(spark, wh.path("raw_archive")))
-    loaded = load_bronze(spark, archived, wh, load_id)
-    bronze = existing_bronze.select(*payloads.BRONZE_COLUMNS).unionByName(loaded.select(*payloads.BRONZE_COLUMNS))
+    load_bronze(spark, archived, wh, load_id)
+    bronze = existing_bronze.select(*payloads.BRONZE_COLUMNS).unionByName(publish_bronze_view(spark, wh))
     return gold_rebuild(spark, bronze, wh)
 
 

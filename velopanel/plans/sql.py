@@ -474,24 +474,43 @@ BRONZE_PARENT_ROWS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """
 select record_id, endpoint, raw_path, last_updated, ttl, station_count
 from env_times where suffix(endpoint, 'station_status.json')"""
 
-BRONZE_LOAD_STATUS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """,
+LOADED_STATUS_CTE = """
 positions as (
   select record_id, last_updated, ttl, sts, unnest(range(cast(station_count as bigint))) as position
   from env_times where suffix(endpoint, 'station_status.json')
 ),
-st as (select *, json_extract(sts, '$[' || position || ']') as s from positions)
-select record_id, cast(position as integer) as position, last_updated, ttl,
-  s ->> '$.station_id' as station_id,
-  try_cast(s ->> '$.num_bikes_available' as bigint) as num_bikes_available,
-  try_cast(s ->> '$.num_docks_available' as bigint) as num_docks_available,
-  case json_type(s, '$.is_installed') when 'BOOLEAN' then cast(cast(s ->> '$.is_installed' as boolean) as integer)
-    else try_cast(s ->> '$.is_installed' as integer) end as is_installed,
-  case json_type(s, '$.is_renting') when 'BOOLEAN' then cast(cast(s ->> '$.is_renting' as boolean) as integer)
-    else try_cast(s ->> '$.is_renting' as integer) end as is_renting,
-  case json_type(s, '$.is_returning') when 'BOOLEAN' then cast(cast(s ->> '$.is_returning' as boolean) as integer)
-    else try_cast(s ->> '$.is_returning' as integer) end as is_returning,
-  try_cast(s ->> '$.num_bikes_disabled' as bigint) as num_bikes_disabled
-from st"""
+st as (select *, json_extract(sts, '$[' || position || ']') as s from positions),
+loaded as (
+  select record_id, cast(position as integer) as position, last_updated, ttl,
+    s ->> '$.station_id' as station_id,
+    try_cast(s ->> '$.num_bikes_available' as bigint) as num_bikes_available,
+    try_cast(s ->> '$.num_docks_available' as bigint) as num_docks_available,
+    case json_type(s, '$.is_installed') when 'BOOLEAN' then cast(cast(s ->> '$.is_installed' as boolean) as integer)
+      else try_cast(s ->> '$.is_installed' as integer) end as is_installed,
+    case json_type(s, '$.is_renting') when 'BOOLEAN' then cast(cast(s ->> '$.is_renting' as boolean) as integer)
+      else try_cast(s ->> '$.is_renting' as integer) end as is_renting,
+    case json_type(s, '$.is_returning') when 'BOOLEAN' then cast(cast(s ->> '$.is_returning' as boolean) as integer)
+      else try_cast(s ->> '$.is_returning' as integer) end as is_returning,
+    try_cast(s ->> '$.num_bikes_disabled' as bigint) as num_bikes_disabled
+  from st
+)"""
+
+BRONZE_LOAD_STATUS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + "," + LOADED_STATUS_CTE + "\nselect * from loaded"
+
+# Gold over station_snapshots plus every loaded status row appended as it is.
+BRONZE_ALL_CTE = """
+bronze_all as (
+  select last_updated, station_id, num_bikes_available, num_docks_available,
+    is_installed, is_renting, is_returning, system_id
+  from station_snapshots
+  union all
+  select last_updated, station_id, num_bikes_available, num_docks_available,
+    is_installed, is_renting, is_returning, null as system_id
+  from loaded
+)"""
+APPENDED_GOLD_CTES = GOLD_CTES.replace("from station_snapshots", "from bronze_all", 1)
+APPENDED_TRAINING_MART = ("with " + PAYLOAD_ENVELOPE_CTE.lstrip() + "," + LOADED_STATUS_CTE + ","
+                          + BRONZE_ALL_CTE + "," + APPENDED_GOLD_CTES + "\nselect * from mart_training")
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
@@ -533,4 +552,6 @@ REFERENCE_SQL = {
     "ingest_feed_records": INGEST_FEED_RECORDS,
     "bronze_parent_rows": BRONZE_PARENT_ROWS,
     "bronze_load_status": BRONZE_LOAD_STATUS,
+    "batch_refresh_end_to_end": APPENDED_TRAINING_MART,
+    "incremental_gold_refresh": APPENDED_TRAINING_MART,
 }
