@@ -5,8 +5,9 @@ latest row of the same key with time in ``[t - ttl, t]``. Instead of a range
 join (which would match every feature row inside the TTL), the left rows and
 all views are unioned and sorted once per key and UTC day; each view's latest
 row is carried forward as one struct, so a matched row's own NULL values are
-never filled from older rows. A per-(key, day) summary of each view carries
-the latest row across days, so a hot key is never gathered into one task.
+never filled from older rows. The same pass gives each view's final row per
+(key, day); a window over those few rows per key carries the latest across
+days, so a hot key is never gathered into one task and each view is read once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velopanel.operators.sequence import LAST_CHUNK
+from velopanel.session import shared_dir
 
 DAY = 86400
 
@@ -40,13 +42,6 @@ def _feature_struct(view: FeatureView) -> Column:
     return F.struct(F.col(view.ts).alias("__ts"), *[F.col(v) for v in view.values])
 
 
-def _tie_key(view: FeatureView) -> Column:
-    parts: list[Column] = [F.col(view.ts)]
-    for c in view.tie_break:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*parts)
-
-
 def point_in_time(
     left: DataFrame,
     views: list[FeatureView],
@@ -56,6 +51,8 @@ def point_in_time(
 ) -> DataFrame:
     """Left as-of join of ``left`` with every view; unmatched rows get NULLs.
 
+    Runs one job to materialize the sorted pass below the shared folder.
+
     Returns the columns of ``left`` followed by each view's value columns.
     """
     left_cols = left.columns
@@ -74,7 +71,8 @@ def point_in_time(
     )
     parts = [lhs]
     for v in views:
-        rows = v.df.filter(F.col(v.ts).isNotNull())
+        # A NULL key matches nothing, as in an equi-join.
+        rows = v.df.filter(F.col(v.ts).isNotNull() & F.col(key).isNotNull())
         feats = {n: (e if n != f"__f_{v.name}" else _feature_struct(v)) for n, e in blank_feats.items()}
         tie_cols = [F.col(c) for c in v.tie_break] + [F.lit(None)] * (ties - len(v.tie_break))
         parts.append(rows.select(
@@ -89,27 +87,30 @@ def point_in_time(
     union = union.withColumn("__chunk", chunk_of(F.col("__t")))
 
     order = [F.col("__t").asc_nulls_last(), F.col("__side").asc()] + [F.col(t).asc_nulls_last() for t in tie_names]
-    w = Window.partitionBy("__key", "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = union.select(
+    w = Window.partitionBy("__key", "__chunk").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One sorted pass per key and day yields both the running latest row of
+    # each view and the day's final one; the day's first row carries the
+    # finals out, so the summary reuses this shuffle and sort.
+    win = union.select(
         "__key", "__chunk", "__t", "__side", "__left",
-        *[F.last(F.col(n), ignorenulls=True).over(w).alias(n) for n in blank_feats],
-    ).filter(F.col("__side") == 1)
-
-    # Latest row of each view per key and day, carried across days.
-    summaries = []
-    for v in views:
-        s = v.df.filter(F.col(v.ts).isNotNull()).groupBy(F.col(key).alias("__key"), chunk_of(F.col(v.ts)).alias("__chunk")).agg(
-            F.max_by(_feature_struct(v), _tie_key(v)).alias(f"__s_{v.name}")
-        )
-        summaries.append(s)
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.join(s, ["__key", "__chunk"], "full")
-    # Days that hold only entity rows must see the latest earlier day too.
-    entity_days = lhs.select("__key", chunk_of(F.col("__t")).alias("__chunk")).distinct()
-    summary = summary.join(entity_days, ["__key", "__chunk"], "full")
+        *[F.last(F.col(n), ignorenulls=True).over(running).alias(n) for n in blank_feats],
+        *[F.last(F.col(f"__f_{v.name}"), ignorenulls=True).over(whole).alias(f"__s_{v.name}") for v in views],
+        F.row_number().over(w).alias("__rn"),
+    )
+    # Entity rows plus one row per key and day: no larger than the left side
+    # plus the key-days. Materialized in the shared folder so the views are
+    # computed once for both uses below.
+    shared_dir(left.sparkSession)
+    kept = win.filter((F.col("__side") == 1) | (F.col("__rn") == 1)).checkpoint()
+    carried = kept.filter(F.col("__side") == 1).select("__key", "__chunk", "__t", "__left", *blank_feats)
+
+    # Latest row of each view before each key's day, carried across days;
+    # days that hold only entity rows are present too.
+    ends = kept.filter(F.col("__rn") == 1).select("__key", "__chunk", *[f"__s_{v.name}" for v in views])
     wc = Window.partitionBy("__key").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
+    summary = ends.select(
         "__key", "__chunk", *[F.last(F.col(f"__s_{v.name}"), ignorenulls=True).over(wc).alias(f"__b_{v.name}") for v in views]
     )
     joined = carried.join(summary, ["__key", "__chunk"], "left")
