@@ -197,6 +197,13 @@ def texts_with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
 
 
-def as_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the text's UTF-8 bytes; a null text is empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+def as_bytes(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """``doc_id`` and the text's UTF-8 bytes, empty for null; with ``whole``, also the full ``row``."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *row)
+
+
+def row_type(docs: DataFrame) -> str:
+    """The type of ``row``, to end a schema with."""
+    return f", row {docs.schema.simpleString()}"
