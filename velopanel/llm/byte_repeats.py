@@ -9,13 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from velopanel.llm.repeats import as_bytes, covered, repeated_runs, texts_with_runs
-from velopanel.llm.tokens import byte_codes, sha256
+from velopanel.llm.tokens import sha256
 from velopanel.sources.tables import read_table
 
 #: Bytes in a repeated string, and in the prefix by which suffixes are dealt out.
 WINDOW, PREFIX = 200, 16
 
 
+def _bytes(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, np.uint8)
+
+
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) and its hash.
 
@@ -27,7 +31,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one text; rows without an id stay whole.
     """
     docs = as_bytes(docs)
-    runs = repeated_runs(docs.filter("doc_id is not null"), byte_codes, window, PREFIX, (16, 1))
+    runs = repeated_runs(docs.filter("doc_id is not null"), _bytes, window, PREFIX)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,10 +10,13 @@ suffixes are sorted in groups that shrink from level to level:
    text the windows cover.
 2. The rows are range-partitioned by sampled splitters and sorted within each
    partition. A row equal to its neighbour is a repeat as a whole; a row whose
-   anchor stands alone holds no repeat; the rest goes on to the next level in
-   smaller pieces, down to single windows.
-3. Rows at the edges of partitions are compared across them, so a passage
-   shared by a third of all documents spreads over many tasks.
+   anchor stands alone holds no repeat.
+3. The remaining runs of windows take their text along, are dealt out and
+   sorted by anchor, and each partition sorts the windows of every anchor it
+   holds in full.
+4. Anchors that reach over the edge of a partition, such as that of a passage
+   shared by a third of all documents, are sorted window by window, spread over
+   all tasks, and rows at the edges of partitions are compared across them.
 """
 
 from __future__ import annotations
@@ -26,14 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velopanel.llm.tokens import Rolling, mix
+from velopanel.llm.tokens import BASE, Rolling, powers, spread
 from velopanel.session import new_run_dir
 
 #: Windows handled at a time, which bounds memory for very long texts.
 PIECE = 1 << 20
 ROW = "key long, body long, doc_id long, place long"
 MARKED = ROW + ", repeats boolean, open boolean"
+TEXT = "key long, doc_id long, place long, text binary"
 _FIELDS = ("key", "body", "doc_id", "place")
+_TEXT_FIELDS = ("key", "doc_id", "place", "text")
 
 
 def pack(start: np.ndarray, count: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -74,44 +79,14 @@ def anchored(codes: np.ndarray, window: int, lead: int) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def divided(codes: np.ndarray, places: np.ndarray, window: int, size: int):
-    """Key, body and place of pieces of at most ``size`` windows of the runs at ``places``.
-
-    Pieces are cut at fixed distances from the anchor. The key covers the text
-    that all windows of a full piece share, the body that of the windows held.
-    """
-    found = []
-    places = np.sort(places)
-    starts = places >> 24
-    for first in range(0, codes.size, PIECE):
-        here = places[np.searchsorted(starts, first) : np.searchsorted(starts, first + PIECE)]
-        if not here.size:
-            continue
-        rolling = Rolling(codes[first : first + PIECE + 2 * window])
-        start, count, anchor = unpack(here)
-        start, anchor = start - first, anchor - first
-        low, high = (anchor - start - count + 1) // size, (anchor - start) // size
-        number = high - low + 1
-        run = np.repeat(np.arange(here.size), number)
-        piece = np.arange(run.size) - np.repeat(np.cumsum(number) - number, number) + low[run]
-        begin = np.maximum(start[run], anchor[run] - piece * size - size + 1)
-        last = np.minimum(start[run] + count[run] - 1, anchor[run] - piece * size)
-        shared = anchor[run] - piece * size
-        key = mix(rolling.between(shared, shared + window - size + 1) + piece.astype(np.uint64))
-        body = rolling.between(begin, last + window) ^ (anchor[run] - begin).astype(np.uint64)
-        found.append((key, body, pack(begin + first, last - begin + 1, anchor[run] + first)))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _rows(encode: Callable[[bytes], np.ndarray], cut: Callable) -> Callable:
-    """An Arrow function that cuts each text into rows of key, body, doc_id and place."""
+def _runs(encode: Callable[[bytes], np.ndarray], window: int, lead: int) -> Callable:
+    """An Arrow function that cuts each text into runs of windows with one anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(2) if batch.num_columns > 2 else None
             kept, held = [], 0
-            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                key, body, place = cut(encode(text.as_py()), places[i].values.to_numpy() if places else None)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                key, body, place = anchored(spread(encode(text.as_py())), window, lead)
                 kept.append((key.view(np.int64), body.view(np.int64), np.full(key.size, doc_id), place))
                 held += key.size
                 if held > 100_000:
@@ -123,6 +98,90 @@ def _rows(encode: Callable[[bytes], np.ndarray], cut: Callable) -> Callable:
     return run
 
 
+def _texts_of_runs(encode: Callable[[bytes], np.ndarray], window: int, lead: int) -> Callable:
+    """An Arrow function that gives the symbols of the runs listed with each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids, found, texts = [], [], [], []
+            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                symbols, places = encode(text.as_py()), places.values.to_numpy()
+                start, count, anchor = unpack(places)
+                leads = spread(symbols[anchor[:, None] + np.arange(lead)])
+                keys.append((leads * powers(BASE, lead)).sum(1, dtype=np.uint64).view(np.int64))
+                ids.append(np.full(places.size, doc_id))
+                found.append(places)
+                texts += [symbols[a:b].tobytes() for a, b in zip(start.tolist(), (start + count - 1 + window).tolist())]
+                if len(texts) > 20_000:
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(np.concatenate(x)) for x in (keys, ids, found)), pa.array(texts)], _TEXT_FIELDS
+                    )
+                    keys, ids, found, texts = [], [], [], []
+            if texts:
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.concatenate(x)) for x in (keys, ids, found)), pa.array(texts)], _TEXT_FIELDS
+                )
+
+    return run
+
+
+def _sort_windows(kind: np.dtype, window: int) -> Callable:
+    """An Arrow function that finds repeated windows among runs sorted by anchor.
+
+    Windows of the first and the last anchor of a partition may have equals in
+    other partitions; they come out one by one as ``open``.
+    """
+
+    def settle(rows: pa.Table, first: bool, last: bool) -> pa.RecordBatch:
+        key, doc_id, place = (rows.column(i).to_numpy() for i in range(3))
+        texts = rows.column(3).combine_chunks()
+        texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+        rolling = Rolling(spread(np.frombuffer(b"".join(texts.to_pylist()), kind)))
+        start, count, _ = unpack(place)
+        begin = np.cumsum(count + window - 1) - (count + window - 1)
+        run = np.repeat(np.arange(count.size), count)
+        shift = np.arange(run.size) - np.repeat(np.cumsum(count) - count, count)
+        at = begin[run] + shift
+        prints = rolling.between(at, at + window)
+        outside = (first & (key == key[0])) | (last & (key == key[-1]))
+        open_ = outside[run]
+        order = np.argsort(prints)
+        equal = prints[order][1:] == prints[order][:-1]
+        again = np.zeros(run.size, bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        again &= ~open_
+        # Neighbouring repeated windows of one run become one row.
+        begins = np.flatnonzero(again & ~(np.append(False, again[:-1]) & (shift > 0)))
+        ends = np.flatnonzero(again & ~(np.append(again[1:], False) & np.append(shift[1:] > 0, False)))
+        alone = np.flatnonzero(open_)
+        picked = np.concatenate((begins, alone))
+        size = np.concatenate((ends - begins + 1, np.ones(alone.size, np.int64)))
+        start = start[run[picked]] + shift[picked]
+        is_open = np.arange(picked.size) >= begins.size
+        return pa.RecordBatch.from_arrays(
+            [pa.array(prints[picked].view(np.int64)), pa.array(np.zeros(picked.size, np.int64)),
+             pa.array(doc_id[run[picked]]), pa.array(pack(start, size, start)), pa.array(~is_open), pa.array(is_open)],
+            (*_FIELDS, "repeats", "open"),
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first = None, True
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+                if held.num_rows < 10_000:
+                    continue
+            if held is None or not held.num_rows:
+                continue
+            keys = held.column(0).to_numpy()
+            full = keys.size if batch is None else int(np.searchsorted(keys, keys[-1]))
+            if full:
+                yield settle(held.slice(0, full), first, batch is None)
+                held, first = held.slice(full), False
+
+    return run
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row of a sorted partition with its neighbours.
 
@@ -152,33 +211,30 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = batch
 
 
-def repeated_runs(
-    docs: DataFrame, encode: Callable[[bytes], np.ndarray], window: int, lead: int, sizes: tuple[int, ...]
-) -> DataFrame:
+def repeated_runs(docs: DataFrame, encode: Callable[[bytes], np.ndarray], window: int, lead: int) -> DataFrame:
     """``doc_id`` and ``runs``: the places of all windows that start more than once.
 
-    ``docs`` has ``doc_id`` and ``text`` (binary, no nulls). ``sizes`` are the
-    numbers of windows in a piece at the levels after the first, ending in 1.
-    Documents without a repeat have no row.
+    ``docs`` has ``doc_id`` and ``text`` (binary, no nulls); ``encode`` turns a
+    text into an array of symbols. Documents without a repeat have no row.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeats")
-    rows = docs.mapInArrow(_rows(encode, lambda codes, _: anchored(codes, window, lead)), ROW)
-    found = None
-    for level, size in enumerate((0, *sizes)):
-        if level:
-            places = marked.filter("open").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-            cut = lambda codes, places, size=size: divided(codes, places, window, size)
-            rows = docs.join(places, "doc_id").mapInArrow(_rows(encode, cut), ROW)
-        order = ("key", "body", "doc_id", "place")
-        path = f"{folder}/level{level}"
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_mark, MARKED).write.parquet(path)
-        marked = spark.read.schema(MARKED).parquet(path)
-        whole = marked.filter("repeats").select("doc_id", "place")
-        found = whole if found is None else found.union(whole)
+
+    def stored(rows: DataFrame, compare: Callable, name: str, *order: str) -> DataFrame:
+        dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        dealt.mapInArrow(compare, MARKED).write.parquet(f"{folder}/{name}")
+        return spark.read.schema(MARKED).parquet(f"{folder}/{name}")
+
+    runs = stored(docs.mapInArrow(_runs(encode, window, lead), ROW), _mark, "runs", *_FIELDS)
+    places = runs.filter("open").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    texts = docs.join(places, "doc_id").mapInArrow(_texts_of_runs(encode, window, lead), TEXT)
+    compare = _sort_windows(encode(b"").dtype, window)
+    windows = stored(texts, compare, "windows", "key", "doc_id", "place")
+    shared = stored(windows.filter("open").select(*_FIELDS), _mark, "shared", *_FIELDS)
     # Single windows at the edges of partitions: at most two a partition.
-    edges = marked.filter("open").groupBy("key", "body").agg(F.collect_list(F.struct("doc_id", "place")).alias("at"))
-    found = found.union(edges.filter("size(at) > 1").select(F.inline("at")))
+    edges = shared.filter("open").groupBy("key").agg(F.collect_list(F.struct("doc_id", "place")).alias("at"))
+    found = [x.filter("repeats").select("doc_id", "place") for x in (runs, windows, shared)]
+    found = found[0].union(found[1]).union(found[2]).union(edges.filter("size(at) > 1").select(F.inline("at")))
     return found.groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
 
 

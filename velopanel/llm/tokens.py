@@ -11,8 +11,6 @@ import pandas as pd
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
-_BYTE_CODES = pd.util.hash_array(np.arange(256, dtype=np.uint64))
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit fingerprints."""
@@ -28,12 +26,12 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
-def byte_codes(text: bytes) -> np.ndarray:
-    """A 64-bit code for each byte."""
-    return _BYTE_CODES[np.frombuffer(text, np.uint8)]
+def spread(symbols: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each of many small symbols."""
+    return mix((symbols.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
 
 
-def _powers(base: int, n: int, kept: dict = {}) -> np.ndarray:
+def powers(base: int, n: int, kept: dict = {}) -> np.ndarray:
     if base not in kept or kept[base].size < n:
         p = np.full(max(n, 1 << 16), base, np.uint64)
         p[0] = 1
@@ -47,8 +45,8 @@ class Rolling:
     def __init__(self, codes: np.ndarray):
         self.size = codes.size
         self._sums = np.zeros(codes.size + 1, np.uint64)
-        np.cumsum(codes * _powers(BASE, codes.size), out=self._sums[1:])
-        self._back = _powers(INVERSE, codes.size + 1)
+        np.cumsum(codes * powers(BASE, codes.size), out=self._sums[1:])
+        self._back = powers(INVERSE, codes.size + 1)
 
     def each(self, length: int) -> np.ndarray:
         """Fingerprint of the run of ``length`` codes at every position."""

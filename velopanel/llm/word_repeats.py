@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ from velopanel.sources.tables import read_table
 WINDOW, PREFIX = 35, 4
 
 
+def _words(text: bytes) -> np.ndarray:
+    return (word_codes(text.split()) >> np.uint64(32)).astype(np.uint32)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, ``kept`` (the remaining text) and its hash.
 
@@ -27,7 +32,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``doc_id`` must hold one text; rows without an id stay whole.
     """
     docs = as_bytes(docs)
-    runs = repeated_runs(docs.filter("doc_id is not null"), lambda text: word_codes(text.split()), window, PREFIX, (1,))
+    runs = repeated_runs(docs.filter("doc_id is not null"), _words, window, PREFIX)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
