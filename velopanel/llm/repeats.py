@@ -15,8 +15,9 @@ suffixes are sorted in groups that shrink from level to level:
    sorted by anchor, and each partition sorts the windows of every anchor it
    holds in full.
 4. Anchors that reach over the edge of a partition, such as that of a passage
-   shared by a third of all documents, are sorted window by window, spread over
-   all tasks, and rows at the edges of partitions are compared across them.
+   shared by a third of all documents, are dealt out again by more of their
+   text: first in short runs of windows, then window by window. Rows at the
+   edges of partitions are then compared across them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velopanel.llm.tokens import BASE, Rolling, powers, spread
+from velopanel.llm.tokens import BASE, Rolling, mix, powers, spread
 from velopanel.session import new_run_dir
 
 #: Windows handled at a time, which bounds memory for very long texts.
@@ -125,43 +126,61 @@ def _texts_of_runs(encode: Callable[[bytes], np.ndarray], window: int, lead: int
     return run
 
 
-def _sort_windows(kind: np.dtype, window: int) -> Callable:
-    """An Arrow function that finds repeated windows among runs sorted by anchor.
+def _sort_windows(kind: np.dtype, window: int, size: int) -> Callable:
+    """An Arrow function that finds repeated windows among runs sorted by key.
 
-    Windows of the first and the last anchor of a partition may have equals in
-    other partitions; they come out one by one as ``open``.
+    Runs with the first or the last key of a partition may have equals in other
+    partitions. They come out as ``open``, cut into pieces of ``size`` windows at
+    fixed distances from the anchor; the new key covers all that the windows of
+    a full piece share. Of equal pieces in the partition one stays open.
     """
 
     def settle(rows: pa.Table, first: bool, last: bool) -> pa.RecordBatch:
         key, doc_id, place = (rows.column(i).to_numpy() for i in range(3))
-        texts = rows.column(3).combine_chunks()
-        texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        rolling = Rolling(spread(np.frombuffer(b"".join(texts.to_pylist()), kind)))
-        start, count, _ = unpack(place)
+        symbols = np.frombuffer(b"".join(rows.column(3).to_pylist()), kind)
+        rolling = Rolling(spread(symbols))
+        start, count, anchor = unpack(place)
         begin = np.cumsum(count + window - 1) - (count + window - 1)
-        run = np.repeat(np.arange(count.size), count)
-        shift = np.arange(run.size) - np.repeat(np.cumsum(count) - count, count)
-        at = begin[run] + shift
-        prints = rolling.between(at, at + window)
         outside = (first & (key == key[0])) | (last & (key == key[-1]))
-        open_ = outside[run]
+
+        inside = np.flatnonzero(~outside)
+        run = np.repeat(inside, count[inside])
+        shift = np.arange(run.size) - np.repeat(np.cumsum(count[inside]) - count[inside], count[inside])
+        prints = rolling.between(begin[run] + shift, begin[run] + shift + window)
         order = np.argsort(prints)
         equal = prints[order][1:] == prints[order][:-1]
         again = np.zeros(run.size, bool)
         again[order[1:][equal]] = again[order[:-1][equal]] = True
-        again &= ~open_
         # Neighbouring repeated windows of one run become one row.
-        begins = np.flatnonzero(again & ~(np.append(False, again[:-1]) & (shift > 0)))
-        ends = np.flatnonzero(again & ~(np.append(again[1:], False) & np.append(shift[1:] > 0, False)))
-        alone = np.flatnonzero(open_)
-        picked = np.concatenate((begins, alone))
-        size = np.concatenate((ends - begins + 1, np.ones(alone.size, np.int64)))
-        start = start[run[picked]] + shift[picked]
-        is_open = np.arange(picked.size) >= begins.size
+        begins = np.flatnonzero(again & ~(np.append(False, again)[:-1] & (shift > 0)))
+        ends = np.flatnonzero(again & ~np.append((again & (shift > 0))[1:], False)) if run.size else begins
+        settled = pack(start[run[begins]] + shift[begins], ends - begins + 1, start[run[begins]] + shift[begins])
+
+        outer = np.flatnonzero(outside)
+        low, high = ((anchor - start - count + 1) // size)[outer], ((anchor - start) // size)[outer]
+        number = high - low + 1
+        run_, piece = np.repeat(outer, number), np.arange(number.sum())
+        piece += np.repeat(low - np.cumsum(number) + number, number)
+        shared = anchor[run_] - piece * size
+        one = np.maximum(start[run_], shared - size + 1)
+        end = np.minimum(start[run_] + count[run_] - 1, shared) + window
+        move = begin[run_] - start[run_]
+        keys = mix(rolling.between(shared + move, shared + move + window - size + 1) + piece.astype(np.uint64))
+        bodies = rolling.between(one + move, end + move) ^ (anchor[run_] - one).astype(np.uint64)
+        order = np.lexsort((bodies, keys))
+        equal = (keys[order][1:] == keys[order][:-1]) & (bodies[order][1:] == bodies[order][:-1])
+        again, spare = np.zeros(run_.size, bool), np.zeros(run_.size, bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = spare[order[1:][equal]] = True
+        texts = [None if s else symbols[a:b].tobytes() for s, a, b in zip(spare, one + move, end + move)]
+
+        none = np.zeros(begins.size, np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(prints[picked].view(np.int64)), pa.array(np.zeros(picked.size, np.int64)),
-             pa.array(doc_id[run[picked]]), pa.array(pack(start, size, start)), pa.array(~is_open), pa.array(is_open)],
-            (*_FIELDS, "repeats", "open"),
+            [pa.array(np.append(none, keys.view(np.int64))), pa.array(np.append(none, bodies.view(np.int64))),
+             pa.array(np.append(doc_id[run[begins]], doc_id[run_])),
+             pa.array(np.append(settled, pack(one, end - window - one + 1, anchor[run_]))),
+             pa.array(np.append(none == 0, again)), pa.array(np.append(none != 0, ~spare)),
+             pa.array([None] * begins.size + texts, pa.binary())],
+            (*_FIELDS, "repeats", "open", "text"),
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,22 +239,25 @@ def repeated_runs(docs: DataFrame, encode: Callable[[bytes], np.ndarray], window
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeats")
 
-    def stored(rows: DataFrame, compare: Callable, name: str, *order: str) -> DataFrame:
+    def stored(rows: DataFrame, compare: Callable, name: str, order: tuple[str, ...], schema: str) -> DataFrame:
         dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        dealt.mapInArrow(compare, MARKED).write.parquet(f"{folder}/{name}")
-        return spark.read.schema(MARKED).parquet(f"{folder}/{name}")
+        dealt.mapInArrow(compare, schema).write.parquet(f"{folder}/{name}")
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
-    runs = stored(docs.mapInArrow(_runs(encode, window, lead), ROW), _mark, "runs", *_FIELDS)
-    places = runs.filter("open").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    found = [stored(docs.mapInArrow(_runs(encode, window, lead), ROW), _mark, "runs", _FIELDS, MARKED)]
+    places = found[0].filter("open").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     texts = docs.join(places, "doc_id").mapInArrow(_texts_of_runs(encode, window, lead), TEXT)
-    compare = _sort_windows(encode(b"").dtype, window)
-    windows = stored(texts, compare, "windows", "key", "doc_id", "place")
-    shared = stored(windows.filter("open").select(*_FIELDS), _mark, "shared", *_FIELDS)
+    for size in (window // 8 + 1, 1):
+        compare = _sort_windows(encode(b"").dtype, window, size)
+        found.append(stored(texts, compare, f"windows{size}", _TEXT_FIELDS[:3], f"{MARKED}, text binary"))
+        texts = found[-1].filter("open").select(*_TEXT_FIELDS)
+    shared = stored(found[-1].filter("open").select(*_FIELDS), _mark, "shared", _FIELDS, MARKED)
     # Single windows at the edges of partitions: at most two a partition.
     edges = shared.filter("open").groupBy("key").agg(F.collect_list(F.struct("doc_id", "place")).alias("at"))
-    found = [x.filter("repeats").select("doc_id", "place") for x in (runs, windows, shared)]
-    found = found[0].union(found[1]).union(found[2]).union(edges.filter("size(at) > 1").select(F.inline("at")))
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
+    places = edges.filter("size(at) > 1").select(F.inline("at"))
+    for marked in (*found, shared):
+        places = places.union(marked.filter("repeats").select("doc_id", "place"))
+    return places.groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
 
 
 def covered(runs: np.ndarray | None, size: int, window: int) -> np.ndarray:
