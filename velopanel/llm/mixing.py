@@ -61,13 +61,13 @@ def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
     )
     shard = Window.partitionBy("source", "shard")
     before = shard.orderBy(draw, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    due = F.col("target") * F.col("shard_size") / F.col("source_size")
+    due = F.try_divide(F.col("target") * F.col("shard_size"), F.col("source_size"))
     return (
         placed.withColumn("shard_size", F.sum("size").over(shard))
         .withColumn("earlier", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .withColumn("quota", F.coalesce(F.floor(due / BLOCK_WORDS + 0.5) * BLOCK_WORDS, F.lit(0)))
         .withColumn("quota", F.least("quota", most * F.col("shard_size")))
-        .withColumn("rounds", F.coalesce(F.floor(F.col("quota") / F.col("shard_size")), F.lit(0)))
+        .withColumn("rounds", F.coalesce(F.floor(F.try_divide("quota", "shard_size")), F.lit(0)))
         .withColumn("rest", F.col("quota") - F.col("rounds") * F.col("shard_size") - F.col("earlier"))
         .withColumn("taken", F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least("size", "rest")))
         .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source")
