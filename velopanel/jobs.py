@@ -13,10 +13,10 @@ from velopanel.plans import features, forecasts, gold, incremental, models, oper
 from velopanel.sources import archive
 from velopanel.session import new_run_dir
 from velopanel.sources import serving
+from velopanel.sources.keyed import read_keyed
 from velopanel.sources import payloads
 from velopanel.sources.tables import read_table, table_path
 from velopanel.streaming import jobs as streams
-from velopanel.streaming.sources import read_upserted
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -111,10 +111,14 @@ def feature_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feature_materialize_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Materialize the serving table over the whole span and read it back."""
-    path = new_run_dir(spark, "feature_materialize_latest") + "/serving"
-    serving.write_serving(features.materialize_latest(_fact_av(spark, root)), path)
+def feature_materialize_latest(spark: SparkSession, root: str, start=None, end=None, table: str | None = None) -> DataFrame:
+    """Merge the latest features in [start, end) into the serving table and read it back.
+
+    ``table`` is the folder of a serving table kept from run to run; by default
+    a new one is made.
+    """
+    path = table or new_run_dir(spark, "feature_materialize_latest") + "/serving"
+    serving.upsert_serving(spark, features.materialize_latest(_fact_av(spark, root), start, end), path)
     return serving.read_serving(spark, path)
 
 
@@ -122,8 +126,13 @@ def feature_lookup(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_lookup(read_table(spark, root, "feature_requests"), features.materialize_latest(_fact_av(spark, root)))
 
 
-def feature_aligned_windows(spark: SparkSession, root: str) -> DataFrame:
-    return features.feature_aligned_windows(_fact_av(spark, root))
+def feature_aligned_windows(spark: SparkSession, root: str, width: str = "1 hour") -> DataFrame:
+    return features.feature_aligned_windows(_fact_av(spark, root), width)
+
+
+def feature_view_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return features.feature_view_freshness(station_hourly_features(spark, root), station_hourly_targets(spark, root),
+                                           payloads.status_payloads(_payloads(spark, root)))
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +167,16 @@ def duplicate_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     return operations.duplicate_snapshot_report(_snapshots(spark, root))
 
 
-def late_load_report(spark: SparkSession, root: str) -> DataFrame:
-    return operations.late_load_report(_snapshots(spark, root))
+def late_load_report(spark: SparkSession, root: str, late_hours: float = 2) -> DataFrame:
+    return operations.late_load_report(_snapshots(spark, root), late_hours)
+
+
+def station_availability_profile(spark: SparkSession, root: str) -> DataFrame:
+    return operations.station_availability_profile(_fact_av(spark, root))
+
+
+def station_od_daily_flows(spark: SparkSession, root: str) -> DataFrame:
+    return trips.station_od_daily_flows(_trips(spark, root))
 
 
 def poll_gap_report(spark: SparkSession, root: str, max_gap_seconds: int = 3 * 3600) -> DataFrame:
@@ -305,8 +322,7 @@ def backfill_from_archive(spark: SparkSession, root: str) -> DataFrame:
     pipeline.gold_rebuild(spark, existing, wh)
     pipeline.ingest_feed_records(_payloads(spark, root), _systems(spark, root), wh.path("raw_archive"))
     replayed = archive.replay_as_payloads(archive.read_archive(spark, wh.path("raw_archive")))
-    added = pipeline.new_bronze_rows(existing, payloads.bronze_load_status(replayed)).checkpoint()
-    pipeline.write_table(added, wh.path("bronze_added"), mode="append")
+    added = pipeline.merge_into_bronze(existing, payloads.bronze_load_status(replayed), wh.path("bronze_added"))
     return incremental.incremental_gold_refresh(spark, wh, added, "backfill")
 
 
@@ -335,8 +351,8 @@ def trip_demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
-def station_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return models.station_profile_clusters(_training_mart(spark, root))
+def station_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return models.station_profile_clusters(_training_mart(spark, root), k)
 
 
 def _stream_run(spark: SparkSession, job: str) -> str:
@@ -352,25 +368,25 @@ def stream_ingest_silver(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_payloads(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_dedup_payloads")
     streams.dedup_payloads(spark, table_path(root, "feed_payloads"), out)
-    return read_upserted(spark, f"{out}/table").select("record_id", "system_id", "endpoint", "fetched_at", "copies_seen")
+    return read_keyed(spark, f"{out}/table").select("record_id", "system_id", "endpoint", "fetched_at", "copies_seen")
 
 
 def stream_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_feed_freshness")
     streams.feed_freshness(spark, table_path(root, "feed_payloads"), out)
-    return read_upserted(spark, f"{out}/table").select("system_id", "fetch_hour", "fetches", "timed", "mean_lag_seconds", "max_lag_seconds")
+    return read_keyed(spark, f"{out}/table").select("system_id", "fetch_hour", "fetches", "timed", "mean_lag_seconds", "max_lag_seconds")
 
 
 def stream_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_trip_counts")
     streams.trip_counts(spark, table_path(root, "trips"), out)
-    return read_upserted(spark, f"{out}/table").select("station_id", "hour_start", "trips_started", "member_trips", "casual_trips")
+    return read_keyed(spark, f"{out}/table").select("station_id", "hour_start", "trips_started", "member_trips", "casual_trips")
 
 
 def stream_feature_serving(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_feature_serving")
     streams.feature_serving(spark, table_path(root, "station_snapshots"), out)
-    return read_upserted(spark, f"{out}/table").select(*features.SERVING_COLUMNS)
+    return read_keyed(spark, f"{out}/table").select(*features.SERVING_COLUMNS)
 
 
 def stream_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
@@ -382,4 +398,4 @@ def stream_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
 def stream_station_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_station_alerts")
     streams.station_alerts(spark, table_path(root, "station_snapshots"), out)
-    return read_upserted(spark, f"{out}/alerts").select("station_id", "alert_time", "state", "bikes_available", "docks_available")
+    return read_keyed(spark, f"{out}/alerts").select("station_id", "alert_time", "state", "bikes_available", "docks_available")

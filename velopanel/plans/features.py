@@ -65,11 +65,19 @@ def station_hourly_targets(fact_proxy: DataFrame) -> DataFrame:
 
 
 def feature_point_in_time(requests: DataFrame, fact_availability: DataFrame, fact_proxy: DataFrame,
-                          ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """For each entity row, the latest availability and target features known at its time."""
+                          ttl_seconds: int = TTL_SECONDS, matched: bool = False) -> DataFrame:
+    """For each entity row, the latest availability and target features known at its time.
+
+    With ``matched``, columns ``availability_matched`` and ``targets_matched``
+    are true where a feature row was found, even if its values are NULL.
+    """
+    availability, targets = availability_rows(fact_availability), target_rows(fact_proxy)
+    flags = [["availability_matched"], ["targets_matched"]] if matched else [[], []]
     views = [
-        FeatureView("availability", availability_rows(fact_availability), AVAILABILITY_VALUES, tie_break=TIES),
-        FeatureView("targets", target_rows(fact_proxy), TARGET_VALUES, tie_break=TARGET_TIES),
+        FeatureView("availability", availability.withColumns({f: F.lit(True) for f in flags[0]}),
+                    AVAILABILITY_VALUES + flags[0], tie_break=TIES),
+        FeatureView("targets", targets.withColumns({f: F.lit(True) for f in flags[1]}),
+                    TARGET_VALUES + flags[1], tie_break=TARGET_TIES),
     ]
     entities = requests.select("request_id", "station_id", "event_timestamp")
     return point_in_time(entities, views, ttl_seconds=ttl_seconds)
@@ -85,14 +93,6 @@ def materialize_latest(fact_availability: DataFrame, start=None, end=None) -> Da
     return latest_per_key(rows, ["station_id"], ["event_timestamp", *TIES], SERVING_COLUMNS[1:])
 
 
-def upsert_serving(existing: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Replace a station's serving row only when the fresh rows bring one for it."""
-    if existing is None:
-        return fresh
-    kept = existing.join(fresh.select("station_id"), "station_id", "left_anti")
-    return kept.select(*SERVING_COLUMNS).unionByName(fresh.select(*SERVING_COLUMNS))
-
-
 def feature_lookup(requests: DataFrame, serving: DataFrame) -> DataFrame:
     """Current features for each distinct requested station; unknown ones get NULLs."""
     keys = requests.select("station_id").distinct()
@@ -105,3 +105,25 @@ def feature_aligned_windows(fact_availability: DataFrame, width: str = "1 hour")
     rows = rows.withColumn("window_end", F.window("event_timestamp", width).end)
     latest = latest_per_key(rows, ["station_id", "window_end"], ["event_timestamp", *TIES], SERVING_COLUMNS[1:])
     return latest.select("station_id", "window_end", *SERVING_COLUMNS[1:])
+
+
+def feature_view_freshness(availability: DataFrame, targets: DataFrame, status_fetches: DataFrame,
+                           ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Newest event, rows within the TTL and lag behind the newest status fetch, for each view.
+
+    One scalar aggregate finds the newest fetch; each view is then aggregated
+    once. A view without rows, or no fetch at all, still gives a row.
+    """
+    fetch = F.lit(status_fetches.agg(F.max("fetched_at")).first()[0]).cast("timestamp")
+    micros = lambda t: F.unix_micros(t)
+    age = micros(fetch) - micros(F.col("event_timestamp"))
+    views = {"station_hourly_features": availability, "station_hourly_targets": targets}
+    rows = [
+        view.agg(
+            F.lit(name).alias("feature_view"), F.max("event_timestamp").alias("newest_event"), fetch.alias("newest_fetch"),
+            F.count_if(age.between(0, ttl_seconds * 1_000_000)).alias("rows_in_ttl"),
+            ((micros(fetch) - micros(F.max("event_timestamp"))) / 1e6).alias("lag_seconds"),
+        )
+        for name, view in views.items()
+    ]
+    return rows[0].unionByName(rows[1])

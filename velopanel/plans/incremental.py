@@ -35,15 +35,14 @@ def _in_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
 
 def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the ``date_key`` partitions present in ``df``; ``df`` must not read ``path``."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(df, path, "date_key")
+    write_table(df, path, "date_key", keep_others=True)
 
 
 def incremental_gold_refresh(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, batch_id: str) -> DataFrame:
     """Apply one bronze batch to the tables of a previous rebuild; return the training mart."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     batch_silver = silver.silver_station_status(batch_bronze)
-    write_table(batch_silver.withColumn("load_batch", F.lit(str(batch_id))), wh.path("silver_station_status"), "load_batch")
+    write_table(batch_silver.withColumn("load_batch", F.lit(str(batch_id))), wh.path("silver_station_status"), "load_batch",
+                keep_others=True)
     stored = spark.read.schema(batch_silver.schema.add("load_batch", "string")).parquet(wh.path("silver_station_status"))
     s_all = stored.select(*silver.SILVER_COLUMNS)
     new_silver = stored.filter(F.col("load_batch") == str(batch_id)).select(*silver.SILVER_COLUMNS)

@@ -4,8 +4,9 @@ Forecast features are known before the forecast hour starts, so the same
 model serves training rows and live requests:
 
 * calendar of the hour (hour of day, weekday, peak window flags);
-* the station's training-period mean of the label at that hour of day and
-  overall (learned encodings of ``station_id``, saved with the model);
+* the station's mean of the label at that hour of day and overall: over earlier
+  hours for a training row, over the training period for a forecast (these
+  encodings of ``station_id`` are saved with the model);
 * the latest availability and target features at or before the hour start,
   from the point-in-time join (30-day TTL).
 
@@ -20,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
@@ -61,11 +62,11 @@ def feature_rows(entities: DataFrame, fact_av: DataFrame, fact_px: DataFrame, by
                  as_of: str, hour_start: str) -> DataFrame:
     """Model features for entity rows keyed by ``request_id``, ``station_id`` and an as-of time."""
     req = entities.select("request_id", "station_id", F.col(as_of).alias("event_timestamp"), hour_start)
-    pit = features.feature_point_in_time(req, fact_av, fact_px).withColumnRenamed("event_timestamp", as_of)
+    pit = features.feature_point_in_time(req, fact_av, fact_px, matched=True).withColumnRenamed("event_timestamp", as_of)
     pit = pit.join(req.select("request_id", hour_start), "request_id")
     rows = _calendar_features(pit, hour_start)
     rows = rows.join(by_hour, ["station_id", "hour_key"], "left").join(by_station, "station_id", "left")
-    has = F.col("bikes_available").isNotNull() | F.col("demand_departures_proxy").isNotNull()
+    has = F.col("availability_matched").isNotNull() | F.col("targets_matched").isNotNull()
     return rows.select(
         "request_id", "station_id", hour_start, *[c for c in FEATURES[:4]],
         F.coalesce(F.col("station_hour_mean"), F.lit(0.0)).alias("station_hour_mean"),
@@ -97,8 +98,15 @@ def train_demand_model(spark: SparkSession, mart: DataFrame, fact_av: DataFrame,
     by_hour, by_station = encodings(train, "label")
     by_hour, by_station = by_hour.checkpoint(), by_station.checkpoint()
     feats = feature_rows(entities, fact_av, fact_px, by_hour, by_station, "as_of", "hour_start").drop("hour_key")
-    rows = entities.select("request_id", "date_key", "hour_key", "label").join(feats, "request_id").checkpoint()
     first_test = test.agg(F.min("date_key")).first()[0]
+    by_day = Window.partitionBy("station_id", "hour_key").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
+    by_time = Window.partitionBy("station_id").orderBy("date_key", "hour_key").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = {"station_hour_mean": F.avg("label").over(by_day), "station_mean": F.avg("label").over(by_time)}
+    known = entities.select("request_id", "date_key", "hour_key", "label", *[e.alias(f"earlier_{c}") for c, e in earlier.items()])
+    in_training = F.col("date_key") < F.lit(first_test)
+    rows = known.join(feats, "request_id").withColumns(
+        {c: F.when(in_training, F.coalesce(f"earlier_{c}", F.lit(0.0))).otherwise(F.col(c)) for c in earlier}
+    ).checkpoint()
     train_rows = rows.filter(F.col("date_key") < F.lit(first_test))
     test_rows = rows.filter(F.col("date_key") >= F.lit(first_test))
 
@@ -132,10 +140,9 @@ def score_requests(spark: SparkSession, requests: DataFrame, fact_av: DataFrame,
                           cal.ts_hour_start(F.col("event_timestamp")).alias("hour_start"))
     feats = feature_rows(req, fact_av, fact_px, by_hour, by_station, "event_timestamp", "hour_start")
     scored = model.transform(feats)
-    avail = F.col("pit_bikes_available") >= 0
     return scored.select(
         "request_id", "station_id", "hour_start",
-        F.when(avail, F.greatest(F.col("prediction"), F.lit(0.0))).alias("predicted_departures"),
+        F.when(F.col("has_features") == 1, F.greatest(F.col("prediction"), F.lit(0.0))).alias("predicted_departures"),
     )
 
 

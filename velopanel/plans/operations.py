@@ -133,11 +133,11 @@ def approx_active_stations(fact_availability: DataFrame) -> DataFrame:
     """Mergeable HLL estimate of distinct stations per UTC date and hour.
 
     DataSketches HLL keeps small groups as an exact list of hashes, so the
-    estimate is exact for small counts and within about 1.6% (lgK 12) above.
+    estimate is exact for small counts and within about 0.8% (lgK 14) above.
     """
     keyed = fact_availability.filter(F.col("date_key").isNotNull() & F.col("hour_key").isNotNull())
     return keyed.groupBy("date_key", "hour_key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", 12)).alias("approx_active_stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", 14)).alias("approx_active_stations"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
 
@@ -191,3 +191,16 @@ def table_checks(silver: DataFrame, dim_time_df: DataFrame, dim_hour_df: DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("check_name").agg(F.sum("violations").cast("long").alias("violations"))
+
+
+def station_availability_profile(fact_availability: DataFrame) -> DataFrame:
+    """Mean ratio and share of empty and full snapshots per station, weekday and UTC hour."""
+    timed = fact_availability.filter(F.col("status_timestamp").isNotNull())
+    rated = F.col("bike_availability_ratio").isNotNull()
+    share = lambda test: F.avg(F.when(rated, test.cast("double")))
+    return timed.groupBy("station_id", cal.day_of_week(F.col("date_key")).alias("day_of_week"), "hour_key").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("bike_availability_ratio").alias("avg_bike_availability_ratio"),
+        share((F.col("bikes_available") == 0) & (F.col("docks_available") > 0)).alias("empty_share"),
+        share((F.col("docks_available") == 0) & (F.col("bikes_available") > 0)).alias("full_share"),
+    )

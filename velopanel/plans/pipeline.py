@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velopanel.operators.latest import earliest_per_key
 from velopanel.plans import gold, silver
 from velopanel.sources import archive, payloads
+from velopanel.sources.keyed import exists
 
 FULL_BATCH = "full"  # silver partition written by a full rebuild; refreshes add one per batch
 DATE_PARTITIONED = {"fact_station_availability", "fact_station_hourly_target_proxy",
@@ -32,8 +33,9 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
-    """Write a table in full (or append); a partitioned overwrite replaces only the partitions written.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite",
+                keep_others: bool = False) -> None:
+    """Write a table in full (or append); with ``keep_others``, replace only the partitions written.
 
     A partitioned write is rebalanced on the partition column first: without
     it every task writes one file per partition value it holds, so files grow
@@ -44,6 +46,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
     if partition_by:
         df = df.hint("rebalance", partition_by)
     w = df.write.mode(mode).option("compression", "zstd")
+    w = w.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -60,7 +63,6 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
     Each table is replaced completely, so a second run over the same bronze
     leaves the same tables.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     s = silver.silver_station_status(bronze)
     write_table(s.withColumn("load_batch", F.lit(FULL_BATCH)), wh.path("silver_station_status"), "load_batch")
     s = read_back(spark, wh.path("silver_station_status"), s)
@@ -81,7 +83,6 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
     mt = gold.mart_training_from_dims(fp, dt, dh)
     write_table(mh, wh.path("mart_hourly_demand_proxy"), "date_key")
     write_table(mt, wh.path("mart_station_hourly_target_training"), "date_key")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return read_back(spark, wh.path("mart_station_hourly_target_training"), mt)
 
 
@@ -103,10 +104,9 @@ def lineage_records(archive_rows_df: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_status_payloads(payloads_df: DataFrame) -> int:
-    """Number of status payloads whose body is not a JSON object."""
-    status = payloads.status_payloads(payloads_df)
-    return status.filter(~F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))).count()
+def unreadable_payloads(payloads_df: DataFrame) -> int:
+    """Number of payloads, of any endpoint, whose body is not a JSON object."""
+    return payloads_df.filter(~F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))).count()
 
 
 def load_bronze(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse, load_id: int) -> DataFrame:
@@ -145,9 +145,9 @@ def publish_bronze_view(spark: SparkSession, wh: Warehouse, name: str = BRONZE_V
 def batch_refresh_end_to_end(spark: SparkSession, payloads_df: DataFrame, systems: DataFrame,
                              existing_bronze: DataFrame, wh: Warehouse, load_id: int = 1) -> DataFrame:
     """One scheduled run: archive, load status rows into bronze (no deduplication), rebuild gold."""
-    bad = unreadable_status_payloads(payloads_df)
+    bad = unreadable_payloads(payloads_df)
     if bad:
-        raise ValueError(f"{bad} status payloads are not JSON objects; nothing was loaded")
+        raise ValueError(f"{bad} payloads are not JSON objects; nothing was loaded")
     ingest_feed_records(payloads_df, systems, wh.path("raw_archive"))
     archived = archive.replay_as_payloads(archive.read_archive(spark, wh.path("raw_archive")))
     load_bronze(spark, archived, wh, load_id)
@@ -182,14 +182,22 @@ def new_bronze_rows(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return one.join(present, ["station_id", "last_updated"], "left_anti").select(*payloads.BRONZE_COLUMNS)
 
 
-def bronze_idempotent_merge(existing: DataFrame, batch: DataFrame, bronze_path: str | None = None) -> DataFrame:
-    """Existing bronze rows followed by the batch's new keys; reloading adds nothing.
+def merge_into_bronze(existing: DataFrame, batch: DataFrame, added_path: str) -> DataFrame:
+    """Append the batch's new keys to the table at ``added_path``; return all rows of that table.
 
-    With ``bronze_path`` the new rows are appended to that table, which is
-    safe to retry: a second attempt finds the keys and adds nothing.
+    Keys count as present in ``existing`` and in the table itself, so a batch
+    that is merged again, or retried after a failure, adds nothing.
     """
-    added = new_bronze_rows(existing, batch)
-    if bronze_path is not None:
-        added = added.checkpoint()
-        write_table(added, bronze_path, mode="append")
+    spark = existing.sparkSession
+    known = existing.select(*payloads.BRONZE_COLUMNS)
+    schema = known.schema
+    if exists(spark, f"{added_path}/_SUCCESS"):
+        known = known.unionByName(spark.read.schema(schema).parquet(added_path))
+    write_table(new_bronze_rows(known, batch), added_path, mode="append")
+    return spark.read.schema(schema).parquet(added_path)
+
+
+def bronze_idempotent_merge(existing: DataFrame, batch: DataFrame, added_path: str) -> DataFrame:
+    """Existing bronze rows followed by those added at ``added_path``; reloading adds nothing."""
+    added = merge_into_bronze(existing, batch, added_path)
     return existing.select(*payloads.BRONZE_COLUMNS).unionByName(added)

@@ -513,6 +513,35 @@ APPENDED_TRAINING_MART = ("with " + PAYLOAD_ENVELOPE_CTE.lstrip() + "," + LOADED
                           + BRONZE_ALL_CTE + "," + APPENDED_GOLD_CTES + "\nselect * from mart_training")
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
+STATION_OD_DAILY_FLOWS = """
+with once as (select distinct trip_id, station_id, end_station_id, started_at, ended_at from trips),
+timed as (select *, case when ended_at >= started_at then epoch_us(ended_at) - epoch_us(started_at) end / 1e6 as s from once)
+select station_id as start_station_id, end_station_id, cast(started_at as date) as date_key,
+  count(*) as trips, count(s) as timed_trips, avg(s) as mean_duration_seconds
+from timed group by all
+"""
+
+STATION_AVAILABILITY_PROFILE = f"""
+with f as ({FACT_STATION_AVAILABILITY}),
+r as (select *, bike_availability_ratio is not null as rated from f where status_timestamp is not null)
+select station_id, dayofweek(date_key) as day_of_week, hour_key, count(*) as snapshots,
+  avg(bike_availability_ratio) as avg_bike_availability_ratio,
+  avg(case when rated then cast(bikes_available = 0 and docks_available > 0 as int) end) as empty_share,
+  avg(case when rated then cast(docks_available = 0 and bikes_available > 0 as int) end) as full_share
+from r group by all
+"""
+
+FEATURE_VIEW_FRESHNESS = f"""
+with polls as (select max(fetched_at) as f from feed_payloads where endpoint like '%station_status.json'),
+v as (
+  select 'station_hourly_features' as feature_view, event_timestamp as t from ({STATION_HOURLY_FEATURES})
+  union all select 'station_hourly_targets', event_timestamp from ({STATION_HOURLY_TARGETS}))
+select feature_view, max(t) as newest_event, any_value(f) as newest_fetch,
+  count(*) filter (epoch_us(f) - epoch_us(t) between 0 and 30 * 86400 * 1000000::bigint) as rows_in_ttl,
+  (epoch_us(any_value(f)) - epoch_us(max(t))) / 1e6 as lag_seconds
+from v, polls group by feature_view
+"""
+
 REFERENCE_SQL = {
     "silver_station_status": SILVER_STATION_STATUS,
     "dim_time": DIM_TIME,
@@ -529,6 +558,9 @@ REFERENCE_SQL = {
     "feature_lookup": FEATURE_LOOKUP,
     "feature_aligned_windows": FEATURE_ALIGNED_WINDOWS,
     "stream_feature_serving": FEATURE_MATERIALIZE_LATEST,
+    "feature_view_freshness": FEATURE_VIEW_FRESHNESS,
+    "station_availability_profile": STATION_AVAILABILITY_PROFILE,
+    "station_od_daily_flows": STATION_OD_DAILY_FLOWS,
     "station_outage_episodes": STATION_OUTAGE_EPISODES,
     "station_empty_full_time": STATION_EMPTY_FULL_TIME,
     "system_daily_summary": SYSTEM_DAILY_SUMMARY,

@@ -117,3 +117,17 @@ def system_daily_summary(snapshots: DataFrame, fact_px_with_system: DataFrame, t
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
               for c in ("stations", "snapshots", "proxy_departures", "trips", "open_trips")]
     return j.select("system_id", "date_key", *counts)
+
+
+def station_od_daily_flows(trips: DataFrame) -> DataFrame:
+    """Trips from station to station per UTC day, with the mean duration of plausible ones.
+
+    Exports repeat trips; copies are dropped by their id first.
+    """
+    once = trips.select("trip_id", "station_id", "end_station_id", "started_at", "ended_at").dropDuplicates(["trip_id"])
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
+    timed = F.when(seconds >= 0, seconds)
+    return once.groupBy(
+        F.col("station_id").alias("start_station_id"), "end_station_id",
+        cal.utc_date(F.unix_seconds("started_at")).alias("date_key"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.count(timed).alias("timed_trips"), F.avg(timed).alias("mean_duration_seconds"))

@@ -1,49 +1,17 @@
-"""The serving table of latest features: one row per station.
-
-The table is spread over a fixed number of hash buckets of ``station_id``
-(a partition column), so an upsert rewrites only the buckets whose stations
-changed, using dynamic partition overwrite.
-"""
+"""The serving table of latest features: one row per station."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BUCKETS = 16
-
-
-def bucket_of(station_id) -> F.Column:
-    return F.pmod(F.xxhash64(station_id), F.lit(BUCKETS)).cast("int")
-
 
-def write_serving(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    out = rows.withColumn("bucket", bucket_of(F.col("station_id")))
-    (out.repartition("bucket").write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-
-
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+from velopanel.plans.features import SERVING_COLUMNS
+from velopanel.sources.keyed import read_keyed, upsert
 
 
 def upsert_serving(spark: SparkSession, fresh: DataFrame, path: str) -> None:
-    """Merge fresh rows into the table at ``path``: rows of other stations stay.
+    """Merge fresh rows into the table at ``path``; rows of other stations stay."""
+    upsert(spark, fresh.select(*SERVING_COLUMNS), path, ["station_id"])
 
-    Only buckets holding a fresh station are read and rewritten. The merged
-    buckets are checkpointed first, so the overwrite never reads the files it
-    replaces.
-    """
-    from velopanel.plans.features import SERVING_COLUMNS, upsert_serving as merge
 
-    fresh = fresh.select(*SERVING_COLUMNS).withColumn("bucket", bucket_of(F.col("station_id")))
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        write_serving(fresh.drop("bucket"), path)
-        return
-    touched = fresh.select("bucket").distinct()
-    old = existing.join(touched, "bucket", "left_semi").drop("bucket")
-    merged = merge(old, fresh.drop("bucket")).withColumn("bucket", bucket_of(F.col("station_id"))).checkpoint()
-    (merged.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def read_serving(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path).select(*SERVING_COLUMNS)

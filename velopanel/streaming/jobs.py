@@ -18,7 +18,8 @@ from velopanel.operators.latest import latest_per_key, order_struct
 from velopanel.operators.sequence import day_chunk, neighbour_values
 from velopanel.plans import features, gold, silver, training
 from velopanel.sources import payloads
-from velopanel.streaming.sources import read_upserted, stream_parquet, table_exists, upsert
+from velopanel.sources.keyed import exists, upsert
+from velopanel.streaming.sources import stream_parquet
 
 DEFAULT_TRIGGER = "5 minutes"
 
@@ -138,7 +139,7 @@ def hourly_availability(spark: SparkSession, snapshots_path: str, out: str, avai
 
     def batch(df: DataFrame, batch_id: int) -> None:
         seen = spark.read.parquet(progress).filter(F.col("batch") < batch_id).agg(F.max("max_seen")).first()[0] \
-            if table_exists(spark, progress) else None
+            if exists(spark, progress) else None
         loads = df.groupBy("load_id").agg(F.max("loaded_at").alias("at"), F.max("last_updated").alias("max_lu"))
         w = Window.orderBy("at", "load_id").rowsBetween(Window.unboundedPreceding, -1)
         loads = loads.select("load_id", "max_lu", F.max("max_lu").over(w).alias("earlier"))

@@ -1,13 +1,10 @@
-"""Streaming reads of Parquet tables and keyed upserts for micro-batch sinks."""
+"""Streaming reads of Parquet tables."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BUCKETS = 16
 
 
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,46 +17,3 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
         return reader.parquet(path)
     parent = os.path.dirname(path.rstrip("/"))
     return reader.option("basePath", parent).parquet(path + "*")
-
-
-def bucket(keys: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], combine=None) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    Rows are spread over hash buckets of the key (a partition column); only
-    buckets holding an updated key are read, merged and rewritten with dynamic
-    partition overwrite. ``combine(old, new)`` merges the two rows of a key
-    (both DataFrames share the key columns); by default the new row wins.
-    The merged buckets are checkpointed before the overwrite, so the write
-    never reads the files it replaces, and a retried batch gives the same table.
-    """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cols = updates.columns
-    upd = updates.withColumn("__bucket", bucket(keys))
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = upd.select("__bucket").distinct()
-        old = stored.join(touched, "__bucket", "left_semi")
-        if combine is None:
-            merged = old.join(upd.select(*keys), keys, "left_anti").select(*cols).unionByName(upd.select(*cols))
-        else:
-            merged = combine(old.select(*cols), upd.select(*cols))
-        merged = merged.withColumn("__bucket", bucket(keys)).checkpoint()
-    else:
-        merged = upd
-    merged.repartition("__bucket").write.mode("overwrite").partitionBy("__bucket").parquet(path)
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("__bucket")
