@@ -107,7 +107,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     with zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
     """
     schema = "ids binary, matrix binary"
-    asked = queries.select("vec_id", "vector").mapInArrow(_blocks, schema).toDF("query_ids", "queries")
+    # Full blocks of queries, so that each block of vectors is read once for each of them.
+    queries = queries.select("vec_id", "vector").repartition(queries.count() // BLOCK + 1)
+    asked = queries.mapInArrow(_blocks, schema).toDF("query_ids", "queries")
     pairs = asked.crossJoin(vectors.select("vec_id", "vector").mapInArrow(_blocks, schema))
     found = pairs.mapInArrow(_best(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
