@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.llm.repeats import as_bytes, row_type
-from velopanel.llm.tokens import Rolling, sha256, word_codes
+from velopanel.llm.tokens import Rolling, sha256, small_batches, word_codes
 from velopanel.sources.tables import read_table
 
 #: Words in a window, and in the suffix array's sort key.
@@ -87,7 +87,7 @@ def _shards(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray]]:
 
 def _search(tests: TestWindows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, hits, items = [], [], []
             for sizes, codes in _shards(batch.column(1).to_pylist()):
                 at, window = tests.search(codes)
@@ -111,7 +111,7 @@ def _search(tests: TestWindows):
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         out = []
         for size, hits, items in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
             n_hit = longest = end = begun = 0

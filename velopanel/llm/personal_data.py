@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.llm.repeats import row_type
-from velopanel.llm.tokens import sha256
+from velopanel.llm.tokens import sha256, small_batches
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def _others(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int,
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text in batch.column(1):
             text = text.as_py() or ""
@@ -144,7 +144,7 @@ def find_personal_data(docs: DataFrame, whole: bool = False) -> DataFrame:
     contexts = frozenset(trusted_contexts(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for value in batch.column(1):
                 text = value.as_py() or ""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.llm.repeats import as_bytes, row_type
-from velopanel.llm.tokens import word_codes
+from velopanel.llm.tokens import small_batches, word_codes
 from velopanel.sources.tables import read_table
 
 #: Labelled documents used to fit the scorer, and its number of hashed words.
@@ -132,7 +132,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityScorer:
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own, said = [], []
             for text in batch.column(1):
                 words = text.as_py().split()
@@ -153,7 +153,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityScorer:
     insults = np.flatnonzero((bad >= INSULT_DOCS) & (bad >= INSULT_SHARE * every))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             said = []
             for text in batch.column(1):
                 words = text.as_py().split()
@@ -181,7 +181,7 @@ def judge_quality(docs: DataFrame, scorer: QualityScorer, whole: bool = False) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [text.as_py() for text in batch.column(1)]
             unfit = np.array([scorer(text) if text.strip() else 1.0 for text in texts])
             yield pa.RecordBatch.from_arrays(

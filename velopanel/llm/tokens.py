@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 #: Odd multiplier of the rolling fingerprint, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -58,5 +60,12 @@ class Rolling:
         return mix((self._sums[end] - self._sums[start]) * self._back[start])
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds fewer texts and results at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
