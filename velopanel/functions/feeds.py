@@ -47,6 +47,7 @@ def json_kind(v: Column) -> Column:
 
 def iso_text_seconds(text: Column) -> Column:
     """Epoch seconds of ISO-8601 text; text without a zone is read as UTC."""
+    text = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text)
     zoned = F.when(text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), text).otherwise(F.concat(text, F.lit("+00:00")))
     return F.unix_seconds(F.try_to_timestamp(zoned))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 TIMEOUT_SECONDS = 30.0
 ATTEMPTS = 3
+RESPONSES_HELD = 50
 MIN_WAIT_SECONDS = 1.0
 MAX_WAIT_SECONDS = 8.0
 
@@ -69,16 +70,21 @@ def fetch_one(request: dict, transport: Transport, timeout: float = TIMEOUT_SECO
 def fetch_feeds(requests: DataFrame, transport: Transport = http_transport, timeout: float = TIMEOUT_SECONDS,
                 attempts: int = ATTEMPTS, sleep: Callable[[float], None] = time.sleep,
                 partitions: int | None = None) -> DataFrame:
-    """Fetch every request row (system_id, endpoint, url and any extra columns) on executors."""
-    reqs = requests.repartition(partitions) if partitions else requests
+    """Fetch every request row (system_id, endpoint, url and any extra columns) on executors.
+
+    Requests are spread over ``partitions`` tasks, by default as many as the
+    cluster runs at once, and responses leave a task in small groups.
+    """
+    reqs = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for request in pdf.to_dict("records"):
-                res = fetch_one(request, transport, timeout, attempts, sleep)
-                out.append({"system_id": request["system_id"], "endpoint": request["endpoint"], "url": request["url"], **res})
-            yield pd.DataFrame(out, columns=["system_id", "endpoint", "url", "fetched_at", "status", "attempts", "payload", "error"])
+            for start in range(0, len(pdf), RESPONSES_HELD):
+                out = []
+                for request in pdf.iloc[start : start + RESPONSES_HELD].to_dict("records"):
+                    res = fetch_one(request, transport, timeout, attempts, sleep)
+                    out.append({"system_id": request["system_id"], "endpoint": request["endpoint"], "url": request["url"], **res})
+                yield pd.DataFrame(out, columns=["system_id", "endpoint", "url", "fetched_at", "status", "attempts", "payload", "error"])
 
     return reqs.mapInPandas(run, RESPONSE_SCHEMA)
 
