@@ -41,6 +41,21 @@ def test_near_duplicates(spark):
     assert all(classes[i] == i for i in (0, 1, 2, 3, 4, 5, 8, 9, 11, 12))
 
 
+def test_copies_nearer_to_their_source_than_to_each_other(spark):
+    """Each copy has changes of its own; all are linked through the text they come from."""
+    rng = random.Random(5)
+    source = [f"word{i}" for i in range(200)]
+    texts = [" ".join(source)]
+    for copy in range(300):
+        words = list(source)
+        for change in range(3):
+            words[rng.randrange(5, 195)] = f"new{copy}x{change}"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_classes(docs_of(spark, enumerate(texts))).collect()
+    assert len(found) == len(texts)
+    assert sum(r.class_id == 0 for r in found) >= 0.99 * len(texts)
+
+
 def test_classes_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)
