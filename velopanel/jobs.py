@@ -64,7 +64,9 @@ def bronze_parent_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_load_status(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.bronze_load_status(_payloads(spark, root))
+    """Append status payloads to the bronze tables; return the typed station rows of the load."""
+    loaded = pipeline.load_bronze(spark, _payloads(spark, root), _warehouse(spark, "bronze_load_status"), 1)
+    return loaded.select("record_id", "position", "last_updated", "ttl", *payloads.STATUS_FIELDS)
 
 
 def bronze_schema_infer(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +78,8 @@ def payload_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_information_load(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.station_information_load(_payloads(spark, root))
+    """Append station metadata to its bronze table and return that table."""
+    return pipeline.load_station_information(spark, _payloads(spark, root), _warehouse(spark, "station_information"))
 
 
 def endpoint_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +151,8 @@ def _silver_with_system(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
-    return stations.station_information_scd2(payloads.station_information_load(_payloads(spark, root)))
+    """The stored station dimension after merging all metadata payloads."""
+    return pipeline.refresh_station_dimension(spark, _payloads(spark, root), _warehouse(spark, "station_dimension"))
 
 
 def station_outage_episodes(spark: SparkSession, root: str) -> DataFrame:

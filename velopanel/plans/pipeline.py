@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.operators.latest import earliest_per_key
-from velopanel.plans import gold, silver
+from velopanel.plans import gold, silver, stations
 from velopanel.sources import archive, payloads
-from velopanel.sources.keyed import exists
+from velopanel.sources.keyed import exists, read_keyed, upsert
 
 FULL_BATCH = "full"  # silver partition written by a full rebuild; refreshes add one per batch
 DATE_PARTITIONED = {"fact_station_availability", "fact_station_hourly_target_proxy",
@@ -110,21 +110,55 @@ def unreadable_payloads(payloads_df: DataFrame) -> int:
 
 
 def load_bronze(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse, load_id: int) -> DataFrame:
-    """Append the parent and child bronze tables of one load; return the flat rows loaded.
+    """Append the parent and child bronze tables of one load; return the child rows loaded.
 
-    The child table keeps station fields beyond the typed ones as a
-    ``extra_fields`` map of JSON texts, so new feed fields are never lost.
+    The two tables are linked by ``payload_id``. A station field that the typed
+    columns don't cover becomes a nullable text column of the child table, from
+    the load that first has it on.
     """
     status = payloads.status_payloads(payloads_df)
+    link = payloads.payload_id(F.col("record_id"), F.lit(load_id)).alias("payload_id")
+    load = F.lit(load_id).cast("long").alias("load_id")
     env = payloads.envelope(status).select(
-        payloads.payload_id(F.col("record_id"), F.lit(load_id)).alias("payload_id"),
-        "record_id", "endpoint", "fetched_at", "last_updated", "ttl", "station_count", F.lit(load_id).alias("load_id"),
+        link, "record_id", "endpoint", "fetched_at", "last_updated", "ttl", "station_count", load
     )
     write_table(env, wh.path("bronze_status_parent"), mode="append")
-    child = payloads.bronze_load_status(status).join(payloads.extra_station_fields(status), ["record_id", "position"], "left")
-    child = child.select(payloads.payload_id(F.col("record_id"), F.lit(load_id)).alias("payload_id"), "*", F.lit(load_id).alias("load_id"))
+    typed = payloads.bronze_load_status(status).columns
+    extra = payloads.extra_station_fields(status, (*typed, "payload_id", "load_id"))
+    child = payloads.bronze_load_status(status, extra).select(link, "*", load)
     write_table(child, wh.path("bronze_status_stations"), mode="append")
-    return spark.read.parquet(wh.path("bronze_status_stations")).filter(F.col("load_id") == load_id)
+    return read_status_stations(spark, wh).filter(F.col("load_id") == load_id)
+
+
+def read_status_stations(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The child bronze table with the columns of all its loads."""
+    return spark.read.option("mergeSchema", "true").parquet(wh.path("bronze_status_stations"))
+
+
+def load_station_information(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append station metadata to its bronze table; return all rows of that table.
+
+    Payloads whose record id is already stored are skipped, so a load can be retried.
+    """
+    rows, path = payloads.station_information_load(payloads_df), wh.path("bronze_station_information")
+    if exists(spark, f"{path}/_SUCCESS"):
+        rows = rows.join(read_back(spark, path, rows).select("record_id").distinct(), "record_id", "left_anti")
+    write_table(rows, path, mode="append")
+    return read_back(spark, path, rows)
+
+
+def refresh_station_dimension(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse) -> DataFrame:
+    """Merge new station metadata into the stored, versioned station dimension and read it back.
+
+    Versions of the stations in ``payloads_df`` are built again from all their
+    stored observations, so a late observation can split an older version;
+    other stations keep theirs.
+    """
+    stored = load_station_information(spark, payloads_df, wh)
+    seen = stored.join(payloads_df.select("record_id"), "record_id", "left_semi").select("station_id").distinct()
+    history = stored.join(seen, "station_id", "left_semi")
+    upsert(spark, stations.station_information_scd2(history), wh.path("dim_station"), ["station_id"])
+    return read_keyed(spark, wh.path("dim_station")).select(*stations.SCD2_COLUMNS)
 
 
 BRONZE_VIEW = "bronze_station_status"

@@ -43,19 +43,6 @@ def station_information_scd2(information: DataFrame) -> DataFrame:
     return versions_from_observations(observations(information))
 
 
-def merge_scd2(stored: DataFrame, information: DataFrame) -> DataFrame:
-    """Merge new observations into a stored dimension, closing superseded versions.
-
-    Stored versions re-enter as observations at their ``valid_from``; merging
-    the same observations again yields the same versions.
-    """
-    old = stored.select("station_id", F.col("valid_from").alias("observed_at"), *ATTRIBUTES)
-    new = observations(information).select("station_id", "observed_at", *ATTRIBUTES)
-    both = old.unionByName(new)
-    one = latest_per_key(both, ["station_id", "observed_at"], ["observed_at"], ATTRIBUTES)
-    return versions_from_observations(one)
-
-
 def capacity_vs_declared(versions: DataFrame, fact_availability: DataFrame) -> DataFrame:
     """Declared capacity of each station's current version against capacities seen in snapshots."""
     declared = versions.filter(F.col("is_current")).select("station_id", F.col("capacity").alias("declared_capacity"))

@@ -1,4 +1,4 @@
-"""Raw payload archive: append-only, one folder per UTC fetch date.
+"""Raw payload archive: append-only, one folder per source, feed and UTC fetch hour.
 
 Every fetched body is stored verbatim (UTF-8 string column) with its record
 id, endpoint, fetch time and logical ``raw_path``
@@ -6,24 +6,21 @@ id, endpoint, fetch time and logical ``raw_path``
 new files and never replace archived ones, so two fetches sharing a
 ``raw_path`` are both kept.
 
-The folder level is the fetch date only. Inside a date folder each file is
-sorted by source, feed and fetch time, so an hour range is pruned first by
-folder and then by the Parquet row-group statistics of ``fetch_hour``. This
-keeps a few large files per day instead of one small file per source, feed
-and hour, and the write needs no shuffle: each task writes the dates it holds.
+Rows are dealt out by folder before a write, so each folder gets one file per
+write. Reading a range of hours opens only the
+folders in that range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velopanel.functions import calendar as cal
 from velopanel.functions import feeds
 
-PARTITION = "fetch_date"
-SORT = ["source", "feed", "fetched_at"]
+FOLDERS = ["source", "feed", "hour"]
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("system_id", T.LongType()),
@@ -31,28 +28,34 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("raw_path", T.StringType()),
     T.StructField("payload", T.StringType()),
+    T.StructField("fetch_hour", T.TimestampType()),
     T.StructField("source", T.StringType()),
     T.StructField("feed", T.StringType()),
-    T.StructField("fetch_hour", T.TimestampType()),
-    T.StructField("fetch_date", T.DateType()),
+    T.StructField("hour", T.StringType()),
 ])
 
 
+def hour_folder(ts: Column) -> Column:
+    """UTC hour of an instant as ``YYYY-MM-DDTHH``; the text sorts by time."""
+    return F.translate(F.substring(cal.utc_text(F.unix_seconds(ts)), 1, 13), " ", "T")
+
+
 def archive_rows(payloads_with_source: DataFrame) -> DataFrame:
     """Archive layout of fetched payloads that carry their system ``source`` code."""
     return payloads_with_source.select(
         "record_id", "system_id", "endpoint", "fetched_at",
         feeds.archive_path(F.col("source"), F.col("endpoint"), F.col("fetched_at")).alias("raw_path"),
-        "payload", "source", feeds.feed_name(F.col("endpoint")).alias("feed"),
-        cal.ts_hour_start(F.col("fetched_at")).alias("fetch_hour"),
-        cal.ts_date(F.col("fetched_at")).alias("fetch_date"),
+        "payload", cal.ts_hour_start(F.col("fetched_at")).alias("fetch_hour"),
+        "source", feeds.feed_name(F.col("endpoint")).alias("feed"), hour_folder(F.col("fetched_at")).alias("hour"),
     )
 
 
 def write_archive(rows: DataFrame, root: str) -> None:
     """Append archive rows below ``root``; existing files are never touched."""
-    (rows.sortWithinPartitions(PARTITION, *SORT).write.mode("append").partitionBy(PARTITION)
-        .option("compression", "zstd").parquet(root))
+    # A given number of partitions keeps the many small folders spread over all tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(tasks, *FOLDERS)
+    dealt.write.mode("append").partitionBy(*FOLDERS).option("compression", "zstd").parquet(root)
 
 
 def read_archive(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -64,10 +67,10 @@ def read_archive(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     df = spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
     if start is not None:
         start_ts = F.lit(start).cast("timestamp")
-        df = df.filter((F.col(PARTITION) >= cal.ts_date(start_ts)) & (F.col("fetch_hour") >= start_ts))
+        df = df.filter((F.col("hour") >= hour_folder(start_ts)) & (F.col("fetch_hour") >= start_ts))
     if end is not None:
         end_ts = F.lit(end).cast("timestamp")
-        df = df.filter((F.col(PARTITION) <= cal.ts_date(end_ts)) & (F.col("fetch_hour") < end_ts))
+        df = df.filter((F.col("hour") <= hour_folder(end_ts)) & (F.col("fetch_hour") < end_ts))
     return df
 
 

@@ -7,7 +7,7 @@ Flattening them gives the flat bronze rows the silver model reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velopanel.functions import feeds
@@ -84,28 +84,42 @@ def station_rows(payloads: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def bronze_load_status(payloads: DataFrame) -> DataFrame:
-    """One typed row per status payload and station, with the payload's time."""
+def bronze_load_status(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per status payload and station, with the payload's time.
+
+    ``extra`` names further station fields to keep as text columns; objects and
+    lists become JSON.
+    """
     rows = station_rows(status_payloads(payloads))
     st = F.col("_st")
+    fields = F.try_variant_get(st, "$", "map<string,variant>")
     return rows.select(
         "record_id", "position", "last_updated", "ttl",
         *[feeds.field(st, f"$.{name}", t).alias(name) for name, t in STATUS_FIELDS.items()],
+        *[variant_text(F.try_element_at(fields, F.lit(name))).alias(name) for name in extra],
     )
 
 
+def variant_text(value: Column) -> Column:
+    """A JSON text as it is, any other value as JSON; null for a JSON null."""
+    plain = F.try_variant_get(value, "$", "string")
+    return F.when(feeds.json_kind(value).isin("object", "array"), F.to_json(value)).otherwise(plain)
+
+
 def flat_bronze(load_status: DataFrame) -> DataFrame:
     """The seven flat bronze columns read by silver."""
     return load_status.select(*BRONZE_COLUMNS)
 
 
-def extra_station_fields(payloads: DataFrame) -> DataFrame:
-    """Station fields beyond the typed ones, as name -> JSON text, per station row."""
-    rows = station_rows(status_payloads(payloads))
-    entries = F.try_variant_get(F.col("_st"), "$", "map<string,variant>")
-    known = F.array(*[F.lit(k) for k in STATUS_FIELDS])
-    extra = F.map_filter(entries, lambda k, _v: ~F.array_contains(known, k))
-    return rows.select("record_id", "position", F.transform_values(extra, lambda _k, val: F.to_json(val)).alias("extra_fields"))
+def extra_station_fields(payloads: DataFrame, taken: tuple[str, ...]) -> tuple[str, ...]:
+    """Names of station fields in status payloads beyond the ``taken`` columns.
+
+    Column names ignore case, so of names that differ in case alone one is kept.
+    """
+    fields = F.try_variant_get(F.col("_st"), "$", "map<string,variant>")
+    names = station_rows(status_payloads(payloads)).select(F.explode(F.map_keys(fields)).alias("name"))
+    names = names.filter(~F.lower("name").isin([t.lower() for t in taken]) & (F.trim("name") != ""))
+    return tuple(sorted(r.name for r in names.groupBy(F.lower("name")).agg(F.min("name").alias("name")).collect()))
 
 
 def bronze_schema_infer(payloads: DataFrame) -> DataFrame:
