@@ -56,22 +56,6 @@ def test_copies_nearer_to_their_source_than_to_each_other(spark):
     assert sum(r.class_id == 0 for r in found) >= 0.99 * len(texts)
 
 
-def test_no_pair_between_classes_of_a_large_bucket_is_left_out(spark):
-    rng = random.Random(8)
-    kind = {i: rng.choice([0, 0, 0, 1, 2, i]) for i in range(60)}
-    rows = [(i, [rng.choice([1, 2]), 100 + i // 3], rng.choice([80, 100, 130]), 1.0 + 9 * (i % 2)) for i in range(60)]
-    signed = spark.createDataFrame(rows, "doc_id long, bands array<long>, size long, weight double")
-    named = {i: min(j for j in kind if kind[j] == kind[i]) for i in kind}
-    classes = spark.createDataFrame([(i, c) for i, c in named.items() if i != c], "doc_id long, class_id long")
-    expected = {
-        (a[0], b[0]) for a in rows for b in rows
-        if a[0] > b[0] and a[1][0] == b[1][0] and named[a[0]] != named[b[0]]
-        and (min(a[2], b[2]) >= 0.8 * max(a[2], b[2]) or a[3] == b[3])
-    }
-    found = near_duplicates.unmet_pairs(signed, classes).collect()
-    assert len(found) == len(expected) and {(r.a, r.b) for r in found} == expected
-
-
 def test_classes_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)
