@@ -195,6 +195,17 @@ def test_identifiers_found_by_context(spark):
     assert found[13].spans == "" and found[13].clean == texts[13] and "[EMAIL]" in found[3].clean
 
 
+def test_identifiers_are_whole_words(spark):
+    """The identifiers are made up: digits near the end of a word, and a very long key."""
+    texts = [f"Please write to contact address user{i}@mail.example.org today" for i in range(20)]
+    names = ["AB12345", "jane_doe42", "k3y" * 70]
+    texts += [f"You may write to contact address {name} today" for name in names]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs_of(spark, enumerate(texts))).collect()}
+    for i, name in enumerate(names, 20):
+        assert found[i].spans == f"id:33:{33 + len(name)}"
+        assert found[i].clean == "You may write to contact address [ID] today"
+
+
 def test_quality(spark, mid_root):
     labels = {r.doc_id: r for r in read_table(spark, mid_root, "labels").collect()}
     found = {r.doc_id: r.keep for r in quality.document_quality(spark, mid_root).collect()}

@@ -26,7 +26,7 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBERED = re.compile(r"[^\s0-9]{0,64}[0-9]\S{5,63}")
+_NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 _EDGES = "\"'`()[]{}<>,;:.!?*#$%&="
 
 
@@ -73,7 +73,7 @@ def _context(text: str, start: int) -> str:
 
 
 def _others(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with digits that lie outside ``spans``."""
+    """Whole words with digits outside ``spans``, of 6 characters or more without punctuation at their ends."""
     taken, i = sorted(spans), 0
     for match in _NUMBERED.finditer(text) if _DIGIT.search(text) else ():
         word = match[0]
