@@ -206,6 +206,17 @@ def test_identifiers_are_whole_words(spark):
         assert found[i].clean == "You may write to contact address [ID] today"
 
 
+def test_identifiers_in_any_number_of_contexts(spark):
+    """Each of 10,200 made-up phrases has made-up addresses and one identifier after it."""
+    names = ["".join("abcdefghij"[int(d)] for d in f"{i:05}") for i in range(10_200)]
+    lines = lambda name: [*(f"{name} is u{k}@x.org" for k in range(5)), f"{name} is badge-12345"]
+    texts = ["\n".join(line for name in names[i : i + 100] for line in lines(name)) for i in range(0, len(names), 100)]
+    rows = [*enumerate(texts), (None, texts[0]), (None, "no number"), (0, texts[0])]
+    found = personal_data.find_personal_data(docs_of(spark, rows)).collect()
+    assert sorted(r.spans.count("id:") for r in found) == [0] + [100] * (len(rows) - 1)
+    assert not any("badge" in r.clean for r in found)
+
+
 def test_quality(spark, mid_root):
     labels = {r.doc_id: r for r in read_table(spark, mid_root, "labels").collect()}
     found = {r.doc_id: r.keep for r in quality.document_quality(spark, mid_root).collect()}

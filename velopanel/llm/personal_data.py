@@ -5,20 +5,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.llm.repeats import row_type
-from velopanel.llm.tokens import sha256, small_batches
+from velopanel.llm.tokens import sha256, small_batches, word_codes
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "id")
 #: A context is trusted if so many different identifiers follow it and such a
-#: share of them is known. The most frequent ``MOST_CONTEXTS`` are used.
-SUPPORT, CONFIDENCE, ROUNDS, MOST_CONTEXTS = 5, 0.8, 3, 10_000
+#: share of them is known.
+SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
+COUNTS = ("n_email", "n_ip", "n_card", "n_phone")
 
 _DIGIT = re.compile("[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -85,29 +87,41 @@ def _others(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int,
             yield start, end
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and hash of each text's fixed forms; these and other words with digits, with their contexts."""
     for batch in small_batches(batches):
-        rows = []
+        rows, found, ends = [], [], [0]
         for text in batch.column(1):
             text = text.as_py() or ""
-            spans = base_spans(text)
-            rows += [(_context(text, s), text[s:e], True) for s, _, e in spans]
-            rows += [(_context(text, s), text[s:e], False) for s, e in _others(text, spans)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["context", "instance", "known"])
-
-
-def trusted_contexts(docs: DataFrame) -> list[str]:
+            base = base_spans(text)
+            listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in base)
+            rows.append((*(sum(k == kind for _, k, _ in base) for kind in range(4)), sha256(listed.encode())))
+            spans = base + [(s, 4, e) for s, e in _others(text, base)]
+            found += [(s, k, e, _context(text, s), text[s:e].encode()) for s, k, e in spans]
+            ends.append(len(found))
+        start, kind, end, context, instance = zip(*found) if found else [()] * 5
+        spans = pa.StructArray.from_arrays(
+            [*(pa.array(x, pa.int64()) for x in (start, kind, end)), pa.array(context, pa.string()),
+             pa.array(word_codes(instance).view(np.int64))],
+            ["start", "kind", "end", "context", "instance"],
+        )
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *map(pa.array, zip(*rows)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans),
+             *batch.columns[2:]],
+            ["doc_id", *COUNTS, "base_sha256", "found", "row"][: 5 + batch.num_columns],
+        )
+
+
+def trusted_contexts(found: DataFrame) -> DataFrame:
     """Contexts that personal data follows, learned from the fixed forms.
 
     Contexts and the instances that follow them form a graph. In each round a
     context's score is the share of its distinct instances that are known;
     instances of trusted contexts become known for the next round.
     """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "contexts")
+    spark, folder = found.sparkSession, new_run_dir(found.sparkSession, "contexts")
     schema = "context string, instance long, known boolean"
-    rows = docs.select("doc_id", "text").mapInArrow(_edges, "context string, instance string, known boolean")
-    rows = rows.groupBy("context", F.xxhash64("instance").alias("instance")).agg(F.max("known").alias("known"))
+    rows = found.groupBy("context", "instance").agg(F.max(F.col("kind") < 4).alias("known"))
     rows.write.parquet(f"{folder}/round0")
     for turn in range(ROUNDS):
         graph = spark.read.schema(schema).parquet(f"{folder}/round{turn}")
@@ -119,10 +133,12 @@ def trusted_contexts(docs: DataFrame) -> list[str]:
             after = graph.join(new, "instance", "left")
             after = after.select("context", "instance", (F.col("known") | F.coalesce("new", F.lit(False))).alias("known"))
             after.write.parquet(f"{folder}/round{turn + 1}")
-    return [r.context for r in trusted.orderBy(F.desc("instances"), "context").limit(MOST_CONTEXTS).collect()]
+    return trusted.select("context")
 
 
-def _cleaned(text: str, spans: list[tuple[int, int, int]]) -> str:
+def _cleaned(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+    if text is None:
+        return None
     parts, last = [], 0
     for start, kind, end in spans:
         if start >= last:
@@ -131,6 +147,36 @@ def _cleaned(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join(parts) + text[last:]
 
 
+def _with_spans(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """Counts and all ``spans`` of each text, with the columns ``kept`` as ``row``.
+
+    What is found in each text is stored under a key of its own, since ids may
+    be null or repeated. Words in trusted contexts are joined back by that key.
+    """
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'personal')}/found"
+    schema = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+              "found array<struct<start: long, kind: long, end: long, context: string, instance: long>>")
+    row = [F.struct(*kept).alias("row")] if kept else []
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *row)
+    rows = rows.mapInArrow(_scan, schema + (row_type(docs.select(kept)) if kept else ""))
+    rows = rows.withColumn("key", F.monotonically_increasing_id())
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    found = rows.select("key", F.inline("found"))
+    span = lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))
+    more = found.filter("kind = 4").join(trusted_contexts(found), "context", "left_semi")
+    more = more.groupBy("key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
+    base = F.transform(F.filter("found", lambda x: x["kind"] < 4), span)
+    spans = F.when(F.col("more").isNull(), base).otherwise(F.sort_array(F.concat(base, "more")))
+    return rows.join(more, "key", "left").withColumn("spans", spans).drop("key", "found", "more")
+
+
+def _listed(spans: str) -> Column:
+    kinds = F.array(*map(F.lit, KINDS))
+    name = lambda x: F.concat_ws(":", F.get(kinds, x["kind"].cast("int")), x["start"], x["end"])
+    return F.array_join(F.transform(spans, name), ",")
+
+
 def find_personal_data(docs: DataFrame, whole: bool = False) -> DataFrame:
     """Personal data in each text, with a text in which placeholders replace it.
 
@@ -141,32 +187,12 @@ def find_personal_data(docs: DataFrame, whole: bool = False) -> DataFrame:
     ``spans`` (all of them) and ``clean``; with ``whole``, also ``row`` with the
     document's own columns. A null text is empty, and its ``clean`` stays null.
     """
-    contexts = frozenset(trusted_contexts(docs))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            out = []
-            for value in batch.column(1):
-                text = value.as_py() or ""
-                base = base_spans(text)
-                more = [(s, 4, e) for s, e in _others(text, base) if _context(text, s) in contexts] if contexts else []
-                counts = [sum(k == kind for _, k, _ in base) for kind in range(4)]
-                listed = [",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in x) for x in (base, sorted(base + more))]
-                clean = _cleaned(text, sorted(base + more)) if value.is_valid else None
-                out.append((*counts, sha256(listed[0].encode()), listed[1], clean))
-            columns = [*zip(*out)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns[:-1]), pa.array(columns[-1], pa.string()), *batch.columns[2:]],
-                ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "clean", "row"][: 6 + batch.num_columns],
-            )
-
-    schema = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
-              "clean string")
-    row = [F.struct(*docs.columns).alias("row")] if whole else []
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *row)
-    return rows.mapInArrow(run, schema + (row_type(docs) if whole else ""))
+    found = _with_spans(docs, docs.columns if whole else ["text"])
+    clean = F.udf(_cleaned, "string", useArrow=True)("row.text", "spans")
+    row = ["row"] if whole else []
+    return found.select("doc_id", *COUNTS, "base_sha256", _listed("spans").alias("spans"), clean.alias("clean"), *row)
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each of ``documents``."""
-    return find_personal_data(read_table(spark, root, "documents")).drop("clean")
+    return _with_spans(read_table(spark, root, "documents"), []).withColumn("spans", _listed("spans"))
