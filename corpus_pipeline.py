@@ -21,9 +21,22 @@ def fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    named = near_duplicate_classes(docs).filter("doc_id = class_id")
-    return docs.join(named, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Rows are compared under a stored key of their own. Those without an id are
+    kept unless they copy another row; of rows that share an id one is kept.
+    """
+    path = f"{new_run_dir(spark, 'rows')}/keyed"
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    named = near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text")).toDF("key", "class_id")
+    named = named.join(rows.select("key", "row.doc_id"), "key")
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
+    first = named.groupBy("class_id").agg(smallest).select("first.*")
+    unnamed = F.when(F.col("unnamed"), F.col("key"))
+    first = first.groupBy("doc_id", unnamed.alias("unnamed")).agg(F.min("key").alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -275,6 +275,13 @@ def test_pipeline(spark, mid_root):
     assert corpus_pipeline.run(spark, mid_root).filter("taken > 0").count() > 300
 
 
+def test_duplicates_among_rows_without_an_id_or_with_a_repeated_one(spark, small_root):
+    one, two, three, four = (sentence(random.Random(i), 80) for i in range(4))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (8, four), (None, four), (9, None), (9, None)]
+    kept = corpus_pipeline.one_of_each_class(spark, docs_of(spark, rows), small_root).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, one), (None, two), (7, three), (8, four), (9, None)])
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_of_an_empty_table(spark, small_root, stage):
     docs = read_table(spark, small_root, "documents").limit(0)
