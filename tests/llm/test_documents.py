@@ -83,6 +83,16 @@ def test_texts_without_a_language(spark):
     assert language.learn_languages(docs_of(spark, [])).languages == []
 
 
+def test_small_language_beside_a_very_large_one(spark):
+    """The large one has over two million runs of characters, each more frequent than any of the small one."""
+    rng = random.Random(8)
+    large = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(50_000)) for _ in range(41)]
+    rows = [(i, text, "large") for i, text in enumerate(large * 2)] + [(99, "le chat est sur la table", "small")]
+    models = language.learn_languages(docs_of(spark, rows))
+    found = language.identify_languages(docs_of(spark, [(1, "le chat"), (2, large[0][:90])]), models).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "small", 2: "large"}
+
+
 def test_model_chances_sum_to_one(spark):
     models = language.learn_languages(docs_of(spark, [(1, "abab abba baab", "x"), (2, "bbb aab", "y")]))
     for context in ("ab", "zz", " a"):

@@ -7,17 +7,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
 #: Characters in the longest context and the next one, and the models' discount.
 ORDER, DISCOUNT = 4, 0.75
-#: Most frequent runs of characters kept in all models, and texts used to calibrate.
-MOST_GRAMS, CALIBRATION_TEXTS = 2_000_000, 2_000
+#: Texts used to calibrate.
+CALIBRATION_TEXTS = 2_000
 _CHUNK = 2_000_000
 _LETTERS: list[np.ndarray] = []
+#: The tables that this process built last, by the folder of their counts.
+_TABLES: dict[str, "Tables"] = {}
 
 
 def characters(text: str) -> tuple[np.ndarray, bool]:
@@ -74,20 +79,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(lang)
 
 
-class LanguageModels:
+class Tables:
     """For each order: sorted keys of runs with their log probability in each
     language, and sorted keys of contexts with their log weight of shorter runs."""
 
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts.lang.unique())
-        self.limits, self.sharpness = np.full(len(self.languages), np.inf), 10.0
-        self.runs, self.contexts = {}, {}
-        if not self.languages:
-            return
+    def __init__(self, path: str, languages: list[str]):
+        counts = pq.read_table(path, columns=["lang", "gram", "count"])
+        self.languages, self.runs, self.contexts = languages, {}, {}
+        lang = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
         mask = lambda n: np.uint64(2 ** (16 * n) - 1)
-        keys, row = np.unique(counts.gram.to_numpy(np.int64).view(np.uint64), return_inverse=True)
+        keys, row = np.unique(counts["gram"].to_numpy().view(np.uint64), return_inverse=True)
         table = np.zeros((keys.size, len(self.languages)))
-        np.add.at(table, (row, counts.lang.map({x: i for i, x in enumerate(self.languages)}).to_numpy(int)), counts["count"])
+        np.add.at(table, (row, lang), counts["count"].to_numpy())
         levels = {ORDER: (keys, table)}
         for n in range(ORDER - 1, 0, -1):  # shorter runs count by how many characters precede them
             longer, seen = levels[n + 1]
@@ -103,12 +106,12 @@ class LanguageModels:
             np.add.at(total, row, table)
             np.add.at(kinds, row, table > 0)
             left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            shorter = np.exp(self._score(n - 1, keys & mask(n - 1)))
+            shorter = np.exp(self.score(n - 1, keys & mask(n - 1)))
             chance = np.maximum(table - DISCOUNT, 0) / np.maximum(total[row], 1) + left[row] * shorter
             self.runs[n] = keys, np.log(chance).astype(np.float32)
             self.contexts[n] = contexts, np.log(left).astype(np.float32)
 
-    def _score(self, n: int, runs: np.ndarray) -> np.ndarray:
+    def score(self, n: int, runs: np.ndarray) -> np.ndarray:
         if not n:
             return np.full((runs.size, len(self.languages)), self.floor, np.float32)
         keys, chances = self.runs[n]
@@ -120,9 +123,27 @@ class LanguageModels:
             keys, weights = self.contexts[n]
             at = np.minimum(np.searchsorted(keys, context), keys.size - 1)
             weight = np.where((keys[at] == context)[:, None], weights[at], 0)
-            scores[new] = weight + self._score(n - 1, runs[new] & np.uint64(2 ** (16 * (n - 1)) - 1))
+            scores[new] = weight + self.score(n - 1, runs[new] & np.uint64(2 ** (16 * (n - 1)) - 1))
         return scores
 
+
+class LanguageModels:
+    """Models of ``languages`` whose counts are stored in the shared folder ``path``.
+
+    They grow with the corpus, so each process that scores texts reads the
+    counts and builds its tables itself; only the path travels with a task.
+    """
+
+    def __init__(self, path: str, languages: list[str]):
+        self.path, self.languages = path, languages
+        self.limits, self.sharpness = np.full(len(languages), np.inf), 10.0
+
+    def _score(self, n: int, runs: np.ndarray) -> np.ndarray:
+        if self.path not in _TABLES:
+            _TABLES.clear()
+            _TABLES[self.path] = Tables(self.path, self.languages)
+        return _TABLES[self.path].score(n, runs)
+
     def entropy(self, codes: np.ndarray) -> np.ndarray:
         """Mean negative log probability of a character in each language."""
         total, n = np.zeros(len(self.languages)), max(codes.size - ORDER + 1, 0)
@@ -133,12 +154,13 @@ class LanguageModels:
             total -= self._score(ORDER, grams(codes[first : first + 200_000 + ORDER - 1])).sum(0, dtype=float)
         return total / n
 
-    def calibrate(self, langs: list[str], texts: list[str]) -> None:
-        """Fit the probability's sharpness and each language's highest likely entropy."""
-        found = [(self.languages.index(lang), self.entropy(characters(text)[0])) for lang, text in zip(langs, texts)]
-        if not found:
+    def calibrate(self, right: np.ndarray, entropies: np.ndarray) -> None:
+        """Fit the probability's sharpness and each language's highest likely entropy.
+
+        ``right`` has the number of each text's language, ``entropies`` a row for each text.
+        """
+        if not right.size:
             return
-        right, entropies = np.array([r for r, _ in found]), np.array([e for _, e in found])
         margin = entropies - entropies.min(1, keepdims=True)
         loss = lambda s: (np.log(np.exp(-s * margin).sum(1)) + s * margin[np.arange(right.size), right]).mean()
         self.sharpness = min((1.0, 2.0, 5.0, 10.0, 20.0, 50.0), key=loss)
@@ -156,20 +178,37 @@ class LanguageModels:
         return self.languages[best], float(score), bool(entropy[best] <= self.limits[best])
 
 
+def _entropies(models: LanguageModels):
+    """The number of each text's language and the text's entropy in all of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                codes, letters = characters(text)
+                if letters and lang in models.languages:
+                    row = [[models.languages.index(lang)], [models.entropy(codes).tolist()]]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, row)], ["lang", "entropy"])
+
+    return run
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Models of every ``lang`` from all labelled texts; rows lacking either are left out.
 
-    Runs are counted over all texts. The models hold the ``MOST_GRAMS`` most
-    frequent ones, so their size is bounded. At most ``CALIBRATION_TEXTS`` texts
-    set the limits beyond which a text is rejected.
+    Runs are counted over all texts, and the models hold every one of them. At
+    most ``CALIBRATION_TEXTS`` texts set the limits beyond which a text is rejected.
     """
+    spark, path = labelled.sparkSession, f"{new_run_dir(labelled.sparkSession, 'languages')}/counts"
     labelled = labelled.select("lang", "text").dropna()
-    counts = labelled.mapInArrow(_count, "lang string, gram long, count long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    models = LanguageModels(counts.orderBy(F.desc("count"), "lang", "gram").limit(MOST_GRAMS).toPandas())
-    sample = labelled.filter(F.xxhash64("text") % 8 == 0).limit(CALIBRATION_TEXTS).toPandas()
-    known = sample[sample.lang.isin(models.languages) & sample.text.map(lambda t: characters(t)[1]).astype(bool)]
-    models.calibrate(known.lang.tolist(), known.text.tolist())
+    schema = "lang string, gram long, count long"
+    counts = labelled.mapInArrow(_count, schema)
+    counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).write.parquet(path)
+    names = spark.read.schema(schema).parquet(path).select("lang").distinct().collect()
+    models = LanguageModels(path, sorted(r.lang for r in names))
+    sample = labelled.filter(F.xxhash64("text") % 8 == 0).limit(CALIBRATION_TEXTS).collect()
+    sample = spark.createDataFrame(sample, "lang string, text string")
+    known = sample.mapInArrow(_entropies(models), "lang long, entropy array<double>").collect()
+    models.calibrate(np.array([r.lang for r in known], int), np.array([r.entropy for r in known]))
     return models
 
 
