@@ -141,6 +141,17 @@ def test_benchmark_in_blocks_gives_the_same(spark, small_root, monkeypatch):
     assert {r.doc_id: r for r in contamination.document_contamination(spark, small_root).collect()} == whole
 
 
+def test_benchmark_in_blocks_keeps_every_row(spark, monkeypatch):
+    """Rows without an id and rows that share one are judged each by itself."""
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 100)
+    items = [sentence(random.Random(i), 30) for i in range(8)]
+    rows = [(None, items[0]), (None, "clean"), (None, items[1]), (5, "clean too"), (5, items[2] + " " + items[3])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(docs_of(spark, rows), benchmark, whole=True).collect()
+    judged = Counter((r.doc_id, r.row.text, r.n_items, r.contaminated) for r in found)
+    assert judged == Counter((i, text, n, n > 0) for (i, text), n in zip(rows, (1, 0, 1, 0, 2)))
+
+
 def test_token_counts(spark):
     pieces = [b" a", b" ab", b"bc", b"abcd", b"b", b" abcx", b"cab", b"ca"]
     rng = random.Random(4)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.llm.repeats import as_bytes, row_type
 from velopanel.llm.tokens import Rolling, sha256, small_batches, word_codes
+from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
 #: Words in a window, and in the suffix array's sort key.
@@ -18,6 +21,9 @@ WINDOW, LEADING = 13, 4
 #: Words of documents in one suffix array, and of benchmark items searched at a time.
 SHARD_WORDS, BLOCK_WORDS = 500_000, 2_000_000
 
+#: The block of items that this process searched last, by its folder.
+_BLOCK: dict[str, "TestWindows"] = {}
+
 #: Lower-cases A-Z and blanks every other ASCII character but digits and a-z.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -85,8 +91,20 @@ def _shards(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray]]:
         yield sizes, word_codes(words)
 
 
-def _search(tests: TestWindows):
+def _windows(path: str) -> TestWindows:
+    """The windows of a stored block; a process keeps those it used last."""
+    if path not in _BLOCK:
+        _BLOCK.clear()
+        items = pq.read_table(path, columns=["item_id", "text"])
+        _BLOCK[path] = TestWindows([*zip(*(c.to_pylist() for c in items.columns))])
+    return _BLOCK[path]
+
+
+def _search(path: str | None):
+    """Look up the items stored in ``path``, or none, in each text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tests = _windows(path) if path else TestWindows([])
         for batch in small_batches(batches):
             counts, hits, items = [], [], []
             for sizes, codes in _shards(batch.column(1).to_pylist()):
@@ -131,6 +149,18 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "longest_match", "items", "row"][: 4 + batch.num_columns])
 
 
+def _stored_blocks(benchmark: DataFrame) -> list[str]:
+    """Folders of blocks of about ``BLOCK_WORDS`` words of items or less, in the shared folder."""
+    spark, path = benchmark.sparkSession, f"{new_run_dir(benchmark.sparkSession, 'benchmark')}/items"
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    items = benchmark.select(F.col("item_id").cast("string"), text.alias("text")).distinct()
+    words = items.agg(F.sum(F.expr("length(text) div 2 + 1"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(words // BLOCK_WORDS + 1))
+    items.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(path)
+    stored = spark.read.schema("item_id string, text binary, block long").parquet(path)
+    return [f"{path}/block={r.block}" for r in stored.select("block").distinct().orderBy("block").collect()]
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, whole: bool = False) -> DataFrame:
     """Which words of each document belong to a passage of a benchmark item.
 
@@ -139,33 +169,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, whole: bool = Fals
     window of ``WINDOW`` item words is looked up by binary search (an item with
     fewer words is one window). A document is ``contaminated`` when a twentieth
     of its words or more are hit; ``longest_match`` is its longest run of hit
-    words and ``items`` names the items found. Items come in blocks of bounded
-    size, each searched in all documents. Null texts have no words; items with
+    words and ``items`` names the items found. Items are stored in
+    blocks of bounded size, each searched in all documents; what several blocks
+    find in a row is merged by a stored key, as ids may be null or repeated. Null texts have no words; items with
     one id count once, and an item without an id hits words but isn't listed.
     With ``whole``, column ``row`` holds the document's own columns.
     """
     more = row_type(docs) if whole else ""
-    docs = as_bytes(docs, whole)
-    spark = docs.sparkSession
-    found, block, words = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    schema = "doc_id long, n_words long, hits array<long>, items array<string>" + more
-    for item_id, text in items.toLocalIterator():
-        block.append((item_id, bytes(text)))
-        words += len(text) // 2 + 1
-        if words > BLOCK_WORDS:
-            found.append(docs.mapInArrow(_search(TestWindows(block)), schema))
-            block, words = [], 0
-    if block or not found:
-        found.append(docs.mapInArrow(_search(TestWindows(block)), schema))
-    hits = found[0]
-    if len(found) > 1:
-        for block_hits in found[1:]:
-            hits = hits.union(block_hits)
-        hits = hits.groupBy("doc_id").agg(
-            F.max("n_words"), F.flatten(F.collect_list("hits")), F.flatten(F.collect_list("items")),
-            *([F.any_value("row")] if whole else []),
+    schema = "doc_id long, n_words long, hits array<long>, items array<string>"
+    blocks = _stored_blocks(benchmark)
+    if len(blocks) < 2:
+        hits = as_bytes(docs, whole).mapInArrow(_search(blocks[0] if blocks else None), schema + more)
+    else:
+        spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'benchmark')}/documents"
+        row = F.struct(*docs.columns if whole else ["doc_id", "text"]).alias("row")
+        rows = docs.select(F.monotonically_increasing_id().alias("key"), row)
+        rows.write.parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        texts = as_bytes(rows.select(F.col("key").alias("doc_id"), "row.text"))
+        hits = reduce(DataFrame.union, [texts.mapInArrow(_search(block), schema) for block in blocks])
+        hits = hits.groupBy(F.col("doc_id").alias("key")).agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+            F.flatten(F.collect_list("items")).alias("items"),
         )
+        doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
+        hits = rows.join(hits, "key").select(doc_id, "n_words", "hits", "items", *(["row"] if whole else []))
     result = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
               "longest_match long, items array<string>") + more
     return hits.mapInArrow(_judge, result)
