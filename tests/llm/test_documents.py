@@ -56,6 +56,16 @@ def test_copies_nearer_to_their_source_than_to_each_other(spark):
     assert sum(r.class_id == 0 for r in found) >= 0.99 * len(texts)
 
 
+def test_pairs_that_are_just_similar_enough(spark):
+    """Each pair shares 80 of 100 shingles; all of them meet in a band."""
+    texts = []
+    for pair in range(1500):
+        words = [f"w{pair}x{i}" for i in range(94)]
+        texts += [" ".join(words), " ".join(words[:84] + [f"v{pair}x{i}" for i in range(10)])]
+    found = near_duplicates.near_duplicate_classes(docs_of(spark, enumerate(texts))).collect()
+    assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2] == []
+
+
 def test_classes_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)
