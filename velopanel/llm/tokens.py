@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,19 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, size: int = 1 << 22) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, cut before white space, so that no word is split."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + size)
+        end = blank.start() if blank else len(text)
+        yield text[start:end]
+        start = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit fingerprints."""
     x = x ^ (x >> np.uint64(32))
