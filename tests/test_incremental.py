@@ -66,3 +66,46 @@ def test_refresh_equals_rebuild_split_and_retried(spark, scale):
     incremental.incremental_gold_refresh(spark, split, late_first, "a")
     incremental.incremental_gold_refresh(spark, split, early, "b")
     assert _tables(spark, split) == expected
+
+
+def _files(spark, wh, table):
+    """Data files of a table by date folder."""
+    found = {}
+    for path in spark.read.parquet(wh.path(table)).inputFiles():
+        folder = next(part for part in path.split("/") if "date" in part and "=" in part)
+        found.setdefault(folder.split("=")[1], set()).add(path)
+    return found
+
+
+def test_refresh_leaves_other_dates_alone(spark):
+    """A late row changes its own date and the date of the station's next snapshot."""
+    day = 86400
+    start = 20_000 * day  # 2024-10-04
+    schema = "last_updated long, station_id string, num_bikes_available long, num_docks_available long, is_installed int, is_renting int, is_returning int"
+    rows = [(start + d * day + 3600 * h, s, 10 - d, d, 1, 1, 1) for d in (0, 1, 2, 5, 6) for h in (8, 20) for s in ("a", "b")]
+    rows += [(None, "a", 3, 3, 1, 1, 1), (start + 3 * day, "idle", 0, 0, 0, 0, 0)]
+    late = [(start + 2 * day + 3600 * 22, "a", 2, 8, 1, 1, 1)]
+    bronze, batch = spark.createDataFrame(rows, schema), spark.createDataFrame(late, schema)
+    wh, whole = _warehouse(spark, "dates"), _warehouse(spark, "dates_whole")
+    pipeline.gold_rebuild(spark, bronze, wh)
+    before = {t: _files(spark, wh, t) for t in TABLES if t.startswith(("fact", "mart"))}
+    installed, moved = incremental.refresh_facts(spark, wh, batch, "late")
+    assert (installed, moved) == ({20_002}, {20_002, 20_005})
+    for table, files in before.items():
+        after = _files(spark, wh, table)
+        changed = {date for date in after if after[date] != files[date]}
+        both = table in ("fact_station_hourly_target_proxy", "mart_station_hourly_target_training")
+        assert changed == ({"2024-10-06", "2024-10-09"} if both else {"2024-10-06"})
+    pipeline.gold_rebuild(spark, bronze.unionByName(batch), whole)
+    assert _tables(spark, wh) == _tables(spark, whole)
+
+
+def test_only_touched_dates_are_scanned(spark):
+    wh = _warehouse(spark, "pruned")
+    schema = "last_updated long, station_id string, num_bikes_available long, num_docks_available long, is_installed int, is_renting int, is_returning int"
+    pipeline.gold_rebuild(spark, spark.createDataFrame([(d * 86400, "a", d, 1, 1, 1, 1) for d in range(1, 9)], schema), wh)
+    rows = spark.read.parquet(wh.path("silver_station_status"))
+    picked = rows.filter(incremental.on_days(F.col("status_date"), {3, 4}))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "status_date" in scan.split("PartitionFilters: [")[1].split("]")[0] and picked.count() == 2

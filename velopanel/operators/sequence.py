@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "__chunk"
+CHUNK = "day_number"
 LAST_CHUNK = 2**62
 
 
@@ -35,6 +35,16 @@ def with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
     return df.withColumn(CHUNK, F.coalesce(chunk.cast("long"), F.lit(LAST_CHUNK)))
 
 
+def chunk_borders(
+    df: DataFrame, key: str | Sequence[str], chunk: Column, order: Sequence[str], values: Sequence[str], direction: str = "previous"
+) -> DataFrame:
+    """The values of the last row of each chunk of a key, or of the first one where neighbours lie ahead."""
+    keys = [key] if isinstance(key, str) else list(key)
+    pick = F.max_by if direction == "previous" else F.min_by
+    picked = with_chunk(df, chunk).groupBy(*keys, CHUNK).agg(pick(F.struct(*values), _order_key(order)).alias("__border"))
+    return picked.select(*keys, CHUNK, *[F.col("__border")[v].alias(v) for v in values])
+
+
 def neighbour_values(
     df: DataFrame,
     key: str | Sequence[str],
@@ -43,6 +53,7 @@ def neighbour_values(
     values: Sequence[str],
     direction: str = "previous",
     prefix: str | None = None,
+    borders: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<prefix><value>`` holding each value of the neighbouring row.
 
@@ -50,6 +61,9 @@ def neighbour_values(
     after (``'next'``) in the order ``order`` (ascending, NULLs last) among the
     rows of the same ``key``. Rows with no neighbour get NULL. The result
     equals ``lag``/``lead`` over ``Window.partitionBy(key).orderBy(order)``.
+
+    ``borders`` is a stored result of ``chunk_borders`` over all rows. With it,
+    ``df`` may hold some chunks only, if it holds them whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
     forward = direction == "previous"
@@ -65,17 +79,21 @@ def neighbour_values(
     for v in values:
         inner = inner.withColumn(prefix + v, shift(F.col(v)).over(w))
 
-    pick = F.max_by if forward else F.min_by
-    summary = chunked.groupBy(*keys, CHUNK).agg(pick(F.struct(*[F.col(v) for v in values]), _order_key(order)).alias("__border"))
+    if borders is None:
+        borders = chunk_borders(df, keys, chunk, order, values, direction)
     wc = Window.partitionBy(*keys).orderBy(CHUNK)
-    summary = summary.select(*keys, CHUNK, shift(F.col("__border")).over(wc).alias("__across"))
-
-    joined = inner.join(summary, [*keys, CHUNK], "left")
+    summary = borders.select(
+        *[F.col(k).alias(f"__{k}") for k in keys], F.col(CHUNK).alias("__day"), shift(F.struct(*values)).over(wc).alias("__across")
+    )
+    same_chunk = F.col(CHUNK) == F.col("__day")
+    for k in keys:
+        same_chunk &= F.col(k).eqNullSafe(F.col(f"__{k}"))
+    joined = inner.join(summary, same_chunk, "left")
     for v in values:
         joined = joined.withColumn(
             prefix + v, F.when(F.col("__edge"), F.col("__across")[v]).otherwise(F.col(prefix + v))
         )
-    return joined.drop(CHUNK, "__edge", "__across")
+    return joined.drop(CHUNK, "__edge", "__across", "__day", *[f"__{k}" for k in keys])
 
 
 def day_chunk(ts: Column) -> Column:

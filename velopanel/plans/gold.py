@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
 from velopanel.functions import keys
-from velopanel.operators.sequence import day_chunk, neighbour_values
+from velopanel.operators.sequence import chunk_borders, day_chunk, neighbour_values
 
 TRAINING_MART_COLUMNS = [
     "station_id", "date_key", "hour_key", "day_of_week", "day_name", "demand_window",
@@ -86,15 +86,27 @@ def operational(silver: DataFrame) -> DataFrame:
 SNAPSHOT_ORDER = ["status_timestamp", "bikes_available", "docks_available"]
 
 
-def with_previous_counts(rows: DataFrame) -> DataFrame:
+COUNTS = ["bikes_available", "docks_available"]
+
+
+def station_day_ends(ops: DataFrame) -> DataFrame:
+    """The counts of each station's last operational snapshot of each UTC day.
+
+    Snapshots without a time form a last day of their own.
+    """
+    return chunk_borders(ops, "station_id", day_chunk(F.col("status_timestamp")), SNAPSHOT_ORDER, COUNTS)
+
+
+def with_previous_counts(rows: DataFrame, day_ends: DataFrame | None = None) -> DataFrame:
     """Add the station's previous bikes and docks in snapshot order.
 
     Order: time ascending, NULL times last, ties by bikes then docks, NULLs
-    last. The sequence never resets across gaps.
+    last. The sequence never resets across gaps. Given the stored ``day_ends``
+    of all snapshots, ``rows`` may be those of some days only.
     """
     return neighbour_values(
         rows, "station_id", day_chunk(F.col("status_timestamp")), SNAPSHOT_ORDER,
-        ["bikes_available", "docks_available"], direction="previous", prefix="lag_",
+        COUNTS, direction="previous", prefix="lag_", borders=day_ends,
     )
 
 
@@ -106,9 +118,9 @@ def fact_station_hourly_target_proxy(silver: DataFrame, keep: Sequence[str] = ()
     return proxy_rows(operational(silver), keep)
 
 
-def proxy_rows(ops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def proxy_rows(ops: DataFrame, keep: Sequence[str] = (), day_ends: DataFrame | None = None) -> DataFrame:
     """Proxy fact rows of already filtered operational snapshots."""
-    seq = with_previous_counts(ops)
+    seq = with_previous_counts(ops, day_ends)
     prev_b = F.coalesce(F.col("lag_bikes_available"), F.col("bikes_available"))
     prev_d = F.coalesce(F.col("lag_docks_available"), F.col("docks_available"))
     dep = keys.floored_drop(prev_b, F.col("bikes_available"))

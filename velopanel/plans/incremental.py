@@ -1,89 +1,99 @@
 """Incremental refresh of silver, facts and marts for a new bronze batch.
 
-The result equals a full rebuild over the old bronze plus the batch, late
-rows included, while rewriting only the ``date_key`` partitions that change:
-
-* silver gets one partition per batch (``load_batch``), overwritten on retry;
-* the availability fact and hourly mart are recomputed for the batch's dates;
-* for the proxy fact, each station with new operational rows is recomputed
-  from its earliest new time on (rows with NULL time sort last and are always
-  included), seeded with its last earlier operational row however old; the
-  new successor rows may lie on later dates, whose partitions are rewritten
-  with the untouched stations' rows kept as they were;
-* the training mart is recomputed for every date whose facts changed.
-
-Every step reads silver, the source of truth, so a restart after a stop
-reaches the same tables, and a batch split into smaller batches does too.
+The result equals a full rebuild over the old bronze plus the batch, late rows
+included. Only the dates that the batch touches are read and written, and the
+dates of the snapshots that follow on them:
+
+* silver is stored by date and batch, so a repeated batch replaces its own rows;
+* ``station_day_ends`` keeps the counts of each station's last operational
+  snapshot of every day, one row a station and day. A day's proxies need the
+  snapshots of that day and the last day end before it, however old;
+* a new last snapshot of a day changes the proxies of the station's next day,
+  which the day ends name; that date is rewritten as well;
+* marts are recomputed for every date whose facts changed.
+
+Facts derive from silver and day ends, and those from silver, so a restart after
+a stop reaches the same tables, and a batch split into smaller ones does too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velopanel.operators.latest import order_struct
+from velopanel.operators.sequence import CHUNK, LAST_CHUNK, day_chunk, with_chunk
 from velopanel.plans import gold, silver
-from velopanel.plans.pipeline import Warehouse, read_back, write_table
-
-FAR_FUTURE = "9999-12-31 00:00:00"
-
-
-def _in_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
-    d = F.broadcast(dates.select(F.col("date_key").alias("__dk")).distinct())
-    return df.join(d, df["date_key"].eqNullSafe(d["__dk"]), "left_semi")
-
-
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the ``date_key`` partitions present in ``df``; ``df`` must not read ``path``."""
-    write_table(df, path, "date_key", keep_others=True)
+from velopanel.plans.pipeline import SILVER_PARTITIONS, Warehouse, read_back, write_table
+
+
+def on_days(date: Column, days: Iterable[int]) -> Column:
+    """Whether a date is one of the numbered UTC days; as a literal list, it prunes partitions."""
+    days = list(days)
+    dated = [F.date_from_unix_date(F.lit(d)) for d in sorted(days) if d != LAST_CHUNK]
+    found = date.isin(*dated) if dated else F.lit(False)
+    return found | date.isNull() if LAST_CHUNK in days else found
+
+
+def _add_missing(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the dimension rows whose key isn't stored yet; return the table."""
+    stored = read_back(spark, path, rows).select(F.col(key).alias("stored_key"))
+    write_table(rows.join(stored, F.col(key).eqNullSafe(F.col("stored_key")), "left_anti"), path, mode="append")
+    return read_back(spark, path, rows)
+
+
+def _following_days(ends: DataFrame, changed: DataFrame) -> set[int]:
+    """The days on which stations go on after their ``changed`` days."""
+    days = ends.select("station_id", CHUNK).join(changed.select("station_id").distinct(), "station_id", "left_semi")
+    following = F.lead(CHUNK).over(Window.partitionBy("station_id").orderBy(CHUNK))
+    after = days.withColumn("following", following).join(changed, ["station_id", CHUNK], "left_semi")
+    return {r.following for r in after.select("following").filter("following is not null").distinct().collect()}
+
+
+def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, batch_id: str) -> tuple[set[int], set[int]]:
+    """Apply one bronze batch to all tables of a previous rebuild.
+
+    Returns the numbers of the UTC days whose availability, and whose proxies,
+    were rewritten. Their lists are bounded by the calendar, not by the data.
+    """
+    rows = silver.silver_station_status(batch_bronze)
+    path = wh.path("silver_station_status")
+    write_table(rows.withColumn("load_batch", F.lit(str(batch_id))), path, SILVER_PARTITIONS, keep_others=True)
+    stored = spark.read.schema(rows.schema.add("load_batch", "string")).parquet(path)
+    new = stored.filter(F.col("load_batch") == str(batch_id)).select(*rows.columns)
+    stored = stored.select(*rows.columns)
+
+    dt = _add_missing(spark, gold.dim_time(new), wh.path("dim_time"), "date_key")
+    dh = _add_missing(spark, gold.dim_hour(new), wh.path("dim_hour"), "hour_key")
+
+    def days_of(snapshots: DataFrame) -> DataFrame:
+        return with_chunk(snapshots, day_chunk(F.col("status_timestamp")))
+
+    installed = {r[0] for r in days_of(new.filter("is_installed = 1")).select(CHUNK).distinct().collect()}
+    if installed:
+        fa = gold.fact_station_availability(stored.filter(on_days(F.col("status_date"), installed)))
+        write_table(fa, wh.path("fact_station_availability"), "date_key", keep_others=True)
+        fa = read_back(spark, wh.path("fact_station_availability"), fa).filter(on_days(F.col("date_key"), installed))
+        mart = gold.mart_hourly_demand_from_dims(fa, dt, dh)
+        write_table(mart, wh.path("mart_hourly_demand_proxy"), "date_key", keep_others=True)
+
+    changed = days_of(gold.operational(new)).select("station_id", CHUNK).distinct().checkpoint()
+    moved = {r[0] for r in changed.select(CHUNK).distinct().collect()}
+    if moved:
+        ends = gold.station_day_ends(gold.operational(stored.filter(on_days(F.col("status_date"), moved))))
+        write_table(ends, wh.path("station_day_ends"), CHUNK, keep_others=True)
+        ends = read_back(spark, wh.path("station_day_ends"), ends)
+        moved |= _following_days(ends, changed)
+        fp = gold.proxy_rows(gold.operational(stored.filter(on_days(F.col("status_date"), moved))), day_ends=ends)
+        write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", keep_others=True)
+        fp = read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp).filter(on_days(F.col("date_key"), moved))
+        mart = gold.mart_training_from_dims(fp, dt, dh)
+        write_table(mart, wh.path("mart_station_hourly_target_training"), "date_key", keep_others=True)
+    return installed, moved
 
 
 def incremental_gold_refresh(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, batch_id: str) -> DataFrame:
     """Apply one bronze batch to the tables of a previous rebuild; return the training mart."""
-    batch_silver = silver.silver_station_status(batch_bronze)
-    write_table(batch_silver.withColumn("load_batch", F.lit(str(batch_id))), wh.path("silver_station_status"), "load_batch",
-                keep_others=True)
-    stored = spark.read.schema(batch_silver.schema.add("load_batch", "string")).parquet(wh.path("silver_station_status"))
-    s_all = stored.select(*silver.SILVER_COLUMNS)
-    new_silver = stored.filter(F.col("load_batch") == str(batch_id)).select(*silver.SILVER_COLUMNS)
-
-    # Dimensions: observed dates and hours of all of silver (small, rewritten in full).
-    dt, dh = gold.dim_time(s_all), gold.dim_hour(s_all)
-    write_table(dt, wh.path("dim_time"))
-    write_table(dh, wh.path("dim_hour"))
-    dt, dh = read_back(spark, wh.path("dim_time"), dt), read_back(spark, wh.path("dim_hour"), dh)
-
-    # Availability: recompute the batch's dates from silver.
-    av_dates = new_silver.filter(F.col("is_installed") == 1).select(F.col("status_date").alias("date_key")).distinct().checkpoint()
-    fa_new = _in_dates(gold.fact_station_availability(s_all), av_dates)
-    _overwrite_partitions(spark, fa_new, wh.path("fact_station_availability"))
-
-    # Proxies: stations with new operational rows, from their earliest new time on.
-    ops_all = gold.operational(s_all)
-    affected = gold.operational(new_silver).groupBy("station_id").agg(
-        F.coalesce(F.min("status_timestamp"), F.lit(FAR_FUTURE).cast("timestamp")).alias("__from")
-    ).checkpoint()
-    marked = ops_all.join(affected, "station_id", "left")
-    in_region = F.col("__from").isNotNull() & (F.col("status_timestamp").isNull() | (F.col("status_timestamp") >= F.col("__from")))
-    region = marked.filter(in_region).drop("__from")
-    seeds = marked.filter(F.col("__from").isNotNull() & (F.col("status_timestamp") < F.col("__from"))).groupBy("station_id").agg(
-        F.max_by(F.struct(*[c for c in s_all.columns if c != "station_id"]),
-                 order_struct(["status_timestamp", "bikes_available", "docks_available"])).alias("r")
-    ).select("station_id", "r.*")
-    seq = region.withColumn("__seed", F.lit(False)).unionByName(seeds.select(*s_all.columns).withColumn("__seed", F.lit(True)))
-    recomputed = gold.proxy_rows(seq, keep=["__seed"]).filter(~F.col("__seed")).drop("__seed").checkpoint()
-    px_dates = recomputed.select("date_key").distinct().checkpoint()
-
-    fp_schema_like = gold.fact_station_hourly_target_proxy(s_all)
-    existing_px = _in_dates(read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp_schema_like), px_dates)
-    kept = existing_px.join(affected, "station_id", "left").filter(~in_region).drop("__from")
-    # The new partitions are built from the old ones, so they are materialized before the overwrite.
-    _overwrite_partitions(spark, kept.unionByName(recomputed).checkpoint(), wh.path("fact_station_hourly_target_proxy"))
-
-    # Marts: recompute the changed dates from the rewritten facts.
-    fa = _in_dates(read_back(spark, wh.path("fact_station_availability"), fa_new), av_dates)
-    _overwrite_partitions(spark, gold.mart_hourly_demand_from_dims(fa, dt, dh), wh.path("mart_hourly_demand_proxy"))
-    fp = _in_dates(read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp_schema_like), px_dates)
-    mt = gold.mart_training_from_dims(fp, dt, dh)
-    _overwrite_partitions(spark, mt, wh.path("mart_station_hourly_target_training"))
-    return read_back(spark, wh.path("mart_station_hourly_target_training"), mt)
+    refresh_facts(spark, wh, batch_bronze, batch_id)
+    return spark.read.parquet(wh.path("mart_station_hourly_target_training")).select(*gold.TRAINING_MART_COLUMNS)

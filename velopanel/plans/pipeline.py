@@ -8,19 +8,20 @@ model instead of being recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velopanel.operators.latest import earliest_per_key
+from velopanel.operators.sequence import CHUNK
 from velopanel.plans import gold, silver, stations
 from velopanel.sources import archive, payloads
 from velopanel.sources.keyed import exists, read_keyed, upsert
 
 FULL_BATCH = "full"  # silver partition written by a full rebuild; refreshes add one per batch
-DATE_PARTITIONED = {"fact_station_availability", "fact_station_hourly_target_proxy",
-                    "mart_hourly_demand_proxy", "mart_station_hourly_target_training"}
+SILVER_PARTITIONS = ("status_date", "load_batch")
 
 
 @dataclass(frozen=True)
@@ -33,22 +34,23 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None, mode: str = "overwrite",
                 keep_others: bool = False) -> None:
     """Write a table in full (or append); with ``keep_others``, replace only the partitions written.
 
-    A partitioned write is rebalanced on the partition column first: without
+    A partitioned write is rebalanced on the first partition column: without
     it every task writes one file per partition value it holds, so files grow
     as tasks times dates. Rebalancing gives each value its own tasks, which
     adaptive execution splits when a value is large and merges when small,
     so files stay near the advisory size whatever the cluster width.
     """
-    if partition_by:
-        df = df.hint("rebalance", partition_by)
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
+    if columns:
+        df = df.hint("rebalance", columns[0])
     w = df.write.mode(mode).option("compression", "zstd")
     w = w.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    if partition_by:
-        w = w.partitionBy(partition_by)
+    if columns:
+        w = w.partitionBy(*columns)
     w.parquet(path)
 
 
@@ -64,7 +66,7 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
     leaves the same tables.
     """
     s = silver.silver_station_status(bronze)
-    write_table(s.withColumn("load_batch", F.lit(FULL_BATCH)), wh.path("silver_station_status"), "load_batch")
+    write_table(s.withColumn("load_batch", F.lit(FULL_BATCH)), wh.path("silver_station_status"), SILVER_PARTITIONS)
     s = read_back(spark, wh.path("silver_station_status"), s)
 
     dt, dh = gold.dim_time(s), gold.dim_hour(s)
@@ -72,8 +74,10 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
     write_table(dh, wh.path("dim_hour"))
     dt, dh = read_back(spark, wh.path("dim_time"), dt), read_back(spark, wh.path("dim_hour"), dh)
 
+    ends = gold.station_day_ends(gold.operational(s))
+    write_table(ends, wh.path("station_day_ends"), CHUNK)
     fa = gold.fact_station_availability(s)
-    fp = gold.fact_station_hourly_target_proxy(s)
+    fp = gold.proxy_rows(gold.operational(s), day_ends=read_back(spark, wh.path("station_day_ends"), ends))
     write_table(fa, wh.path("fact_station_availability"), "date_key")
     write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key")
     fa = read_back(spark, wh.path("fact_station_availability"), fa)
