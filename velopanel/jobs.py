@@ -17,6 +17,7 @@ from velopanel.sources.keyed import read_keyed
 from velopanel.sources import payloads
 from velopanel.sources.tables import read_table, table_path
 from velopanel.streaming import jobs as streams
+from velopanel.streaming import refresh
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -369,6 +370,12 @@ def stream_ingest_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/silver").drop("batch")
 
 
+def micro_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream fetched payloads into bronze, gold and the serving table of both feature views."""
+    return refresh.micro_batch_refresh(spark, table_path(root, "feed_payloads"), _snapshots(spark, root),
+                                       _warehouse(spark, "micro_batch"))
+
+
 def stream_dedup_payloads(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_dedup_payloads")
     streams.dedup_payloads(spark, table_path(root, "feed_payloads"), out)

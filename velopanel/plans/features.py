@@ -93,6 +93,32 @@ def materialize_latest(fact_availability: DataFrame, start=None, end=None) -> Da
     return latest_per_key(rows, ["station_id"], ["event_timestamp", *TIES], SERVING_COLUMNS[1:])
 
 
+def latest_of_both_views(fact_availability: DataFrame, fact_proxy: DataFrame) -> DataFrame:
+    """Each station's latest availability and target features, with the time of each."""
+    views = []
+    for rows, ties, values, time in (
+        (availability_rows(fact_availability), TIES, AVAILABILITY_VALUES, "availability_time"),
+        (target_rows(fact_proxy), TARGET_TIES, TARGET_VALUES, "target_time"),
+    ):
+        timed = rows.filter(F.col("event_timestamp").isNotNull())
+        latest = latest_per_key(timed, ["station_id"], ["event_timestamp", *ties], ["event_timestamp", *values])
+        views.append(latest.withColumnRenamed("event_timestamp", time))
+    return views[0].join(views[1], "station_id", "full")
+
+
+def later_of_both_views(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Serving rows after a refresh; at equal times the fresh features win, as a late snapshot may have changed them."""
+    both = stored.select("station_id", F.struct(*stored.columns).alias("stored")).join(
+        fresh.select("station_id", F.struct(*fresh.columns).alias("fresh")), "station_id", "full"
+    )
+    columns = ["station_id"]
+    for time, values in (("availability_time", AVAILABILITY_VALUES), ("target_time", TARGET_VALUES)):
+        old, new = F.col(f"stored.{time}"), F.col(f"fresh.{time}")
+        newer = new.isNotNull() & (old.isNull() | (new >= old))
+        columns += [F.when(newer, F.col(f"fresh.{c}")).otherwise(F.col(f"stored.{c}")).alias(c) for c in (time, *values)]
+    return both.select(*columns)
+
+
 def feature_lookup(requests: DataFrame, serving: DataFrame) -> DataFrame:
     """Current features for each distinct requested station; unknown ones get NULLs."""
     keys = requests.select("station_id").distinct()

@@ -113,12 +113,21 @@ def unreadable_payloads(payloads_df: DataFrame) -> int:
     return payloads_df.filter(~F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))).count()
 
 
+def append_load(spark: SparkSession, rows: DataFrame, path: str, load_id: int) -> None:
+    """Append the rows of one load, unless the table has them from an earlier try."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        stored = spark.read.schema("load_id long").parquet(path)
+        if not stored.filter(F.col("load_id") == load_id).isEmpty():
+            return
+    write_table(rows, path, mode="append")
+
+
 def load_bronze(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse, load_id: int) -> DataFrame:
     """Append the parent and child bronze tables of one load; return the child rows loaded.
 
     The two tables are linked by ``payload_id``. A station field that the typed
     columns don't cover becomes a nullable text column of the child table, from
-    the load that first has it on.
+    the load that first has it on. A load that runs again adds nothing.
     """
     status = payloads.status_payloads(payloads_df)
     link = payloads.payload_id(F.col("record_id"), F.lit(load_id)).alias("payload_id")
@@ -126,11 +135,11 @@ def load_bronze(spark: SparkSession, payloads_df: DataFrame, wh: Warehouse, load
     env = payloads.envelope(status).select(
         link, "record_id", "endpoint", "fetched_at", "last_updated", "ttl", "station_count", load
     )
-    write_table(env, wh.path("bronze_status_parent"), mode="append")
+    append_load(spark, env, wh.path("bronze_status_parent"), load_id)
     typed = payloads.bronze_load_status(status).columns
     extra = payloads.extra_station_fields(status, (*typed, "payload_id", "load_id"))
     child = payloads.bronze_load_status(status, extra).select(link, "*", load)
-    write_table(child, wh.path("bronze_status_stations"), mode="append")
+    append_load(spark, child, wh.path("bronze_status_stations"), load_id)
     return read_status_stations(spark, wh).filter(F.col("load_id") == load_id)
 
 

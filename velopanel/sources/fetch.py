@@ -94,6 +94,11 @@ def active_requests(urls: DataFrame) -> DataFrame:
     return urls.filter(F.col("is_active")).drop("is_active")
 
 
+def missing_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests that no response has answered yet."""
+    return requests.join(responses.filter("status = 'ok'"), ["system_id", "endpoint"], "left_anti")
+
+
 def require_all_fetched(responses: DataFrame) -> None:
     """Raise when any request failed after its last attempt."""
     failed = responses.filter(F.col("status") != "ok").count()

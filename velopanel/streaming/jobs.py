@@ -24,7 +24,7 @@ from velopanel.streaming.sources import stream_parquet
 DEFAULT_TRIGGER = "5 minutes"
 
 
-def _run(stream, checkpoint: str, available_now: bool, trigger: str, output_mode: str = "update", batch_fn=None):
+def run_batches(stream, checkpoint: str, available_now: bool, trigger: str, output_mode: str = "update", batch_fn=None):
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     q = w.foreachBatch(batch_fn).start()
@@ -46,7 +46,7 @@ def ingest_silver(spark: SparkSession, payload_path: str, out: str, available_no
         s = silver.silver_station_status(rows, keep=["record_id", "position"])
         s.select("record_id", "position", *silver.SILVER_COLUMNS).write.mode("overwrite").parquet(f"{out}/silver/batch={batch_id}")
 
-    return _run(stream_parquet(spark, payload_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+    return run_batches(stream_parquet(spark, payload_path, max_files), f"{out}/_checkpoint", available_now, trigger,
                 "append", batch)
 
 
@@ -66,7 +66,7 @@ def dedup_payloads(spark: SparkSession, payload_path: str, out: str, available_n
     def batch(df: DataFrame, batch_id: int) -> None:
         upsert(spark, df, f"{out}/table", ["system_id", "endpoint", "body_sha256"])
 
-    return _run(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
 
 
 def feed_freshness(spark: SparkSession, payload_path: str, out: str, available_now: bool = True,
@@ -78,7 +78,7 @@ def feed_freshness(spark: SparkSession, payload_path: str, out: str, available_n
     def batch(df: DataFrame, batch_id: int) -> None:
         upsert(spark, df, f"{out}/table", ["system_id", "fetch_hour"])
 
-    return _run(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
 
 
 def trip_counts(spark: SparkSession, trips_path: str, out: str, available_now: bool = True,
@@ -94,7 +94,7 @@ def trip_counts(spark: SparkSession, trips_path: str, out: str, available_now: b
     def batch(df: DataFrame, batch_id: int) -> None:
         upsert(spark, df, f"{out}/table", ["station_id", "hour_start"])
 
-    return _run(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
 
 
 def feature_serving(spark: SparkSession, snapshots_path: str, out: str, available_now: bool = True,
@@ -113,7 +113,7 @@ def feature_serving(spark: SparkSession, snapshots_path: str, out: str, availabl
         fresh = features.materialize_latest(gold.fact_station_availability(silver.silver_station_status(df)))
         upsert(spark, fresh, f"{out}/table", ["station_id"], combine=later)
 
-    return _run(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+    return run_batches(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
                 "append", batch)
 
 
@@ -171,7 +171,7 @@ def hourly_availability(spark: SparkSession, snapshots_path: str, out: str, avai
             F.lit(batch_id).alias("batch"),
         ).write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
 
-    return _run(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+    return run_batches(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
                 "append", batch)
 
 
@@ -231,5 +231,5 @@ def station_alerts(spark: SparkSession, snapshots_path: str, out: str, available
         upsert(spark, upsert_station, alerts_path, ["station_id"],
                combine=lambda o, n: replace_from(o.filter(F.col("state").isNotNull()), n.filter(F.col("state").isNotNull())))
 
-    return _run(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+    return run_batches(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
                 "append", batch)
