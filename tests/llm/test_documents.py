@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from velopanel.llm import contamination, language, mixing, near_duplicates, personal_data, quality, token_counts
@@ -292,7 +293,7 @@ def test_targets_by_repeated_sharing(spark, small_root):
 def test_mix_of_odd_rows(spark):
     docs = docs_of(spark, [(1, None, None, "a"), (2, "x y", None, None), (3, "", None, "b"), (4, "x " * 900, None, "c")])
     found = {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()}
-    assert found[1] == found[3] == 0 and found[2] <= 6 and found[4] > 800
+    assert found[1] == found[3] == 0 and found[2] == 6 and found[4] > 800
     assert mixing.mix_sources(docs_of(spark, [])).count() == 0
 
 
@@ -317,3 +318,25 @@ def test_duplicates_among_rows_without_an_id_or_with_a_repeated_one(spark, small
 def test_stages_of_an_empty_table(spark, small_root, stage):
     docs = read_table(spark, small_root, "documents").limit(0)
     assert stage(spark, docs, small_root).count() == 0
+
+
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES], ids=lambda f: f.__name__)
+def test_stages_keep_columns_of_any_name(spark, small_root, stage):
+    docs = read_table(spark, small_root, "documents").limit(60)
+    docs = docs.withColumns({"a b": F.lit(1), "a.b": F.struct(F.lit(2).alias("c d")), "row": F.lit("x"), "b`c": F.array(F.lit(3))})
+    kept = stage(spark, docs, small_root)
+    assert kept.count() > 0
+    if stage is not corpus_pipeline.STAGES[-1][1]:
+        assert kept.schema.names == docs.schema.names
+
+
+def test_address_with_very_many_zeros(spark):
+    texts = ["0" * 5000 + "1.2.3.4 ", "1.2.3." + "0" * 5000 + "256", "ref " + "x" * 90 + " 12"]
+    got = personal_data.find_personal_data(docs_of(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [r.n_ip for r in got] == [1, 0, 0]
+
+
+def test_contexts_hold_long_words_in_full():
+    text = f"see {'Long' * 60} number7 X1234"
+    assert personal_data._context(text, text.index("X1234")) == f"{'long' * 60} number0"
+    assert personal_data._context("id X1", 3) == "id" and personal_data._context("X1", 0) == ""

@@ -32,3 +32,10 @@ def test_fewer_vectors_than_asked(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got.collect()) == [
         (0, 1, 1, 256 * 128), (0, 2, 50, 0), (50, 1, 0, 0), (50, 2, 1, 0)]
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_and_repeated_ones(spark):
+    rows = [(0, [1.0]), (0, [0.5]), (1, [2.0]), (1, [3.0]), (None, [9.0])]
+    vectors = integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = nearest(vectors.filter("vec_id = 0"), vectors).collect()
+    assert sorted((r["rank"], r.query_id, r.vec_id, r.score) for r in got) == [(1, 0, 1, 128 * 768), (2, 0, 1, 128 * 512)]

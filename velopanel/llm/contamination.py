@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velopanel.llm.repeats import as_bytes, row_type
+from velopanel.llm.repeats import as_bytes, row_type, whole_row
 from velopanel.llm.tokens import Rolling, sha256, small_batches, word_codes
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
@@ -182,7 +182,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, whole: bool = Fals
         hits = as_bytes(docs, whole).mapInArrow(_search(blocks[0] if blocks else None), schema + more)
     else:
         spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'benchmark')}/documents"
-        row = F.struct(*docs.columns if whole else ["doc_id", "text"]).alias("row")
+        row = whole_row(docs if whole else docs.select("doc_id", "text"))
         rows = docs.select(F.monotonically_increasing_id().alias("key"), row)
         rows.write.parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)

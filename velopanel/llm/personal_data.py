@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velopanel.llm.repeats import row_type
+from velopanel.llm.repeats import row_type, whole_row
 from velopanel.llm.tokens import sha256, small_batches, word_codes
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
@@ -55,7 +55,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             parts, start = chain[0].split("."), chain.start()
             for i in range(0, len(parts) - 3, 4):
                 end = start + len(".".join(parts[i : i + 4]))
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts[i : i + 4]):
+                if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts[i : i + 4]):
                     found.append((start, 1, end))
                 start = end + 1
     for match in _CARD.finditer(text):
@@ -71,7 +71,10 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _context(text: str, start: int) -> str:
     """The last two words before ``start``, lower-cased, digits as 0."""
-    return " ".join(_DIGIT.sub("0", text[max(0, start - 48) : start].lower()).split()[-2:])
+    size = 48
+    while len(words := text[max(0, start - size) : start].split()) < 3 and size < start:
+        size *= 2  # until both words are whole
+    return _DIGIT.sub("0", " ".join(words[-2:]).lower())
 
 
 def _others(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
@@ -147,8 +150,8 @@ def _cleaned(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
     return "".join(parts) + text[last:]
 
 
-def _with_spans(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """Counts and all ``spans`` of each text, with the columns ``kept`` as ``row``.
+def _with_spans(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Counts and all ``spans`` of each text, with those columns of it that ``kept`` has as ``row``.
 
     What is found in each text is stored under a key of its own, since ids may
     be null or repeated. Words in trusted contexts are joined back by that key.
@@ -156,9 +159,9 @@ def _with_spans(docs: DataFrame, kept: list[str]) -> DataFrame:
     spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'personal')}/found"
     schema = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
               "found array<struct<start: long, kind: long, end: long, context: string, instance: long>>")
-    row = [F.struct(*kept).alias("row")] if kept else []
+    row = [whole_row(kept)] if kept else []
     rows = docs.select(F.col("doc_id").cast("long"), "text", *row)
-    rows = rows.mapInArrow(_scan, schema + (row_type(docs.select(kept)) if kept else ""))
+    rows = rows.mapInArrow(_scan, schema + (row_type(kept) if kept else ""))
     rows = rows.withColumn("key", F.monotonically_increasing_id())
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
@@ -187,7 +190,7 @@ def find_personal_data(docs: DataFrame, whole: bool = False) -> DataFrame:
     ``spans`` (all of them) and ``clean``; with ``whole``, also ``row`` with the
     document's own columns. A null text is empty, and its ``clean`` stays null.
     """
-    found = _with_spans(docs, docs.columns if whole else ["text"])
+    found = _with_spans(docs, docs if whole else docs.select("text"))
     clean = F.udf(_cleaned, "string", useArrow=True)("row.text", "spans")
     row = ["row"] if whole else []
     return found.select("doc_id", *COUNTS, "base_sha256", _listed("spans").alias("spans"), clean.alias("clean"), *row)
@@ -195,4 +198,4 @@ def find_personal_data(docs: DataFrame, whole: bool = False) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each of ``documents``."""
-    return _with_spans(read_table(spark, root, "documents"), []).withColumn("spans", _listed("spans"))
+    return _with_spans(read_table(spark, root, "documents")).withColumn("spans", _listed("spans"))

@@ -17,6 +17,8 @@ from velopanel.sources.tables import read_table
 SAMPLE, FEATURES = 20_000, 1 << 18
 #: A word is an insult if so many toxic documents have it and such a share of its documents is toxic.
 INSULT_DOCS, INSULT_SHARE = 5, 0.9
+#: Features summed at a time, which bounds memory while fitting.
+_PART = 1 << 19
 LABELLERS = ("symbols", "capitals", "repetition", "fragments", "insults", "reviewer")
 _ALPHANUMERIC = bytes(c for c in range(256) if chr(c).isalnum() or c > 127 or c in b" \t\n\r\v\f.,;:'\"-()?!")
 _NOT_CAPITAL = bytes(c for c in range(256) if not 65 <= c <= 90)
@@ -77,18 +79,28 @@ def posterior(patterns: np.ndarray, chance: np.ndarray, unfit: float) -> np.ndar
     return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, turns: int = 200) -> np.ndarray:
-    """Logistic regression on sets of features, the last weight being the constant."""
-    size = FEATURES + 2 * len(LABELLERS)
-    at, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [r.size for r in rows])
-    seen = np.bincount(at, minlength=size)
-    used = seen[at] >= max(5, len(rows) // 200)
+def _totals(at: np.ndarray, size: int, worth: np.ndarray | None = None, of: np.ndarray | None = None) -> np.ndarray:
+    """Sums by ``at`` of 1, or of the ``worth`` of what ``of`` names, a part at a time."""
+    total = np.zeros(size)
+    for start in range(0, at.size, _PART):
+        part = slice(start, start + _PART)
+        total += np.bincount(at[part], None if worth is None else worth[of[part]], size)
+    return total
+
+
+def fit_scorer(at: np.ndarray, owner: np.ndarray, labels: np.ndarray, turns: int = 200) -> np.ndarray:
+    """Logistic regression on sets of features, the last weight being the constant.
+
+    Feature ``at[i]`` belongs to the document ``owner[i]``.
+    """
+    size, docs = FEATURES + 2 * len(LABELLERS), len(labels)
+    used = _totals(at, size)[at] >= max(5, docs // 200)
     at, owner = at[used], owner[used]
     weights, constant, squares = np.zeros(size), 0.0, np.full(size + 1, 1e-8)
     for _ in range(turns):
-        score = np.bincount(owner, weights[at], len(rows)) + constant
-        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels) / len(rows)
-        slope = np.append(np.bincount(at, error[owner], size) + 1e-5 * weights, error.sum())
+        score = _totals(owner, docs, weights, at) + constant
+        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels) / docs
+        slope = np.append(_totals(at, size, error, owner) + 1e-5 * weights, error.sum())
         squares += slope**2
         step = 0.3 * slope / np.sqrt(squares)
         weights, constant = weights - step[:-1], constant - step[-1]
@@ -146,10 +158,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityScorer:
     sample = texts.join(F.broadcast(drawn), "doc_id").mapInArrow(
         features, "unfit int, toxic int, features array<int>, votes array<int>"
     ).toArrow()
-    rows = [f.values.to_numpy().astype(np.int64) for f in sample["features"]]
     toxic, marked = sample["toxic"].to_numpy() == 1, sample["unfit"].to_numpy().astype(int)
-    count = lambda rows: np.bincount(np.concatenate([np.empty(0, np.int64), *rows]), minlength=FEATURES)
-    bad, every = count([r for r, t in zip(rows, toxic) if t]), count(rows)
+    given, features_of = sample["votes"].to_pylist(), sample["features"].combine_chunks()
+    del sample
+    at = features_of.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(given), dtype=np.int32), np.diff(features_of.offsets.to_numpy()))
+    bad, every = _totals(at[toxic[owner]], FEATURES), _totals(at, FEATURES)
     insults = np.flatnonzero((bad >= INSULT_DOCS) & (bad >= INSULT_SHARE * every))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,14 +177,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityScorer:
     said = texts.mapInArrow(vote, "doc_id long, votes array<int>").join(labels, "doc_id", "left")
     said = said.groupBy(F.concat("votes", F.array(F.coalesce("unfit", F.lit(-1)))).alias("votes")).count().collect()
     chance, share = labeller_model(sorted((r["votes"], r["count"]) for r in said))
-    if not rows:
-        rows, marked = [np.empty(0, np.int64)], np.zeros(1, int)
-        given = [[-1] * (len(LABELLERS) - 2)]
-    else:
-        given = sample["votes"].to_pylist()
-    given = [[*v, int(np.isin(r, insults).any())] for v, r in zip(given, rows)]
+    if not given:
+        given, marked = [[-1] * (len(LABELLERS) - 2)], np.zeros(1, int)
+    insulting = set(owner[np.isin(at, insults)].tolist())
+    given = [[*v, int(i in insulting)] for i, v in enumerate(given)]
     chances = posterior(np.column_stack([np.array(given), marked]), chance, share)
-    return QualityScorer(insults, fit_scorer([np.append(r, _signals(v)) for r, v in zip(rows, given)], chances))
+    signals = [_signals(v).astype(np.int32) for v in given]
+    at = np.concatenate([at, *signals])
+    owner = np.append(owner, np.repeat(np.arange(len(given), dtype=np.int32), [s.size for s in signals]))
+    return QualityScorer(insults, fit_scorer(at, owner, chances))
 
 
 def judge_quality(docs: DataFrame, scorer: QualityScorer, whole: bool = False) -> DataFrame:

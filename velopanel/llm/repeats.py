@@ -27,8 +27,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velopanel.llm.tokens import BASE, Rolling, mix, powers, spread
 from velopanel.session import new_run_dir
@@ -278,10 +279,29 @@ def texts_with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 def as_bytes(docs: DataFrame, whole: bool = False) -> DataFrame:
     """``doc_id`` and the text's UTF-8 bytes, empty for null; with ``whole``, also the full ``row``."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    row = [whole_row(docs)] if whole else []
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *row)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as ``row``, whatever their names are."""
+    return F.struct(*map(_quoted, docs.columns)).alias("row")
+
+
+def _type(kind: T.DataType) -> str:
+    if isinstance(kind, T.StructType):
+        return f"struct<{', '.join(f'{_quoted(f.name)}: {_type(f.dataType)}' for f in kind)}>"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_type(kind.elementType)}>"
+    if isinstance(kind, T.MapType):
+        return f"map<{_type(kind.keyType)}, {_type(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def row_type(docs: DataFrame) -> str:
     """The type of ``row``, to end a schema with."""
-    return f", row {docs.schema.simpleString()}"
+    return f", row {_type(docs.schema)}"

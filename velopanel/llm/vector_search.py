@@ -16,10 +16,14 @@ BLOCK, SEGMENTS = 4096, (2, 8)
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the floor of each scaled component; other vectors are left out."""
+    """``vec_id`` and the floor of each scaled component.
+
+    Rows without an id or a vector, and vectors with a null or non-finite
+    component, are left out.
+    """
     fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")) & ~F.isnan(x))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return vectors.filter(F.col("embedding").isNotNull() & fine).select("vec_id", whole.alias("vector"))
+    return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).select("vec_id", whole.alias("vector"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +108,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Segment means and deviations bound each product from above, first with few
     segments, then with more; vectors that can still be among the best are
     multiplied out. Ties go to the smaller id; shorter vectors count as padded
-    with zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    with zeros. Of queries that share an id the one with the smallest vector is
+    asked; vectors that share one are all found. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
     """
     schema = "ids binary, matrix binary"
     # Full blocks of queries, so that each block of vectors is read once for each of them.
-    queries = queries.select("vec_id", "vector").repartition(queries.count() // BLOCK + 1)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).repartition(queries.count() // BLOCK + 1)
     asked = queries.mapInArrow(_blocks, schema).toDF("query_ids", "queries")
     pairs = asked.crossJoin(vectors.select("vec_id", "vector").mapInArrow(_blocks, schema))
     found = pairs.mapInArrow(_best(k), "query_id long, vec_id long, score long")
