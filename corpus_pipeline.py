@@ -10,6 +10,7 @@ from velopanel.llm.mixing import mix_sources
 from velopanel.llm.near_duplicates import near_duplicate_classes
 from velopanel.llm.personal_data import find_personal_data
 from velopanel.llm.quality import judge_quality, learn_quality
+from velopanel.llm.repeats import whole_row
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     kept unless they copy another row; of rows that share an id one is kept.
     """
     path = f"{new_run_dir(spark, 'rows')}/keyed"
-    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), whole_row(docs))
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     named = near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text")).toDF("key", "class_id")
@@ -48,7 +49,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders in the place of personal data; ``n_chars`` follows the new text."""
     found = find_personal_data(docs, whole=True).select("row.*", "clean")
-    return found.withColumns({"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}).select(docs.columns)
+    return found.withColumns({"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}).drop("clean")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,12 +22,16 @@ def test_table_checks_count_each_violation(spark):
     keys = "station_id string, date_key int, hour_key int"
     dates = spark.createDataFrame([(20240101,), (None,)], "date_key int")
     hours = spark.createDataFrame([(1,), (2,)], "hour_key int")
-    availability = spark.createDataFrame([("a", 20240101, 1), ("a", 20240102, 1), ("b", 20240102, 3)], keys)
+    availability = spark.createDataFrame(
+        [("a", 20240101, 1, 5), ("a", 20240102, 1, 5), ("b", 20240102, 3, 5), ("b", None, None, None), ("b", None, None, None)],
+        f"{keys}, seconds long").withColumn("status_timestamp", F.timestamp_seconds("seconds"))
     targets = spark.createDataFrame([("a", 20240101, 4), ("b", 20240101, 2)], keys)
     mart = spark.createDataFrame([("a", 20240101, 1), ("a", 20240101, 1), ("b", 20240101, 1)], keys)
     found = operations.table_checks(silver, dates, hours, availability, targets, mart).collect()
     assert {r.check_name: r.violations for r in found} == {
-        "silver_grain": 2, "silver_null_time": 2, "availability_orphan_date": 2, "availability_orphan_hour": 1,
+        "silver_grain": 2, "silver_null_time": 2, "availability_grain": 1, "availability_orphan_date": 4, "availability_orphan_hour": 3,
         "target_orphan_date": 0, "target_orphan_hour": 1, "training_mart_grain": 1,
     }
-    assert len(found) == 7
+    assert len(found) == 8
+    none = [t.limit(0) for t in (silver, dates, hours, availability, targets, mart)]
+    assert [r.violations for r in operations.table_checks(*none).collect()] == [0] * 8

@@ -77,11 +77,6 @@ def station_count(v: Column) -> Column:
     return F.coalesce(F.size(stations(v)), F.lit(0)).cast("int")
 
 
-def flag(st: Column, name: str) -> Column:
-    """A 0/1 or true/false station flag as int; absent or null gives NULL."""
-    return F.try_variant_get(st, f"$.{name}", "int")
-
-
 def feed_name(endpoint: Column) -> Column:
     """Endpoint with every '/' replaced by '_' and every '.json' removed."""
     return F.replace(F.replace(endpoint, F.lit("/"), F.lit("_")), F.lit(".json"), F.lit(""))

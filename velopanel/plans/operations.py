@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
@@ -152,45 +152,46 @@ def approx_ratio_quantiles(fact_availability: DataFrame) -> DataFrame:
     return q.select("station_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-CHECK_NAMES = [
-    "silver_grain", "silver_null_time", "availability_orphan_date", "availability_orphan_hour",
-    "target_orphan_date", "target_orphan_hour", "training_mart_grain",
-]
+def _violations(table: DataFrame, keys: list[str], grain: str, conditions: dict[str, Column],
+                counted: Column | None = None) -> DataFrame:
+    """One row per check of a table, from one pass over it.
 
-
-def _count_as(df: DataFrame, name: str, condition=None, sign: int = 1) -> DataFrame:
-    n = F.count(F.lit(1)) if condition is None else F.count(F.when(condition, 1))
-    return df.agg((n * sign).cast("long").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+    ``grain`` counts the rows beyond the first of each key, where ``counted``
+    holds for the key; each condition counts the rows that meet it.
+    """
+    by_key = table.groupBy(*keys).agg(F.count("*").alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
+    repeats = F.sum(F.when(F.lit(True) if counted is None else counted, F.col("rows") - 1))
+    totals = by_key.agg(repeats.alias(grain), *[F.sum(name).alias(name) for name in conditions])
+    found = [F.struct(F.lit(n).alias("check_name"), F.coalesce(n, F.lit(0)).alias("violations")) for n in (grain, *conditions)]
+    return totals.select(F.inline(F.array(*found)))
 
 
 def table_checks(silver: DataFrame, dim_time_df: DataFrame, dim_hour_df: DataFrame,
                  fact_av: DataFrame, fact_px: DataFrame, mart: DataFrame) -> DataFrame:
-    """Violations of the documented grains and dimension keys, one row per check.
+    """Violations of the documented grains and dimension keys, one row per check, also when there are none.
 
-    Each check is a global aggregate (counts combined map-side); grain checks
-    subtract the number of distinct keys from the number of rows.
+    Snapshots without a time break no grain. A fact row without a date or hour,
+    or with one that its dimension lacks, is an orphan. The proxy fact has no
+    grain of its own: repeated snapshots stay in it.
     """
-    timed = silver.filter(F.col("status_timestamp").isNotNull())
-    dates = F.broadcast(dim_time_df.filter(F.col("date_key").isNotNull()).select("date_key", F.lit(True).alias("__d")))
-    hours = F.broadcast(dim_hour_df.filter(F.col("hour_key").isNotNull()).select(F.col("hour_key").cast("int").alias("hour_key"), F.lit(True).alias("__h")))
-
-    def orphans(fact: DataFrame, prefix: str) -> list[DataFrame]:
-        j = fact.select("date_key", "hour_key").join(dates, "date_key", "left").join(hours, "hour_key", "left")
-        return [_count_as(j, f"{prefix}_orphan_date", F.col("__d").isNull()), _count_as(j, f"{prefix}_orphan_hour", F.col("__h").isNull())]
-
-    parts = [
-        _count_as(timed, "silver_grain"),
-        _count_as(timed.select("station_id", "status_timestamp").distinct(), "silver_grain", sign=-1),
-        _count_as(silver, "silver_null_time", F.col("status_timestamp").isNull()),
-        *orphans(fact_av, "availability"),
-        *orphans(fact_px, "target"),
-        _count_as(mart, "training_mart_grain"),
-        _count_as(mart.select("station_id", "date_key", "hour_key").distinct(), "training_mart_grain", sign=-1),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("check_name").agg(F.sum("violations").cast("long").alias("violations"))
+    dates = F.broadcast(dim_time_df.filter("date_key is not null").select("date_key", F.lit(True).alias("known_date")))
+    hours = dim_hour_df.filter("hour_key is not null").select(F.col("hour_key").cast("int"), F.lit(True).alias("known_hour"))
+
+    def dated(fact: DataFrame) -> DataFrame:
+        return fact.join(dates, "date_key", "left").join(F.broadcast(hours), "hour_key", "left")
+
+    def orphans(prefix: str) -> dict[str, Column]:
+        return {f"{prefix}_orphan_{part}": F.isnull(f"known_{part}") for part in ("date", "hour")}
+
+    snapshot, timed = ["station_id", "status_timestamp"], F.col("status_timestamp").isNotNull()
+    target = dated(fact_px).agg(*[F.count_if(c).alias(name) for name, c in orphans("target").items()])
+    found = [F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in target.columns]
+    return (
+        _violations(silver, snapshot, "silver_grain", {"silver_null_time": ~timed}, timed)
+        .union(_violations(dated(fact_av), snapshot, "availability_grain", orphans("availability"), timed))
+        .union(target.select(F.inline(F.array(*found))))
+        .union(_violations(mart, ["station_id", "date_key", "hour_key"], "training_mart_grain", {}))
+    )
 
 
 def station_availability_profile(fact_availability: DataFrame) -> DataFrame:

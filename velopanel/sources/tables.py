@@ -17,8 +17,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored below ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_dataset(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a Parquet folder written by this package (partition columns included)."""
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
