@@ -8,6 +8,7 @@ fresh folder below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velopanel.plans import features, forecasts, gold, incremental, models, operations, pipeline, silver, stations, training, trips
 from velopanel.sources import archive
@@ -211,6 +212,10 @@ def station_trip_balance(spark: SparkSession, root: str) -> DataFrame:
     return trips.station_trip_balance(_trips(spark, root))
 
 
+def station_rebalancing_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return trips.station_rebalancing_estimate(_fact_px(spark, root), _trips(spark, root))
+
+
 def station_activity_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return trips.station_activity_top_k(_trips(spark, root), k)
 
@@ -339,14 +344,30 @@ def demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
-def demand_forecast_score(spark: SparkSession, root: str) -> DataFrame:
-    s = _silver(spark, root)
-    fa, fp = gold.fact_station_availability(s), gold.fact_station_hourly_target_proxy(s)
+def _demand_model(spark: SparkSession, root: str, fact_av: DataFrame, fact_px: DataFrame) -> str:
+    """The folder of a model trained on the snapshots."""
     model_dir = new_run_dir(spark, "demand_model")
-    models.train_demand_model(spark, gold.mart_station_hourly_target_training(fp), fa, fp, model_dir)
+    models.train_demand_model(spark, gold.mart_station_hourly_target_training(fact_px), fact_av, fact_px, model_dir)
+    return model_dir
+
+
+def demand_forecast_score(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Score the feature requests with the model saved in ``model_dir``; without one, train it first."""
+    fa, fp = _fact_av(spark, root), _fact_px(spark, root)
+    model_dir = model_dir or _demand_model(spark, root, fa, fp)
     return models.score_requests(spark, read_table(spark, root, "feature_requests"), fa, fp, model_dir)
 
 
+def demand_forecast_publish(spark: SparkSession, root: str, model_dir: str | None = None, issued: str | None = None) -> DataFrame:
+    """Issue forecasts for the next 24 hours with a saved model, and append them to the table at ``issued``."""
+    fa, fp = _fact_av(spark, root), _fact_px(spark, root)
+    latest = _snapshots(spark, root).agg(F.timestamp_seconds(F.max("last_updated"))).first()[0]
+    return models.publish_forecasts(
+        spark, read_table(spark, root, "forecasts"), fa, fp, latest, model_dir or _demand_model(spark, root, fa, fp),
+        issued or f"{new_run_dir(spark, 'forecasts')}/issued",
+    )
+
+
 def trip_demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
     s = _silver(spark, root)
     fp = gold.fact_station_hourly_target_proxy(s)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
 from velopanel.plans import features
+from velopanel.sources.keyed import exists
 
 HOLDOUT_DAYS = 7
 PIT_FEATURES = ["bikes_available", "docks_available", "bike_availability_ratio",
@@ -131,21 +132,68 @@ def train_demand_model(spark: SparkSession, mart: DataFrame, fact_av: DataFrame,
     return scored.drop("baseline"), metrics
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str) -> DataFrame:
-    """Departure forecast for the hour starting at each request's time truncated to the hour."""
+def score_hours(spark: SparkSession, wanted: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str) -> DataFrame:
+    """The saved model's ``prediction`` for stations and hours, from what was known at each row's ``event_timestamp``."""
     model = PipelineModel.load(f"{model_dir}/model")
     by_hour = spark.read.parquet(f"{model_dir}/station_hour_means")
     by_station = spark.read.parquet(f"{model_dir}/station_means")
-    req = requests.select("request_id", "station_id", "event_timestamp",
-                          cal.ts_hour_start(F.col("event_timestamp")).alias("hour_start"))
-    feats = feature_rows(req, fact_av, fact_px, by_hour, by_station, "event_timestamp", "hour_start")
-    scored = model.transform(feats)
-    return scored.select(
+    return model.transform(feature_rows(wanted, fact_av, fact_px, by_hour, by_station, "event_timestamp", "hour_start"))
+
+
+def score_requests(spark: SparkSession, requests: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str) -> DataFrame:
+    """Departure forecast for the hour starting at each request's time truncated to the hour."""
+    wanted = requests.select("request_id", "station_id", "event_timestamp",
+                             cal.ts_hour_start(F.col("event_timestamp")).alias("hour_start"))
+    return score_hours(spark, wanted, fact_av, fact_px, model_dir).select(
         "request_id", "station_id", "hour_start",
         F.when(F.col("has_features") == 1, F.greatest(F.col("prediction"), F.lit(0.0))).alias("predicted_departures"),
     )
 
 
+FORECAST_HOURS = 24
+PUBLISHED_MODEL = "proxy_v1"
+
+
+def publish_forecasts(spark: SparkSession, forecasts: DataFrame, fact_av: DataFrame, fact_px: DataFrame, latest, model_dir: str,
+                      issued_path: str) -> DataFrame:
+    """Forecast the departures of every station for the next 24 hours and append them to the stored issues.
+
+    The issue starts at the first UTC hour after ``latest``, the time of the
+    newest snapshot, and covers the stations that had availability features
+    within the TTL before it. Earlier issues are ``forecasts`` and what
+    ``issued_path`` holds; they stay as they are, and an issue that is there
+    already isn't made again. Returns the rows of this issue.
+    """
+    schema = forecasts.schema
+    start = F.lit(latest).cast("timestamp")
+    issue = spark.range(1).select((cal.ts_hour_start(start) + F.expr("INTERVAL 1 HOUR")).alias("t")).first().t
+    known = forecasts
+    if exists(spark, f"{issued_path}/_SUCCESS"):
+        known = known.union(spark.read.schema(schema).parquet(issued_path))
+        this = spark.read.schema(schema).parquet(issued_path).filter(F.col("generated_at") == F.lit(issue))
+        if not this.isEmpty():
+            return this
+    first_id = (known.agg(F.max("forecast_id")).first()[0] or 0) + 1
+
+    issued = F.lit(issue).cast("timestamp")
+    time = F.col("status_timestamp")
+    recent = fact_av.filter((time < issued) & (time >= issued - F.expr(f"INTERVAL {features.TTL_SECONDS} SECONDS")))
+    numbered = F.row_number().over(Window.orderBy("station_id")) - 1  # one row a station
+    stations = recent.filter("station_id is not null").select("station_id").distinct().withColumn("place", numbered)
+    hours = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_HOURS - 1))).alias("ahead")
+    wanted = stations.select("*", hours).select(
+        (F.col("place") * FORECAST_HOURS + F.col("ahead") + first_id).cast("long").alias("request_id"), "station_id",
+        issued.alias("event_timestamp"), F.timestamp_seconds(F.unix_seconds(issued) + F.col("ahead") * 3600).alias("hour_start"),
+    ).checkpoint()
+    scored = score_hours(spark, wanted, fact_av, fact_px, model_dir)
+    rows = scored.select(
+        F.col("request_id").alias("forecast_id"), F.lit(PUBLISHED_MODEL).alias("model_name"), "station_id", "hour_start",
+        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_departures"), issued.alias("generated_at"),
+    )
+    rows.select(*schema.names).write.mode("append").parquet(issued_path)
+    return spark.read.schema(schema).parquet(issued_path).filter(F.col("generated_at") == issued)
+
+
 def station_profile_clusters(mart: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Cluster stations by their mean departure target at each of the 24 UTC hours."""
     prof = mart.filter(F.col("hour_key").isNotNull()).groupBy("station_id").pivot("hour_key", list(range(24))).agg(

@@ -542,6 +542,34 @@ select feature_view, max(t) as newest_event, any_value(f) as newest_fetch,
 from v, polls group by feature_view
 """
 
+STATION_REBALANCING_ESTIMATE = """
+WITH counted AS (
+    SELECT station_id, last_updated AS t1, max(num_bikes_available) AS bikes
+    FROM station_snapshots
+    WHERE is_installed = 1 AND is_renting = 1 AND is_returning = 1
+      AND last_updated IS NOT NULL AND num_bikes_available IS NOT NULL
+    GROUP BY ALL
+), intervals AS (
+    SELECT station_id, t1, lag(t1) OVER w AS t0, bikes - lag(bikes) OVER w AS change
+    FROM counted WINDOW w AS (PARTITION BY station_id ORDER BY t1)
+), departures AS (
+    SELECT i.station_id, i.t1, count(DISTINCT trip_id) AS n
+    FROM intervals i JOIN trips t ON t.station_id = i.station_id AND epoch(started_at) > t0 AND epoch(started_at) <= t1
+    GROUP BY ALL
+), returned AS (
+    SELECT i.station_id, i.t1, count(DISTINCT trip_id) AS n
+    FROM intervals i JOIN trips t ON t.end_station_id = i.station_id AND epoch(ended_at) > t0 AND epoch(ended_at) <= t1
+    GROUP BY ALL
+), moved AS (
+    SELECT i.station_id, i.t1, change + coalesce(d.n, 0) - coalesce(r.n, 0) AS bikes
+    FROM intervals i LEFT JOIN departures d USING (station_id, t1) LEFT JOIN returned r USING (station_id, t1)
+    WHERE t0 IS NOT NULL
+)
+SELECT station_id, CAST(make_timestamp(t1 * 1000000) AS DATE) AS date_key, count(*) AS intervals,
+    CAST(sum(greatest(bikes, 0)) AS BIGINT) AS bikes_added, CAST(sum(greatest(-bikes, 0)) AS BIGINT) AS bikes_removed
+FROM moved GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "silver_station_status": SILVER_STATION_STATUS,
     "dim_time": DIM_TIME,
@@ -566,6 +594,7 @@ REFERENCE_SQL = {
     "system_daily_summary": SYSTEM_DAILY_SUMMARY,
     "station_activity_top_k": STATION_ACTIVITY_TOP_K,
     "station_trip_balance": STATION_TRIP_BALANCE,
+    "station_rebalancing_estimate": STATION_REBALANCING_ESTIMATE,
     "trip_data_quality": TRIP_DATA_QUALITY,
     "station_daily_coverage": STATION_DAILY_COVERAGE,
     "duplicate_snapshot_report": DUPLICATE_SNAPSHOT_REPORT,

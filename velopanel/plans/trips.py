@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
+from velopanel.operators.sequence import day_chunk, neighbour_values
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -131,3 +132,39 @@ def station_od_daily_flows(trips: DataFrame) -> DataFrame:
         F.col("station_id").alias("start_station_id"), "end_station_id",
         cal.utc_date(F.unix_seconds("started_at")).alias("date_key"),
     ).agg(F.count(F.lit(1)).alias("trips"), F.count(timed).alias("timed_trips"), F.avg(timed).alias("mean_duration_seconds"))
+
+
+def station_rebalancing_estimate(fact_proxy: DataFrame, trips: DataFrame) -> DataFrame:
+    """Bikes that were added to and removed from each station per UTC day by other means than trips.
+
+    Trips and snapshots form one sequence per station, a trip at a snapshot's
+    time before it. A snapshot's level is its bikes plus all departures and
+    minus all returns up to then, so the level only changes when someone moves
+    bikes. Flows add up within a station and day first and then over the days,
+    so no task holds a station's whole history and no trip is matched with an
+    interval. An interval belongs to the date on which it ends.
+    """
+    counted = fact_proxy.filter("status_timestamp is not null and bikes_available is not null")
+    counted = counted.groupBy("station_id", F.col("status_timestamp").alias("time")).agg(F.max("bikes_available").alias("bikes"))
+    known = distinct_trips(trips)
+    flows = [
+        known.select(F.col(station).alias("station_id"), F.col(time).alias("time"), F.lit(None).cast("int").alias("bikes"), F.lit(flow).alias("flow"))
+        for station, time, flow in (("station_id", "started_at", 1), ("end_station_id", "ended_at", -1))
+    ]
+    events = flows[0].union(flows[1]).filter("station_id is not null and time is not null")
+    events = events.union(counted.select("station_id", "time", "bikes", F.lit(0))).withColumn("day", day_chunk(F.col("time")))
+
+    so_far = Window.partitionBy("station_id", "day").orderBy("time", F.col("bikes").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_days = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("station_id", "day").agg(F.sum("flow").alias("flow"))
+    days = days.select("station_id", "day", F.coalesce(F.sum("flow").over(earlier_days), F.lit(0)).alias("before"))
+    levels = events.withColumn("flow", F.sum("flow").over(so_far)).filter("bikes is not null").join(days, ["station_id", "day"])
+    levels = levels.select("station_id", "time", (F.col("bikes") + F.col("flow") + F.col("before")).alias("level"))
+
+    moved = F.col("level") - F.col("prev_level")
+    steps = neighbour_values(levels, "station_id", day_chunk(F.col("time")), ["time"], ["level"]).filter("prev_level is not null")
+    return steps.groupBy("station_id", cal.ts_date(F.col("time")).alias("date_key")).agg(
+        F.count("*").alias("intervals"),
+        F.sum(F.greatest(moved, F.lit(0))).alias("bikes_added"),
+        F.sum(F.greatest(-moved, F.lit(0))).alias("bikes_removed"),
+    )
