@@ -10,7 +10,7 @@ how the input is cut into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
@@ -120,71 +120,101 @@ def feature_serving(spark: SparkSession, snapshots_path: str, out: str, availabl
 WATERMARK_DELAY_SECONDS = 6 * 3600
 
 
+def _hour_end(seconds: Column) -> Column:
+    return (F.floor(seconds / 3600) + 1) * 3600
+
+
+def _hourly_rows(partials: DataFrame) -> DataFrame:
+    """Hourly mart rows from sums per station and hour."""
+    hours = partials.groupBy("date_key", "hour_key").agg(
+        F.count_distinct("station_id").alias("active_station_count"),
+        F.try_divide(F.sum("ratio_sum"), F.sum("ratios")).alias("avg_bike_availability_ratio"),
+    )
+    return hours.select("date_key", "hour_key", cal.demand_window(F.col("hour_key")).alias("demand_window"),
+                        "active_station_count", "avg_bike_availability_ratio")
+
+
+def _partials(spark: SparkSession, out: str, after: int | None, until: int | None = None) -> DataFrame:
+    """Stored sums of the hours that end after one time and no later than another, in epoch seconds.
+
+    Only the dates of those hours are read.
+    """
+    rows = spark.read.schema(_PARTIAL).parquet(f"{out}/partials")
+    end = F.unix_seconds(cal.hour_start_of(F.col("date_key"), F.col("hour_key"))) + 3600
+    if after is not None:
+        rows = rows.filter((F.col("date_key") >= cal.utc_date(F.lit(after - 3600))) & (end > after))
+    if until is not None:
+        rows = rows.filter((F.col("date_key") <= cal.utc_date(F.lit(until))) & (end <= until))
+    return rows
+
+
+_PARTIAL = "station_id string, hour_key int, ratios long, ratio_sum double, date_key date, batch_id long"
+
+
+def _watermark(spark: SparkSession, out: str, delay_seconds: int, before_batch: int | None = None) -> int | None:
+    """The largest time that finished batches have seen, less the delay."""
+    if not exists(spark, f"{out}/progress"):
+        return None
+    seen = spark.read.schema("max_seen long, batch_id long").parquet(f"{out}/progress")
+    if before_batch is not None:
+        seen = seen.filter(F.col("batch_id") < before_batch)
+    largest = seen.agg(F.max("max_seen")).first()[0]
+    return None if largest is None else largest - delay_seconds
+
+
 def hourly_availability(spark: SparkSession, snapshots_path: str, out: str, available_now: bool = True,
                         trigger: str = DEFAULT_TRIGGER, max_files: int | None = None,
                         delay_seconds: int = WATERMARK_DELAY_SECONDS):
-    """Streaming hourly mart with a watermark that drops very late loads.
+    """Streaming hourly mart that writes each hour once, when no more rows can reach it.
 
+    The watermark is the largest ``last_updated`` seen, less ``delay_seconds``.
     Loads are applied one at a time in ``loaded_at`` order, also when a
     micro-batch carries several: a load's rows are late when their hour ends
-    at or before the watermark left by earlier loads (largest ``last_updated``
-    seen, minus ``delay_seconds``). Admitted installed rows update per
-    (date, hour, station) partial sums; distinct stations and mean ratios are
-    derived from them, so the state never holds raw rows. Each batch writes
-    its partials and progress under its own batch id, so a replayed batch
-    replaces its own output.
+    at or before the watermark left by earlier loads. Other installed rows add
+    to sums per station and hour, stored by date. A batch whose watermark passes
+    an hour's end writes that hour's row to ``hours``. All output of a batch
+    lies below its own id, so a replay after a stop replaces it.
     """
-    state = f"{out}/partials"
-    progress = f"{out}/progress"
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        seen = spark.read.parquet(progress).filter(F.col("batch") < batch_id).agg(F.max("max_seen")).first()[0] \
-            if exists(spark, progress) else None
+        before = _watermark(spark, out, delay_seconds, batch_id)
         loads = df.groupBy("load_id").agg(F.max("loaded_at").alias("at"), F.max("last_updated").alias("max_lu"))
-        w = Window.orderBy("at", "load_id").rowsBetween(Window.unboundedPreceding, -1)
-        loads = loads.select("load_id", "max_lu", F.max("max_lu").over(w).alias("earlier"))
-        prior = F.greatest(F.col("earlier"), F.lit(seen).cast("long")) if seen is not None else F.col("earlier")
-        loads = loads.select("load_id", "max_lu", (prior - delay_seconds).alias("wm")).checkpoint()
-        rows = df.filter(F.col("last_updated").isNotNull()).join(loads.select("load_id", "wm"), "load_id")
-        hour_end = (F.floor(F.col("last_updated") / 3600) + 1) * 3600
-        late = F.coalesce(hour_end <= F.col("wm"), F.lit(False))
-        rows = rows.withColumn("__late", late)
-        fa = gold.fact_station_availability(silver.silver_station_status(rows, keep=["__late"]), keep=["__late"])
-        admitted = fa.filter(~F.col("__late"))
+        earlier = F.max("max_lu").over(Window.orderBy("at", "load_id").rowsBetween(Window.unboundedPreceding, -1))
+        mark = F.greatest(earlier - delay_seconds, F.lit(before).cast("long"))
+        loads = loads.select("load_id", "max_lu", mark.alias("mark")).checkpoint()
+        rows = df.filter("last_updated is not null").join(loads.select("load_id", "mark"), "load_id")
+        late = F.coalesce(_hour_end(F.col("last_updated")) <= F.col("mark"), F.lit(False))
+        admitted = gold.fact_station_availability(silver.silver_station_status(rows.filter(~late)))
         partial = admitted.groupBy("date_key", "hour_key", "station_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.count("bike_availability_ratio").alias("ratios"),
-            F.sum("bike_availability_ratio").alias("ratio_sum"), F.lit(0).cast("long").alias("dropped"),
-        )
-        dropped = rows.filter(F.col("__late")).select(
-            cal.utc_date(F.col("last_updated")).alias("date_key"), cal.utc_hour(F.col("last_updated")).cast("int").alias("hour_key"),
-        ).groupBy("date_key", "hour_key").agg(F.count(F.lit(1)).alias("dropped")).select(
-            "date_key", "hour_key", F.lit(None).cast("string").alias("station_id"), F.lit(0).cast("long").alias("rows"),
-            F.lit(0).cast("long").alias("ratios"), F.lit(None).cast("double").alias("ratio_sum"), "dropped",
+            F.count("bike_availability_ratio").alias("ratios"), F.sum("bike_availability_ratio").alias("ratio_sum")
         )
-
-        both = partial.unionByName(dropped).groupBy("date_key", "hour_key", "station_id").agg(
-            F.sum("rows").alias("rows"), F.sum("ratios").alias("ratios"), F.sum("ratio_sum").alias("ratio_sum"),
-            F.sum("dropped").alias("dropped"))
-        both.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        loads.agg(F.max("max_lu").alias("max_seen")).select(
-            F.greatest(F.col("max_seen"), F.lit(seen).cast("long")).alias("max_seen") if seen is not None else "max_seen",
-            F.lit(batch_id).alias("batch"),
-        ).write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+        partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("date_key", "batch_id").parquet(f"{out}/partials")
+        seconds = F.col("last_updated")
+        dropped = rows.filter(late).groupBy(
+            cal.utc_date(seconds).alias("date_key"), cal.utc_hour(seconds).cast("int").alias("hour_key")
+        ).agg(F.count("*").alias("dropped_rows"))
+        dropped.write.mode("overwrite").parquet(f"{out}/dropped/batch_id={batch_id}")
+
+        newest = loads.agg(F.max("max_lu").alias("max_seen"))
+        largest = newest.first().max_seen
+        marks = [m for m in (before, None if largest is None else largest - delay_seconds) if m is not None]
+        if marks and max(marks) != before:
+            closed = _hourly_rows(_partials(spark, out, before, max(marks)))
+            closed.write.mode("overwrite").parquet(f"{out}/hours/batch_id={batch_id}")
+        newest.write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
 
     return run_batches(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
-                "append", batch)
+                       "append", batch)
 
 
-def hourly_availability_result(spark: SparkSession, out: str) -> DataFrame:
-    """The hourly mart from the partial sums of all batches so far."""
-    p = spark.read.parquet(f"{out}/partials").drop("batch_id")
-    g = p.groupBy("date_key", "hour_key").agg(
-        F.count_distinct(F.when(F.col("rows") > 0, F.col("station_id"))).alias("active_station_count"),
-        (F.sum("ratio_sum") / F.sum("ratios")).alias("avg_bike_availability_ratio"),
-        F.sum("dropped").cast("long").alias("dropped_rows"),
-    ).filter(F.col("active_station_count") > 0)
-    return g.select("date_key", "hour_key", cal.demand_window(F.col("hour_key")).alias("demand_window"),
-                    "active_station_count", "avg_bike_availability_ratio", "dropped_rows")
+def hourly_availability_result(spark: SparkSession, out: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """The hours written so far, those still open, and how many late rows each has lost."""
+    hours = _hourly_rows(_partials(spark, out, _watermark(spark, out, delay_seconds)))
+    if exists(spark, f"{out}/hours"):
+        hours = spark.read.schema(hours.schema).parquet(f"{out}/hours").select(*hours.columns).union(hours)
+    dropped = spark.read.schema("date_key date, hour_key int, dropped_rows long").parquet(f"{out}/dropped")
+    dropped = dropped.groupBy("date_key", "hour_key").agg(F.sum("dropped_rows").alias("dropped_rows"))
+    return hours.join(dropped, ["date_key", "hour_key"], "left").fillna(0, ["dropped_rows"])
 
 
 def _alert_state(b, d):
