@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velopanel.llm.repeats import whole_row
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
 
@@ -64,7 +65,7 @@ def allot(parties: DataFrame, within: list[str], due: str, blocks: Column) -> Da
     return ranked.select(*parties.columns, (F.col("sure") + F.col("more")).alias("won"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST, whole: bool = False) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``source`` of each document.
 
     The mix has a fixed number of blocks of ``BLOCK_WORDS`` words. They go to the
@@ -77,11 +78,14 @@ def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
     Whole rounds of a shard come first; the rest goes to documents in seeded
     order, so reruns agree. No document is taken more than ``most`` times. Null
     texts have no words. Rows that share an id are drawn one after the other;
-    those without an id are drawn by their place in the table.
+    those without an id are drawn by their place in the table. With ``whole``,
+    column ``row`` holds the document's own columns.
     """
     spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'mix')}/sized"
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", F.col("source").alias("own"), size.alias("size"), F.monotonically_increasing_id().alias("row"))
+    place = F.monotonically_increasing_id().alias("number")
+    kept = ["row"] if whole else []
+    sized = docs.select("doc_id", F.col("source").alias("own"), size.alias("size"), place, *([whole_row(docs)] if whole else []))
     sized.write.parquet(path)
     sized = spark.read.schema(sized.schema).parquet(path)
 
@@ -92,7 +96,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
     quotas = allot(large, [], "target", blocks).select("place", F.col("won").alias("source_blocks"))
     sources = sources.join(quotas, "place", "left")
 
-    drawn = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), F.col("row")))
+    drawn = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), F.col("number")))
     placed = sized.join(F.broadcast(sources), F.col("own").eqNullSafe(F.col("source"))).withColumn(
         "shard", F.pmod(F.xxhash64(drawn), F.ceil(F.col("docs") / SHARD_DOCS))
     )
@@ -103,7 +107,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
     quota = F.least(F.coalesce(quota, F.lit(0)), most * F.col("shard_size"))
     shards = shards.select("place", "shard", "shard_size", quota.alias("quota"))
 
-    order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(seed), drawn), "doc_id", "size", "row")
+    order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(seed), drawn), "doc_id", "size", "number")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.join(shards, ["place", "shard"])
@@ -111,7 +115,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, most: int = MOST) -> DataFrame:
         .withColumn("rounds", F.coalesce(F.floor(F.try_divide("quota", "shard_size")), F.lit(0)))
         .withColumn("rest", F.col("quota") - F.col("rounds") * F.col("shard_size") - F.col("earlier"))
         .withColumn("taken", F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least("size", "rest")))
-        .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source")
+        .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source", *kept)
     )
 
 
