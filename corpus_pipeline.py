@@ -48,13 +48,17 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders in the place of personal data; ``n_chars`` follows the new text."""
-    found = find_personal_data(docs, whole=True).select("row.*", "clean")
-    return found.withColumns({"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}).drop("clean")
+    clean = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    row = F.col("row")
+    for name in clean.keys() & set(docs.columns):
+        row = row.withField(name, clean[name])
+    return find_personal_data(docs, whole=True).select(row.alias("row")).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document; documents it leaves out go."""
-    return mix_sources(docs).filter("taken > 0")
+    """Add ``taken``, the words that the mix takes of each document, repeats counted; documents it leaves out go."""
+    found = mix_sources(docs, whole=True).filter("taken > 0")
+    return found.select(F.col("row").withField("taken", F.col("taken")).alias("row")).select("row.*")
 
 
 STAGES = [
