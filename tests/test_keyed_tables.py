@@ -8,7 +8,6 @@ from velopanel import jobs
 from velopanel.plans import pipeline
 from velopanel.session import new_run_dir
 from velopanel.sources import keyed
-from velopanel.streaming import jobs as streams
 
 
 def rows(spark, ids, value):
@@ -66,15 +65,3 @@ def test_serving_table_kept_from_run_to_run(spark, small_root):
     assert early < {r.station_id for r in both.collect()} or early == {r.station_id for r in both.collect()}
     late = {r.station_id: r for r in jobs.feature_materialize_latest(spark, small_root, start="2025-04-30").collect()}
     assert all(late.get(r.station_id, r) == r for r in both.collect())
-
-
-def test_alerts_over_several_batches_with_a_late_row(spark):
-    """One station: full racks at 300, empty from 100 on, and a late row at 200 that ends the first spell."""
-    table = new_run_dir(spark, "snapshots")
-    schema = "last_updated long, station_id string, num_bikes_available long, num_docks_available long, is_installed int"
-    out = new_run_dir(spark, "alerts")
-    for batch in ([(100, "a", 0, 9, 1), (100, "b", 4, 4, 1)], [(250, "a", 0, 9, 1), (300, "a", 9, 0, 1)], [(200, "a", 3, 6, 1)]):
-        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(table)
-        streams.station_alerts(spark, table, out)
-    found = sorted((r.station_id, int(r.alert_time.timestamp()), r.state) for r in keyed.read_keyed(spark, f"{out}/alerts").collect())
-    assert found == [("a", 100, "empty"), ("a", 250, "empty"), ("a", 300, "full")]

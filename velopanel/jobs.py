@@ -400,19 +400,19 @@ def micro_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_payloads(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_dedup_payloads")
     streams.dedup_payloads(spark, table_path(root, "feed_payloads"), out)
-    return read_keyed(spark, f"{out}/table").select("record_id", "system_id", "endpoint", "fetched_at", "copies_seen")
+    return streams.distinct_payloads(spark, out)
 
 
 def stream_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_feed_freshness")
     streams.feed_freshness(spark, table_path(root, "feed_payloads"), out)
-    return read_keyed(spark, f"{out}/table").select("system_id", "fetch_hour", "fetches", "timed", "mean_lag_seconds", "max_lag_seconds")
+    return streams.freshness_by_hour(spark, out)
 
 
 def stream_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_trip_counts")
     streams.trip_counts(spark, table_path(root, "trips"), out)
-    return read_keyed(spark, f"{out}/table").select("station_id", "hour_start", "trips_started", "member_trips", "casual_trips")
+    return spark.read.parquet(f"{out}/counts").drop("date_key")
 
 
 def stream_feature_serving(spark: SparkSession, root: str) -> DataFrame:
@@ -430,4 +430,4 @@ def stream_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
 def stream_station_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_run(spark, "stream_station_alerts")
     streams.station_alerts(spark, table_path(root, "station_snapshots"), out)
-    return read_keyed(spark, f"{out}/alerts").select("station_id", "alert_time", "state", "bikes_available", "docks_available")
+    return streams.alerts_so_far(spark, out)

@@ -570,6 +570,30 @@ SELECT station_id, CAST(make_timestamp(t1 * 1000000) AS DATE) AS date_key, count
 FROM moved GROUP BY ALL
 """
 
+STATION_ALERTS = """
+WITH rows AS (
+    SELECT station_id, last_updated AS t, num_bikes_available AS b, num_docks_available AS d,
+        CASE WHEN b = 0 AND d > 0 THEN 'empty' WHEN d = 0 AND b > 0 THEN 'full' ELSE 'ok' END AS state
+    FROM station_snapshots WHERE is_installed = 1 AND last_updated IS NOT NULL
+), followed AS (
+    SELECT *, lag(state) OVER (PARTITION BY station_id ORDER BY t, b NULLS LAST, d NULLS LAST) AS before FROM rows
+)
+SELECT station_id, to_timestamp(t) AS alert_time, state, min(b) AS bikes_available, min(d) AS docks_available
+FROM followed WHERE state <> 'ok' AND state IS DISTINCT FROM before GROUP BY station_id, t, state
+"""
+
+DISTINCT_PAYLOADS = """
+SELECT arg_min(record_id, (fetched_at, record_id)) AS record_id, system_id, endpoint, min(fetched_at) AS fetched_at, count(*) AS copies_seen
+FROM feed_payloads GROUP BY system_id, endpoint, payload
+"""
+
+TRIP_COUNTS = """
+SELECT station_id, date_trunc('hour', started_at) AS hour_start, count(DISTINCT trip_id) AS trips_started,
+    count(DISTINCT trip_id) FILTER (rider_type = 'member') AS member_trips,
+    count(DISTINCT trip_id) FILTER (rider_type = 'casual') AS casual_trips
+FROM trips GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "silver_station_status": SILVER_STATION_STATUS,
     "dim_time": DIM_TIME,
@@ -585,7 +609,10 @@ REFERENCE_SQL = {
     "feature_materialize_latest": FEATURE_MATERIALIZE_LATEST,
     "feature_lookup": FEATURE_LOOKUP,
     "feature_aligned_windows": FEATURE_ALIGNED_WINDOWS,
+    "stream_dedup_payloads": DISTINCT_PAYLOADS,
     "stream_feature_serving": FEATURE_MATERIALIZE_LATEST,
+    "stream_station_alerts": STATION_ALERTS,
+    "stream_trip_counts": TRIP_COUNTS,
     "feature_view_freshness": FEATURE_VIEW_FRESHNESS,
     "station_availability_profile": STATION_AVAILABILITY_PROFILE,
     "station_od_daily_flows": STATION_OD_DAILY_FLOWS,

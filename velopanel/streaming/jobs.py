@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
-from velopanel.operators.latest import latest_per_key, order_struct
-from velopanel.operators.sequence import day_chunk, neighbour_values
+from velopanel.operators.latest import latest_per_key
 from velopanel.plans import features, gold, silver, training
 from velopanel.sources import payloads
 from velopanel.sources.keyed import exists, upsert
@@ -50,51 +49,101 @@ def ingest_silver(spark: SparkSession, payload_path: str, out: str, available_no
                 "append", batch)
 
 
+def _add_by_date(rows: DataFrame, path: str, batch_id: int) -> list:
+    """Store a batch's rows below their ``date_key`` and the batch id; returns the dates, NULL included.
+
+    A replay of the batch replaces its own files.
+    """
+    dates = [r.date_key for r in rows.select("date_key").distinct().collect()]
+    rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date_key").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("date_key", "batch_id").parquet(path)
+    return dates
+
+
+def _rows_of_dates(spark: SparkSession, path: str, dates: list, schema: str) -> DataFrame:
+    """All stored rows of some dates; folders of other dates are not even listed."""
+    folders = [f"{path}/date_key={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in dates]
+    return spark.read.schema(f"{schema}, date_key date, batch_id long").option("basePath", path).parquet(*folders)
+
+
+def _replace_dates(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "date_key").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path)
+
+
 def dedup_payloads(spark: SparkSession, payload_path: str, out: str, available_now: bool = True,
                    trigger: str = DEFAULT_TRIGGER, max_files: int | None = None):
-    """Keep one row per identical (system, endpoint, body): the earliest fetch, with the copy count.
+    """Reduce each batch to one row per identical (system, endpoint, body), known by a SHA-256 of the body.
 
-    A streaming aggregate keyed by a SHA-256 of the body holds one small row
-    per distinct body in the state store; each batch upserts the changed keys.
+    Copies may lie any time apart, so nothing can be forgotten; instead of a
+    state that grows with every body, each batch stores its own earliest
+    fetches and counts, and ``distinct_payloads`` merges them.
     """
-    s = stream_parquet(spark, payload_path, max_files)
-    agg = s.groupBy("system_id", "endpoint", F.sha2(F.col("payload"), 256).alias("body_sha256")).agg(
-        F.min_by(F.struct("fetched_at", "record_id"), F.struct("fetched_at", "record_id")).alias("first"),
-        F.count(F.lit(1)).alias("copies_seen"),
-    ).select("system_id", "endpoint", "body_sha256", "first.record_id", "first.fetched_at", "copies_seen")
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert(spark, df, f"{out}/table", ["system_id", "endpoint", "body_sha256"])
+        copies = df.groupBy("system_id", "endpoint", F.sha2(F.col("payload"), 256).alias("body_sha256")).agg(
+            F.min(F.struct("fetched_at", "record_id")).alias("first"), F.count(F.lit(1)).alias("copies_seen"))
+        copies.write.mode("overwrite").parquet(f"{out}/copies/batch_id={batch_id}")
 
-    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+    return run_batches(stream_parquet(spark, payload_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+                       "append", batch)
+
+
+def distinct_payloads(spark: SparkSession, out: str) -> DataFrame:
+    """One row per distinct payload so far: its earliest fetch and how often it came."""
+    copies = spark.read.parquet(f"{out}/copies").groupBy("system_id", "endpoint", "body_sha256").agg(
+        F.min("first").alias("first"), F.sum("copies_seen").alias("copies_seen"))
+    return copies.select("first.record_id", "system_id", "endpoint", "first.fetched_at", "copies_seen")
 
 
 def feed_freshness(spark: SparkSession, payload_path: str, out: str, available_now: bool = True,
                    trigger: str = DEFAULT_TRIGGER, max_files: int | None = None):
-    """Fetch counts and fetch-to-report lag per system and fetch hour, kept in the state store."""
-    s = stream_parquet(spark, payload_path, max_files)
-    agg = training.feed_freshness(s)
-
+    """Fetch counts and fetch-to-report lag per system and fetch hour of each batch, for ``freshness_by_hour``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert(spark, df, f"{out}/table", ["system_id", "fetch_hour"])
+        training.feed_freshness(df).write.mode("overwrite").parquet(f"{out}/lags/batch_id={batch_id}")
+
+    return run_batches(stream_parquet(spark, payload_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+                       "append", batch)
 
-    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+
+def freshness_by_hour(spark: SparkSession, out: str) -> DataFrame:
+    """Fetches, timed fetches and lags per system and fetch hour over all batches so far."""
+    return spark.read.parquet(f"{out}/lags").groupBy("system_id", "fetch_hour").agg(
+        F.sum("fetches").alias("fetches"),
+        F.sum("timed").alias("timed"),
+        F.try_divide(F.sum(F.col("mean_lag_seconds") * F.col("timed")), F.sum("timed")).alias("mean_lag_seconds"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"),
+    )
+
+
+_TRIP = "station_id string, hour_start timestamp, trip_id long, member boolean, casual boolean"
 
 
 def trip_counts(spark: SparkSession, trips_path: str, out: str, available_now: bool = True,
                 trigger: str = DEFAULT_TRIGGER, max_files: int | None = None):
-    """Trips started per station and UTC hour, each trip counted once across batches."""
-    s = stream_parquet(spark, trips_path, max_files).dropDuplicates(["trip_id"])
-    agg = s.groupBy("station_id", cal.ts_hour_start(F.col("started_at")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("trips_started"),
-        F.count(F.when(F.col("rider_type") == "member", 1)).alias("member_trips"),
-        F.count(F.when(F.col("rider_type") == "casual", 1)).alias("casual_trips"),
-    )
+    """Trips started per station and UTC hour, each trip counted once however late its copy comes.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        upsert(spark, df, f"{out}/table", ["station_id", "hour_start"])
+    Copies of a trip share its start, so the ids seen are kept by start date. A
+    batch reads those of its own dates and counts these dates again; its cost
+    follows the batch, not the history. ``{out}/counts`` holds the result.
+    """
+    trip = ["station_id", "hour_start", "trip_id"]
+    flags = [F.max("member").alias("member"), F.max("casual").alias("casual")]
 
-    return run_batches(agg, f"{out}/_checkpoint", available_now, trigger, "update", batch)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        started = df.filter("trip_id is not null").select(
+            "station_id", cal.ts_hour_start(F.col("started_at")).alias("hour_start"), "trip_id",
+            F.coalesce(F.col("rider_type") == "member", F.lit(False)).alias("member"),
+            F.coalesce(F.col("rider_type") == "casual", F.lit(False)).alias("casual"),
+            cal.ts_date(F.col("started_at")).alias("date_key"))
+        dates = _add_by_date(started.groupBy("date_key", *trip).agg(*flags), f"{out}/seen", batch_id)
+        if dates:
+            seen = _rows_of_dates(spark, f"{out}/seen", dates, _TRIP).groupBy("date_key", *trip).agg(*flags)
+            _replace_dates(seen.groupBy("date_key", "station_id", "hour_start").agg(
+                F.count("*").alias("trips_started"), F.count_if("member").alias("member_trips"),
+                F.count_if("casual").alias("casual_trips")), f"{out}/counts")
+
+    return run_batches(stream_parquet(spark, trips_path, max_files), f"{out}/_checkpoint", available_now, trigger,
+                       "append", batch)
 
 
 def feature_serving(spark: SparkSession, snapshots_path: str, out: str, available_now: bool = True,
@@ -217,49 +266,53 @@ def hourly_availability_result(spark: SparkSession, out: str, delay_seconds: int
     return hours.join(dropped, ["date_key", "hour_key"], "left").fillna(0, ["dropped_rows"])
 
 
-def _alert_state(b, d):
+_SNAPSHOT = "station_id string, ts timestamp, bikes long, docks long"
+
+
+def _alert_state(b: Column, d: Column) -> Column:
     return (F.when((b == 0) & (d > 0), F.lit("empty")).when((d == 0) & (b > 0), F.lit("full")).otherwise(F.lit("ok")))
 
 
 def station_alerts(spark: SparkSession, snapshots_path: str, out: str, available_now: bool = True,
                    trigger: str = DEFAULT_TRIGGER, max_files: int | None = None):
-    """Alert when a station runs out of bikes or free docks, late rows in their time place.
+    """Follow when stations run out of bikes or free docks, late rows in their time place.
 
-    Installed timed rows are kept per batch; for each station in a batch the
-    alerts from its earliest new time on are recomputed, seeded with its last
-    earlier row, and replace the stored ones.
+    Installed timed rows are stored by date. A batch reads the dates it has rows
+    of, and replaces their ``changes``: the rows whose state differs from the
+    one before, and the first row of each station's day with the state that
+    the day ends in. ``alerts_so_far`` joins the days, so a late row costs its
+    own date only.
     """
-    rows_path, alerts_path = f"{out}/rows", f"{out}/alerts"
-    order = ["ts", "bikes", "docks"]
+    day = Window.partitionBy("date_key", "station_id")
+    in_order = day.orderBy("ts", F.col("bikes").asc_nulls_last(), F.col("docks").asc_nulls_last())
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.filter((F.col("is_installed") == 1) & F.col("last_updated").isNotNull()).select(
-            "station_id", F.timestamp_seconds("last_updated").alias("ts"),
-            F.col("num_bikes_available").alias("bikes"), F.col("num_docks_available").alias("docks"),
-        ).checkpoint()
-        new.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-        stored = spark.read.parquet(rows_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        start = new.groupBy("station_id").agg(F.min("ts").alias("__from"))
-        marked = stored.join(start, "station_id")
-        region = marked.filter(F.col("ts") >= F.col("__from")).drop("__from")
-        seeds = latest_per_key(marked.filter(F.col("ts") < F.col("__from")), ["station_id"], order, ["ts", "bikes", "docks"])
-        seq = region.withColumn("__seed", F.lit(False)).unionByName(seeds.withColumn("__seed", F.lit(True)))
-        seq = seq.withColumn("state", _alert_state(F.col("bikes"), F.col("docks")))
-        nb = neighbour_values(seq, "station_id", day_chunk(F.col("ts")), order, ["state"], direction="previous", prefix="prev_")
-        alerts = nb.filter(~F.col("__seed") & F.col("state").isin("empty", "full") &
-                           (F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state"))))
-        fresh = alerts.select("station_id", F.col("ts").alias("alert_time"), "state",
-                              F.col("bikes").cast("long").alias("bikes_available"), F.col("docks").cast("long").alias("docks_available"))
-
-        def replace_from(old: DataFrame, new_alerts: DataFrame) -> DataFrame:
-            o = old.join(start, "station_id", "left").filter(F.col("__from").isNull() | (F.col("alert_time") < F.col("__from")))
-            return o.drop("__from").unionByName(new_alerts).dropDuplicates(["station_id", "alert_time", "state"])
-
-        upsert_station = fresh.unionByName(
-            start.select("station_id", F.lit(None).cast("timestamp").alias("alert_time"), F.lit(None).cast("string").alias("state"),
-                         F.lit(None).cast("long").alias("bikes_available"), F.lit(None).cast("long").alias("docks_available")))
-        upsert(spark, upsert_station, alerts_path, ["station_id"],
-               combine=lambda o, n: replace_from(o.filter(F.col("state").isNotNull()), n.filter(F.col("state").isNotNull())))
+        rows = df.filter((F.col("is_installed") == 1) & F.col("last_updated").isNotNull()).select(
+            "station_id", F.timestamp_seconds("last_updated").alias("ts"), F.col("num_bikes_available").cast("long").alias("bikes"),
+            F.col("num_docks_available").cast("long").alias("docks"), cal.utc_date(F.col("last_updated")).alias("date_key"))
+        dates = _add_by_date(rows, f"{out}/rows", batch_id)
+        if dates:
+            stored = _rows_of_dates(spark, f"{out}/rows", dates, _SNAPSHOT).drop("batch_id")
+            stored = stored.withColumn("state", _alert_state(F.col("bikes"), F.col("docks")))
+            stored = stored.withColumn("before", F.lag("state").over(in_order)).withColumn(
+                "at_end", F.last("state").over(in_order.rowsBetween(0, Window.unboundedFollowing)))
+            _replace_dates(stored.filter("before is null or before != state"), f"{out}/changes")
 
     return run_batches(stream_parquet(spark, snapshots_path, max_files), f"{out}/_checkpoint", available_now, trigger,
-                "append", batch)
+                       "append", batch)
+
+
+def alerts_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """One row each time a station became empty or full, over all batches so far.
+
+    Only the first rows of station-days are ordered over a station's whole history.
+    """
+    changes = spark.read.parquet(f"{out}/changes")
+    over_days = F.lag("at_end").over(Window.partitionBy("station_id").orderBy("date_key"))
+    opening = changes.filter("before is null").withColumn("before", over_days)
+    changes = changes.filter("before is not null").unionByName(opening)
+    alerts = changes.filter("state != 'ok' and not before <=> state")
+    return alerts.groupBy("station_id", F.col("ts").alias("alert_time"), "state").agg(
+        F.min(F.struct("bikes", "docks")).alias("first")
+    ).select("station_id", "alert_time", "state", F.col("first.bikes").alias("bikes_available"),
+             F.col("first.docks").alias("docks_available"))
