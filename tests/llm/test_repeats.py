@@ -65,6 +65,20 @@ def test_byte_strings(spark, corpus):
         assert bytes(got[i].kept) == kept and got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark, corpus):
+    """Ids say nothing here: some are null, the others shared; many rows are equal in everything."""
+    texts = [t for _, t in corpus] + [corpus[5][1]] * 30
+    docs = spark.createDataFrame([(None if i % 3 else i % 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for remove, window, split in ((remove_repeated_passages, 35, bytes.split), (remove_repeated_strings, 200, bytes)):
+        tokens = [tuple(split((t or "").encode())) for t in texts]
+        wanted = Counter()
+        for i, (own, gone) in enumerate(zip(tokens, brute_force(tokens, window))):
+            kept = [w for w, g in zip(own, gone) if not g]
+            kept = b" ".join(kept) if split is bytes.split else bytes(kept)
+            wanted[None if i % 3 else i % 2, sum(gone), hashlib.sha256(kept).hexdigest()] += 1
+        assert Counter((r.doc_id, r.n_removed, r.kept_sha256) for r in remove(docs.repartition(5)).collect()) == wanted
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0 and remove_repeated_strings(docs).count() == 0

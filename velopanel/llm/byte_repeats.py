@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.llm.repeats import as_bytes, covered, repeated_runs, texts_with_runs
+from velopanel.llm.repeats import as_bytes, covered, repeated_runs, texts_with_runs, with_key
 from velopanel.llm.tokens import sha256
 from velopanel.sources.tables import read_table
 
-#: Bytes in a repeated string, and in the prefix by which suffixes are dealt out.
+#: Bytes in a repeated string, and in the prefix that groups strings before they are sorted.
 WINDOW, PREFIX = 200, 16
 
 
@@ -23,15 +23,16 @@ def _bytes(text: bytes) -> np.ndarray:
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) and its hash.
 
-    Sampled splitters deal suffixes out by their leading bytes, each partition
-    sorts its own, and equal neighbours, also across partitions, are repeats.
+    Sampled splitters deal strings out by a fingerprint of one of their 16-byte
+    parts, each partition sorts its own by fingerprints, and equal neighbours,
+    also across partitions, are repeats.
     Every byte covered by ``window`` bytes that start more than once goes;
     matches never cross documents. A null text is empty. What remains may cut a
-    multi-byte character, so it is binary. Rows with one ``doc_id`` must hold
-    one text; rows without an id stay whole.
+    multi-byte character, so it is binary. Every row is compared with all others,
+    also rows without an id, with a repeated id, or equal to another row.
     """
-    docs = as_bytes(docs)
-    runs = repeated_runs(docs.filter("doc_id is not null"), _bytes, window, PREFIX)
+    docs = with_key(as_bytes(docs))
+    runs = repeated_runs(docs, _bytes, window, PREFIX)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -234,10 +234,12 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_runs(docs: DataFrame, encode: Callable[[bytes], np.ndarray], window: int, lead: int) -> DataFrame:
     """``doc_id`` and ``runs``: the places of all windows that start more than once.
 
-    ``docs`` has ``doc_id`` and ``text`` (binary, no nulls); ``encode`` turns a
-    text into an array of symbols. Documents without a repeat have no row.
+    ``docs`` has ``key`` and ``text`` (binary, no nulls), as ``with_key`` makes
+    them; ``encode`` turns a text into an array of symbols. The result names keys
+    as ``doc_id``. Documents without a repeat have no row.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.col("key").alias("doc_id"), "text")
     folder = new_run_dir(spark, "repeats")
 
     def stored(rows: DataFrame, compare: Callable, name: str, order: tuple[str, ...], schema: str) -> DataFrame:
@@ -246,7 +248,7 @@ def repeated_runs(docs: DataFrame, encode: Callable[[bytes], np.ndarray], window
         return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
     found = [stored(docs.mapInArrow(_runs(encode, window, lead), ROW), _mark, "runs", _FIELDS, MARKED)]
-    places = found[0].filter("open").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    places = found[0].filter("open").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     texts = docs.join(places, "doc_id").mapInArrow(_texts_of_runs(encode, window, lead), TEXT)
     for size in (window // 8 + 1, 1):
         compare = _sort_windows(encode(b"").dtype, window, size)
@@ -258,7 +260,7 @@ def repeated_runs(docs: DataFrame, encode: Callable[[bytes], np.ndarray], window
     places = edges.filter("size(at) > 1").select(F.inline("at"))
     for marked in (*found, shared):
         places = places.union(marked.filter("repeats").select("doc_id", "place"))
-    return places.groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
+    return places.groupBy("doc_id").agg(F.collect_set("place").alias("runs"))
 
 
 def covered(runs: np.ndarray | None, size: int, window: int) -> np.ndarray:
@@ -272,8 +274,17 @@ def covered(runs: np.ndarray | None, size: int, window: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``key``, a hash of id and text: rows without an id, or with one id but other texts, stay apart.
+
+    Rows that are equal in both share a key, and the places of their repeats.
+    """
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def texts_with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    """``doc_id``, ``text`` and the ``runs`` found under the row's ``key``."""
+    return docs.join(runs.withColumnRenamed("doc_id", "key"), "key", "left").select("doc_id", "text", "runs")
 
 
 def as_bytes(docs: DataFrame, whole: bool = False) -> DataFrame:

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from velopanel.llm.repeats import as_bytes, covered, repeated_runs, texts_with_runs
+from velopanel.llm.repeats import as_bytes, covered, repeated_runs, texts_with_runs, with_key
 from velopanel.llm.tokens import sha256, word_codes
 from velopanel.sources.tables import read_table
 
-#: Words in a window, and in the prefix that groups suffixes into subtrees.
+#: Words in a window, and in the prefix that groups windows before they are sorted.
 WINDOW, PREFIX = 35, 4
 
 
@@ -23,16 +23,18 @@ def _words(text: bytes) -> np.ndarray:
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, ``kept`` (the remaining text) and its hash.
 
-    Words are separated by ASCII white space. The suffixes of all texts form a
-    tree of word prefixes. It is cut into subtrees by prefixes whose length
-    varies: ``PREFIX`` words where that leaves a suffix alone, else as many as
-    tell the suffixes apart, up to ``window``. A node that deep with two or
-    more suffixes below it is a repeated passage; every word it covers goes, in
-    all its places. Null and blank texts have no words. Rows with one
-    ``doc_id`` must hold one text; rows without an id stay whole.
+    Words are separated by ASCII white space. Every word covered by ``window``
+    words that also start anywhere else goes, in all its places. No suffix tree
+    is built: windows are grouped by a prefix of ``PREFIX`` words, and only where
+    that prefix occurs again are they sorted, in groups cut by longer prefixes
+    where one is too large. Equal neighbours are what a tree would hold as a
+    node so deep with two suffixes below it.
+
+    Null and blank texts have no words. Every row is compared with all others,
+    also rows without an id, with a repeated id, or equal to another row.
     """
-    docs = as_bytes(docs)
-    runs = repeated_runs(docs.filter("doc_id is not null"), _words, window, PREFIX)
+    docs = with_key(as_bytes(docs))
+    runs = repeated_runs(docs, _words, window, PREFIX)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
