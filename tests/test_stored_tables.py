@@ -64,7 +64,9 @@ def test_archive_folders_by_source_feed_and_hour(spark, warehouse):
     systems = spark.createDataFrame([(0, "north"), (1, "south")], "system_id long, system_code string")
     root = warehouse.path("raw_archive")
     pipeline.ingest_feed_records(spark.createDataFrame(rows, SCHEMA), systems, root)
-    assert os.path.isdir(f"{root}/source=north/feed=en_station_status/hour=2025-03-01T22")
+    for r in archive.read_archive(spark, root).select("raw_path", "_metadata.file_path").collect():
+        folders = [name.split("=")[1] for name in r.file_path.split("/") if "=" in name]
+        assert "/".join(folders) == os.path.dirname(r.raw_path)
     read = archive.read_archive(spark, root, "2025-03-01 23:00:00", "2025-03-02 01:00:00")
     assert {(r.record_id, r.payload) for r in read.collect()} == {(i, rows[i][4]) for i in (1, 2, 3)}
     plan = read._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,9 @@
 
 Every fetched body is stored verbatim (UTF-8 string column) with its record
 id, endpoint, fetch time and logical ``raw_path``
-(``source/feed/YYYY/MM/DD/HH/payload_YYYYMMDDTHHMMSSZ.json``). Writes append
+(``source/feed/YYYY/MM/DD/HH/payload_YYYYMMDDTHHMMSSZ.json``). It lies below the
+folders of that path, level by level, named ``source=``, ``feed=``, ``year=``,
+``month=``, ``day=`` and ``hour=``. Writes append
 new files and never replace archived ones, so two fetches sharing a
 ``raw_path`` are both kept.
 
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from velopanel.functions import calendar as cal
 from velopanel.functions import feeds
 
-FOLDERS = ["source", "feed", "hour"]
+FOLDERS = ["source", "feed", "year", "month", "day", "hour"]
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("system_id", T.LongType()),
@@ -31,22 +33,24 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("fetch_hour", T.TimestampType()),
     T.StructField("source", T.StringType()),
     T.StructField("feed", T.StringType()),
-    T.StructField("hour", T.StringType()),
+    *[T.StructField(name, T.StringType()) for name in FOLDERS[2:]],
 ])
 
 
-def hour_folder(ts: Column) -> Column:
-    """UTC hour of an instant as ``YYYY-MM-DDTHH``; the text sorts by time."""
-    return F.translate(F.substring(cal.utc_text(F.unix_seconds(ts)), 1, 13), " ", "T")
+def hour_text(ts: Column) -> Column:
+    """UTC hour of an instant as ``YYYY-MM-DD HH``; the text sorts by time."""
+    return F.substring(cal.utc_text(F.unix_seconds(ts)), 1, 13)
 
 
 def archive_rows(payloads_with_source: DataFrame) -> DataFrame:
     """Archive layout of fetched payloads that carry their system ``source`` code."""
+    folders = F.split(hour_text(F.col("fetched_at")), "[- ]")
     return payloads_with_source.select(
         "record_id", "system_id", "endpoint", "fetched_at",
         feeds.archive_path(F.col("source"), F.col("endpoint"), F.col("fetched_at")).alias("raw_path"),
         "payload", cal.ts_hour_start(F.col("fetched_at")).alias("fetch_hour"),
-        "source", feeds.feed_name(F.col("endpoint")).alias("feed"), hour_folder(F.col("fetched_at")).alias("hour"),
+        "source", feeds.feed_name(F.col("endpoint")).alias("feed"),
+        *[folders[i].alias(name) for i, name in enumerate(FOLDERS[2:])],
     )
 
 
@@ -65,12 +69,13 @@ def read_archive(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     record id, endpoint and fetch time.
     """
     df = spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
+    folder_hour = F.concat("year", F.lit("-"), "month", F.lit("-"), "day", F.lit(" "), "hour")
     if start is not None:
         start_ts = F.lit(start).cast("timestamp")
-        df = df.filter((F.col("hour") >= hour_folder(start_ts)) & (F.col("fetch_hour") >= start_ts))
+        df = df.filter((folder_hour >= hour_text(start_ts)) & (F.col("fetch_hour") >= start_ts))
     if end is not None:
         end_ts = F.lit(end).cast("timestamp")
-        df = df.filter((F.col("hour") <= hour_folder(end_ts)) & (F.col("fetch_hour") < end_ts))
+        df = df.filter((folder_hour <= hour_text(end_ts)) & (F.col("fetch_hour") < end_ts))
     return df
 
 
