@@ -368,12 +368,13 @@ def demand_forecast_publish(spark: SparkSession, root: str, model_dir: str | Non
     )
 
 
-def trip_demand_forecast_train(spark: SparkSession, root: str) -> DataFrame:
-    s = _silver(spark, root)
-    fp = gold.fact_station_hourly_target_proxy(s)
+def trip_demand_forecast_train(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Train on observed trips; ``model_dir`` also gets the test error next to that of a proxy-trained model."""
+    fa, fp = _fact_av(spark, root), _fact_px(spark, root)
+    model_dir = model_dir or new_run_dir(spark, "trip_demand_model")
     mart = trips.trip_target_training(gold.mart_station_hourly_target_training(fp), _trips(spark, root))
-    preds, _ = models.train_demand_model(spark, mart, gold.fact_station_availability(s), fp,
-                                         new_run_dir(spark, "trip_demand_model"), label="trips_started")
+    preds, _ = models.train_demand_model(spark, mart, fa, fp, model_dir, label="trips_started")
+    models.compare_test_errors(preds, demand_forecast_train(spark, root), f"{model_dir}/against_proxy_model")
     return preds
 
 

@@ -132,6 +132,22 @@ def train_demand_model(spark: SparkSession, mart: DataFrame, fact_av: DataFrame,
     return scored.drop("baseline"), metrics
 
 
+def compare_test_errors(own: DataFrame, other: DataFrame, path: str) -> DataFrame:
+    """Store the mean absolute error of two sets of test predictions, both against the ``actual`` of ``own``.
+
+    One row: ``test_mae``, ``other_mae`` and ``test_rows``, over the station-hours that both predict.
+    """
+    key = ["station_id", "date_key", "hour_key"]
+    both = own.join(other.select(*key, F.col("predicted").alias("other")), key)
+    errors = both.agg(
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("test_mae"),
+        F.avg(F.abs(F.col("other") - F.col("actual"))).alias("other_mae"),
+        F.count(F.lit(1)).alias("test_rows"),
+    )
+    errors.write.mode("overwrite").parquet(path)
+    return own.sparkSession.read.parquet(path)
+
+
 def score_hours(spark: SparkSession, wanted: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str) -> DataFrame:
     """The saved model's ``prediction`` for stations and hours, from what was known at each row's ``event_timestamp``."""
     model = PipelineModel.load(f"{model_dir}/model")
