@@ -497,6 +497,26 @@ loaded as (
 
 BRONZE_LOAD_STATUS = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + "," + LOADED_STATUS_CTE + "\nselect * from loaded"
 
+PAYLOAD_PROFILE = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + """
+select record_id, system_id, endpoint, coalesce(json_type(j) = 'OBJECT', false) as parsed,
+  case when not parsed then 'other' when lu_type is null then 'absent' when lu_type = 'NULL' then 'null'
+       when lu_type in ('BIGINT', 'UBIGINT') then 'integer' when lu_type = 'VARCHAR' then 'text' else 'other' end as time_kind,
+  case when not parsed then 'other' when json_type(j, '$.data') is null then 'absent'
+       when json_type(j, '$.data') = 'NULL' then 'null' when station_count = 0 then 'empty' else 'stations' end as data_kind,
+  station_count, cast(floor((epoch_us(fetched_at) - last_updated * 1000000) / 1000000) as bigint) as lag_seconds
+from env_times"""
+
+BRONZE_SCHEMA_INFER = "with " + PAYLOAD_ENVELOPE_CTE.lstrip() + "," + LOADED_STATUS_CTE + """,
+keyed as (select last_updated, s, unnest(json_keys(s)) as field from st),
+kinds as (
+  select field, last_updated, case json_type(s -> field) when 'VARCHAR' then 'string' when 'BIGINT' then 'integer'
+    when 'UBIGINT' then 'integer' when 'DOUBLE' then 'number' when 'NULL' then null else lower(json_type(s -> field)) end as kind
+  from keyed
+)
+select field, count(*) as entries, count(kind) as non_null,
+  list_sort(coalesce(list(distinct kind) filter (kind is not null), [])) as kinds, min(last_updated) as first_seen
+from kinds group by field"""
+
 # Gold over station_snapshots plus every loaded status row appended as it is.
 BRONZE_ALL_CTE = """
 bronze_all as (
@@ -639,6 +659,8 @@ REFERENCE_SQL = {
     "feed_endpoint_coverage": FEED_ENDPOINT_COVERAGE,
     "ingest_feed_records": INGEST_FEED_RECORDS,
     "bronze_parent_rows": BRONZE_PARENT_ROWS,
+    "bronze_schema_infer": BRONZE_SCHEMA_INFER,
+    "payload_profile": PAYLOAD_PROFILE,
     "bronze_load_status": BRONZE_LOAD_STATUS,
     "batch_refresh_end_to_end": APPENDED_TRAINING_MART,
     "incremental_gold_refresh": APPENDED_TRAINING_MART,
