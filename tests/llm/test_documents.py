@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,19 @@ def test_texts_without_a_language(spark):
     assert language.learn_languages(docs_of(spark, [])).languages == []
 
 
+def test_every_language_is_learned_and_calibrated(spark):
+    """A table sorted by language, a language of single letters, and one text that makes up most rows."""
+    rng = random.Random(2)
+    texts = lambda letters, n: [" ".join("".join(rng.choices(letters, k=6)) for _ in range(30)) for _ in range(n)]
+    rows = [("aa", t) for t in texts("abcd", 600)] + [("bb", t) for t in texts("mnop", 300)] + [("bb", "mon pop")] * 2000 + [("cc", "ж")] * 3
+    labelled = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    models = language.learn_languages(labelled)
+    assert models.languages == ["aa", "bb", "cc"] and np.isfinite(models.limits).all()
+    assert [models.classify(t)[0] for t in ("dacb abba", "pomp", "ж")] == ["aa", "bb", "cc"]
+    again = language.learn_languages(labelled.repartition(7))
+    assert again.sharpness == models.sharpness and np.allclose(again.limits, models.limits)
+
+
 def test_small_language_beside_a_very_large_one(spark):
     """The large one has over two million runs of characters, each more frequent than any of the small one."""
     rng = random.Random(8)

@@ -17,8 +17,8 @@ from velopanel.sources.tables import read_table
 
 #: Characters in the longest context and the next one, and the models' discount.
 ORDER, DISCOUNT = 4, 0.75
-#: Texts used to calibrate.
-CALIBRATION_TEXTS = 2_000
+#: Texts of each language used to calibrate, about.
+CALIBRATION_TEXTS = 250
 _CHUNK = 2_000_000
 _LETTERS: list[np.ndarray] = []
 #: The tables that this process built last, by the folder of their counts.
@@ -66,7 +66,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = grams(characters(text.as_py())[0])
+            codes, letters = characters(text.as_py())
+            if letters and codes.size < ORDER:
+                codes = np.pad(codes, (ORDER - codes.size, 0), constant_values=32)
+            found = grams(codes)
             waiting.setdefault(lang, []).append(found)
             size[lang] = size.get(lang, 0) + found.size
             if size[lang] > _CHUNK:
@@ -195,8 +198,9 @@ def _entropies(models: LanguageModels):
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Models of every ``lang`` from all labelled texts; rows lacking either are left out.
 
-    Runs are counted over all texts, and the models hold every one of them. At
-    most ``CALIBRATION_TEXTS`` texts set the limits beyond which a text is rejected.
+    Runs are counted over all texts, and the models hold every one of them. About
+    ``CALIBRATION_TEXTS`` different texts of each language, drawn by a hash, set
+    the limits beyond which a text is rejected.
     """
     spark, path = labelled.sparkSession, f"{new_run_dir(labelled.sparkSession, 'languages')}/counts"
     labelled = labelled.select("lang", "text").dropna()
@@ -205,9 +209,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModels:
     counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).write.parquet(path)
     names = spark.read.schema(schema).parquet(path).select("lang").distinct().collect()
     models = LanguageModels(path, sorted(r.lang for r in names))
-    sample = labelled.filter(F.xxhash64("text") % 8 == 0).limit(CALIBRATION_TEXTS).collect()
-    sample = spark.createDataFrame(sample, "lang string, text string")
-    known = sample.mapInArrow(_entropies(models), "lang long, entropy array<double>").collect()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("texts") < CALIBRATION_TEXTS << 20
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").distinct()
+    known = sorted(sample.mapInArrow(_entropies(models), "lang long, entropy array<double>").collect())
     models.calibrate(np.array([r.lang for r in known], int), np.array([r.entropy for r in known]))
     return models
 
