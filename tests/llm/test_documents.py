@@ -68,6 +68,20 @@ def test_pairs_that_are_just_similar_enough(spark):
     assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2] == []
 
 
+def test_pairs_in_one_large_bucket(spark, monkeypatch):
+    """All texts share one bucket, most of them differ from its leaders, and none of the pairs is missed."""
+    buckets_of = near_duplicates.buckets_of
+    one = F.array(F.lit(1).cast("long"))
+    monkeypatch.setattr(near_duplicates, "buckets_of", lambda signed: buckets_of(signed.withColumn("bands", one)))
+    monkeypatch.setattr(near_duplicates, "TILE", 7, raising=False)
+    rng, texts = random.Random(3), []
+    for _ in range(30):
+        text = sentence(rng, 100)
+        texts += [text, text + " more"]
+    found = near_duplicates.near_duplicate_classes(docs_of(spark, enumerate(texts))).collect()
+    assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2] == []
+
+
 def test_classes_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)

@@ -24,9 +24,10 @@ BANDS, ROWS = 24, 4
 #: them about half, so that a large group of near copies still matches.
 COUNTER_BITS, COMMON = 17, 0.01
 #: Texts first meet the leader of each bucket. Of those that are still in different
-#: classes, all meet in buckets of up to SMALL_BUCKET texts; in larger ones each
-#: meets LEADERS others, which is about as many.
-SMALL_BUCKET, LEADERS = 16, 8
+#: classes, all meet in buckets of up to SMALL_BUCKET texts. In larger ones each
+#: meets LEADERS others, and then every text of another class that is left, in
+#: tiles of about TILE texts a side.
+SMALL_BUCKET, LEADERS, TILE = 16, 8, 512
 _CHUNK = 60_000
 
 
@@ -197,6 +198,64 @@ def all_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
+def tiles(large: DataFrame) -> DataFrame:
+    """Which texts of each bucket to compare with which others, so that all pairs of two classes meet.
+
+    The texts outside a bucket's largest class are compared with all of its texts.
+    Either side is dealt out in parts, and each two parts make a tile, so no
+    task holds a whole bucket.
+    """
+    sizes = large.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("texts"))
+    parts = F.ceil(F.col("texts") / TILE).alias("parts")
+    outer_parts = F.ceil((F.col("texts") - F.col("main.n")) / TILE).alias("outer_parts")
+    sizes = sizes.select("bucket", F.col("main.class_id").alias("largest"), parts, outer_parts)
+    rows = large.drop("texts").join(sizes, "bucket")
+    dealt = lambda number: F.pmod(F.xxhash64("doc_id"), F.col(number))
+    each = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+    own = ["bucket", "doc_id", "class_id"]
+    every = rows.select(*own, F.lit(False).alias("outer"), dealt("parts").alias("part"), each("outer_parts").alias("outer_part"))
+    outer = rows.filter("class_id != largest").select(
+        *own, F.lit(True).alias("outer"), each("parts").alias("part"), dealt("outer_parts").alias("outer_part")
+    )
+    return every.union(outer)
+
+
+def _links_in_tile(weights: np.ndarray):
+    """One link between any two classes of a tile that have similar texts."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        sets = [shingles(text.as_py()) for text in tile["text"]]
+        sizes = np.array([codes.size for codes, _ in sets])
+        codes, counts = (np.concatenate(x) for x in zip(*sets))
+        weight = _weigh(codes, counts, weights)
+        distinct, codes = np.unique(codes, return_inverse=True)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        total = np.add.reduceat(weight, starts)
+        ids, classes, outer = (tile[name].to_numpy() for name in ("doc_id", "class_id", "outer"))
+        inner = np.flatnonzero(~outer)
+        held = np.repeat(~outer, sizes)
+        codes_in, weight_in, starts_in = codes[held], weight[held], np.cumsum(sizes[inner]) - sizes[inner]
+        found, theirs = set(), np.zeros(distinct.size)
+        for i in np.flatnonzero(outer) if inner.size else ():
+            own = slice(starts[i], ends[i])
+            theirs[codes[own]] = weight[own]
+            met = theirs[codes_in]
+            shared = np.add.reduceat(np.minimum(weight_in, met), starts_in)
+            both = np.add.reduceat((met > 0).astype(np.int64), starts_in)
+            theirs[codes[own]] = 0
+            alike = shared >= SIMILARITY * (total[inner] + total[i] - shared)
+            alike |= both >= SIMILARITY * (sizes[inner] + sizes[i] - both)
+            near = inner[alike & (classes[inner] != classes[i])]
+            near = near[np.unique(classes[near], return_index=True)[1]]
+            found.update((max(ids[i], ids[j]), min(ids[i], ids[j])) for j in near)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return run
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id linked with it over any number of links.
 
@@ -232,8 +291,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Texts are sets of five-word shingles, weighted by count and inverse document
     frequency. Equal texts are reduced to one before anything else. Improved
     consistent weighted sampling gives each text 96 samples in 24 bands; texts
-    that share a band are compared, and a Jaccard similarity of 0.8 or more,
-    weighted or not, links them. Classes are what links connect, named by their smallest id.
+    that share a band are compared, unless links join them already, and a Jaccard
+    similarity of 0.8 or more, weighted or not, links them. Classes are what links connect, named by their smallest id.
     A text without words, null included, is a class of its own.
     """
     spark = docs.sparkSession
@@ -255,13 +314,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         compared = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
         return compared.select("a", "b", "one", "other").mapInArrow(_similar(weights), "a long, b long")
 
+    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+
+    def split_buckets(classes: DataFrame, name: str) -> DataFrame:
+        return stored(buckets_of(first.join(classes, "doc_id", "left").select("doc_id", class_id, "bands")), name)
+
     alone = buckets_of(first.withColumn("class_id", F.col("doc_id")))
     classes = connected(links(pairs_with_leaders(alone, 1), "1"))
-    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-    shared = stored(buckets_of(first.join(classes, "doc_id", "left").select("doc_id", class_id, "bands")), "shared")
-    small = F.col("texts") <= SMALL_BUCKET
+    shared, small = split_buckets(classes, "shared"), F.col("texts") <= SMALL_BUCKET
     pairs = all_pairs(shared.filter(small)).union(pairs_with_leaders(shared.filter(~small), LEADERS)).distinct()
     classes = connected(links(pairs, "2").union(classes.toDF("a", "b").filter("a > b")))
+    left = stored(tiles(split_buckets(classes, "left").filter(~small)), "tiles")
+    if not left.isEmpty():
+        more = left.join(texts, "doc_id").groupBy("bucket", "part", "outer_part")
+        more = more.applyInArrow(_links_in_tile(weights), "a long, b long")
+        classes = connected(more.union(classes.toDF("a", "b").filter("a > b")))
     named = first.select("print", "doc_id").join(classes, "doc_id", "left")
     named = named.select("print", F.coalesce("class_id", "doc_id").alias("class_id"))
     member = signed.select("doc_id", "print").join(named, "print").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
