@@ -68,8 +68,9 @@ def test_pairs_that_are_just_similar_enough(spark):
     assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2] == []
 
 
-def test_pairs_in_one_large_bucket(spark, monkeypatch):
-    """All texts share one bucket, most of them differ from its leaders, and none of the pairs is missed."""
+@pytest.fixture
+def pairs_in_one_bucket(spark, monkeypatch):
+    """Texts 2n and 2n + 1 are near copies; all texts share one bucket, and most of them differ from its leaders."""
     buckets_of = near_duplicates.buckets_of
     one = F.array(F.lit(1).cast("long"))
     monkeypatch.setattr(near_duplicates, "buckets_of", lambda signed: buckets_of(signed.withColumn("bands", one)))
@@ -78,10 +79,19 @@ def test_pairs_in_one_large_bucket(spark, monkeypatch):
     for _ in range(30):
         text = sentence(rng, 100)
         texts += [text, text + " more"]
-    found = near_duplicates.near_duplicate_classes(docs_of(spark, enumerate(texts))).collect()
+    return docs_of(spark, enumerate(texts))
+
+
+def test_pairs_in_one_large_bucket(pairs_in_one_bucket):
+    found = near_duplicates.near_duplicate_classes(pairs_in_one_bucket).collect()
     assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2] == []
 
 
+def test_one_text_of_each_pair_stays(spark, small_root, pairs_in_one_bucket):
+    kept = corpus_pipeline.one_of_each_class(spark, pairs_in_one_bucket, small_root).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
+
+
 def test_classes_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)
