@@ -28,7 +28,8 @@ COUNTER_BITS, COMMON = 17, 0.01
 #: meets LEADERS others, and then every text of another class that is left, in
 #: tiles of about TILE texts a side.
 SMALL_BUCKET, LEADERS, TILE = 16, 8, 512
-_CHUNK = 60_000
+#: Shingles sampled, and counted, at a time.
+_CHUNK, _COUNTED = 60_000, 1 << 20
 
 
 def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -40,13 +41,18 @@ def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, documents = np.zeros(1 << COUNTER_BITS, np.int64), 0
+    counts, documents, held, size = np.zeros(1 << COUNTER_BITS, np.int64), 0, [], 0
     for batch in batches:
         for text in batch.column(1):
             codes, _ = shingles(text.as_py())
-            if codes.size:
-                documents += 1
-                counts += np.bincount((codes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=counts.size)
+            documents += codes.size > 0
+            held.append((codes >> np.uint64(64 - COUNTER_BITS)).view(np.int64))
+            size += codes.size
+            if size > _COUNTED:
+                counts += np.bincount(np.concatenate(held), minlength=counts.size)
+                held, size = [], 0
+    if held:
+        counts += np.bincount(np.concatenate(held), minlength=counts.size)
     counter = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.append(counter, -1)), pa.array(np.append(counts[counter], documents))], ["counter", "documents"]
@@ -73,8 +79,17 @@ def _weigh(codes: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.nda
     return counts * weights[(codes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
 
 
+def _ordered(ranks: np.ndarray) -> np.ndarray:
+    """Integers that compare like the given 32-bit floats."""
+    bits = ranks.view(np.int32)
+    return bits ^ (bits >> 31 & np.int32(0x7FFFFFFF))
+
+
 class Sampler:
-    """Improved consistent weighted sampling with tables of random variables."""
+    """Improved consistent weighted sampling with tables of random variables.
+
+    Most shingles have weight 1; their ranks are looked up, not computed.
+    """
 
     def __init__(self, samples: int, seed: int = 11):
         rng = np.random.default_rng(seed)
@@ -83,19 +98,22 @@ class Sampler:
         self.c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)
         self.b = rng.random(shape, np.float32)
         self.turns = rng.integers(0, 2**63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.plain = np.stack([_ordered(c - r * (1 - b)) for r, c, b in zip(self.r, self.c, self.b)])
 
     def __call__(self, codes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Samples of each of the weighted sets that begin at ``starts``, one column a set."""
-        log, sizes = np.log(weights).astype(np.float32), np.diff(np.append(starts, codes.size))
+        log, place = np.log(weights).astype(np.float32), np.arange(codes.size)
+        other = np.flatnonzero(log)
         found = np.empty((self.turns.size, starts.size), np.uint64)
         for i, turn in enumerate(self.turns):
-            at = (codes * turn) >> np.uint64(48)
-            r, b = self.r[i][at], self.b[i][at]
-            t = np.floor(log / r + b)
-            rank = self.c[i][at] - r * (t - b + 1)
-            lowest = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, starts), sizes))
-            first = lowest[np.searchsorted(lowest, starts)]
-            found[i] = mix(codes[first] + mix(t[first].astype(np.int64).view(np.uint64)))
+            at = ((codes * turn) >> np.uint64(48)).view(np.int64)
+            rank = self.plain[i].take(at)
+            own = at[other]
+            r, b = self.r[i].take(own), self.b[i].take(own)
+            rank[other] = _ordered(self.c[i].take(own) - r * (np.floor(log[other] / r + b) - b + 1))
+            first = np.minimum.reduceat(rank.astype(np.int64) << 32 | place, starts) & 0xFFFFFFFF
+            step = np.floor(log[first] / self.r[i][at[first]] + self.b[i][at[first]])
+            found[i] = mix(codes[first] + mix(step.astype(np.int64).view(np.uint64)))
         return found
 
 

@@ -154,21 +154,24 @@ def _with_spans(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Counts and all ``spans`` of each text, with those columns of it that ``kept`` has as ``row``.
 
     What is found in each text is stored under a key of its own, since ids may
-    be null or repeated. Words in trusted contexts are joined back by that key.
+    be null or repeated. Words in trusted contexts are joined back by that key;
+    they are stored first, so that where they are few the texts stay in place.
     """
-    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'personal')}/found"
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "personal")
     schema = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
               "found array<struct<start: long, kind: long, end: long, context: string, instance: long>>")
     row = [whole_row(kept)] if kept else []
     rows = docs.select(F.col("doc_id").cast("long"), "text", *row)
     rows = rows.mapInArrow(_scan, schema + (row_type(kept) if kept else ""))
     rows = rows.withColumn("key", F.monotonically_increasing_id())
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(f"{folder}/found")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/found")
     found = rows.select("key", F.inline("found"))
     span = lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))
     more = found.filter("kind = 4").join(trusted_contexts(found), "context", "left_semi")
     more = more.groupBy("key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
+    more.write.parquet(f"{folder}/more")
+    more = spark.read.schema(more.schema).parquet(f"{folder}/more")
     base = F.transform(F.filter("found", lambda x: x["kind"] < 4), span)
     spans = F.when(F.col("more").isNull(), base).otherwise(F.sort_array(F.concat(base, "more")))
     return rows.join(more, "key", "left").withColumn("spans", spans).drop("key", "found", "more")

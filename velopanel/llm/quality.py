@@ -28,7 +28,7 @@ _STRIP = b".,;:!?\"'()[]{}*#$%&|"
 
 def word_features(words: list[bytes]) -> np.ndarray:
     """Hashed distinct words, lower-cased and without punctuation at their ends."""
-    return np.unique(word_codes([w.strip(_STRIP).lower() for w in words]) % np.uint64(FEATURES)).astype(np.int64)
+    return np.unique(word_codes([w.strip(_STRIP).lower() for w in set(words)]) % np.uint64(FEATURES)).astype(np.int64)
 
 
 def votes(text: bytes, words: list[bytes], features: np.ndarray, insults: np.ndarray) -> list[int]:
