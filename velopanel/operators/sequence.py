@@ -2,11 +2,14 @@
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` sends a key's whole history
 to one task. Here the history is cut into chunks (for example UTC days): the
-window runs per (key, chunk), and the first (or last) row of each chunk takes
-its neighbour from a small per-chunk summary, which is itself ordered per key.
-The summary has one row per key and chunk and is built with a map-side
-combined ``max_by``/``min_by`` aggregate, so no task ever holds more than one
-chunk of one key.
+window runs per (key, chunk), and a border row stands for the neighbour outside
+the chunk. Border rows come from a small per-chunk summary, which is itself
+ordered per key. The summary has one row per key and chunk and is built with a
+map-side combined ``max_by``/``min_by`` aggregate, so no task ever holds more
+than one chunk of one key.
+
+Rows are shuffled once, by chunk and a part of the keys. A task thus holds few
+chunks, and a table stored by chunk can be written without another shuffle.
 
 The chunk must not decrease along the order; rows whose chunk is NULL are
 placed in a last chunk of their own, as NULL times sort last.
@@ -20,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "day_number"
+#: Tasks that may share the rows of one chunk.
+CHUNK_PARTS = 32
 LAST_CHUNK = 2**62
 
 
@@ -73,27 +78,19 @@ def neighbour_values(
     sort = [F.col(c).asc_nulls_last() for c in order]
     shift = F.lag if forward else F.lead
 
-    chunked = with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*sort)
-    inner = chunked.withColumn("__edge", shift(F.lit(1)).over(w).isNull())
-    for v in values:
-        inner = inner.withColumn(prefix + v, shift(F.col(v)).over(w))
-
     if borders is None:
         borders = chunk_borders(df, keys, chunk, order, values, direction)
-    wc = Window.partitionBy(*keys).orderBy(CHUNK)
-    summary = borders.select(
-        *[F.col(k).alias(f"__{k}") for k in keys], F.col(CHUNK).alias("__day"), shift(F.struct(*values)).over(wc).alias("__across")
-    )
-    same_chunk = F.col(CHUNK) == F.col("__day")
-    for k in keys:
-        same_chunk &= F.col(k).eqNullSafe(F.col(f"__{k}"))
-    joined = inner.join(summary, same_chunk, "left")
-    for v in values:
-        joined = joined.withColumn(
-            prefix + v, F.when(F.col("__edge"), F.col("__across")[v]).otherwise(F.col(prefix + v))
-        )
-    return joined.drop(CHUNK, "__edge", "__across", "__day", *[f"__{k}" for k in keys])
+    across = shift(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(CHUNK))
+    borders = borders.select(*keys, CHUNK, across.alias("__across")).filter("__across is not null")
+    borders = borders.select(*keys, CHUNK, *[F.col("__across")[v].alias(v) for v in values], F.lit(True).alias("__border"))
+
+    rows = with_chunk(df, chunk).withColumn("__border", F.lit(False)).unionByName(borders, allowMissingColumns=True)
+    part = F.pmod(F.xxhash64(*keys), F.lit(CHUNK_PARTS))
+    rows = rows.withColumn("__part", part).repartition(CHUNK, "__part")
+    outside = F.col("__border").desc() if forward else F.col("__border").asc()
+    w = Window.partitionBy(CHUNK, "__part", *keys).orderBy(outside, *sort)
+    rows = rows.withColumns({prefix + v: shift(F.col(v)).over(w) for v in values})
+    return rows.filter(~F.col("__border")).drop(CHUNK, "__border", "__part")
 
 
 def day_chunk(ts: Column) -> Column:

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velopanel.operators.sequence import CHUNK, LAST_CHUNK, day_chunk, with_chunk
-from velopanel.plans import gold, silver
-from velopanel.plans.pipeline import SILVER_PARTITIONS, Warehouse, read_back, write_table
+from velopanel.plans import gold
+from velopanel.plans.pipeline import SILVER_PARTITIONS, Warehouse, by_date, read_back, silver_by_date, write_table
 
 
 def on_days(date: Column, days: Iterable[int]) -> Column:
@@ -57,9 +57,9 @@ def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, b
     Returns the numbers of the UTC days whose availability, and whose proxies,
     were rewritten. Their lists are bounded by the calendar, not by the data.
     """
-    rows = silver.silver_station_status(batch_bronze)
+    rows = silver_by_date(batch_bronze)
     path = wh.path("silver_station_status")
-    write_table(rows.withColumn("load_batch", F.lit(str(batch_id))), path, SILVER_PARTITIONS, keep_others=True)
+    write_table(rows.withColumn("load_batch", F.lit(str(batch_id))), path, SILVER_PARTITIONS, keep_others=True, together=True)
     stored = spark.read.schema(rows.schema.add("load_batch", "string")).parquet(path)
     new = stored.filter(F.col("load_batch") == str(batch_id)).select(*rows.columns)
     stored = stored.select(*rows.columns)
@@ -72,8 +72,8 @@ def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, b
 
     installed = {r[0] for r in days_of(new.filter("is_installed = 1")).select(CHUNK).distinct().collect()}
     if installed:
-        fa = gold.fact_station_availability(stored.filter(on_days(F.col("status_date"), installed)))
-        write_table(fa, wh.path("fact_station_availability"), "date_key", keep_others=True)
+        fa = gold.fact_station_availability(by_date(stored.filter(on_days(F.col("status_date"), installed)), "status_date"))
+        write_table(fa, wh.path("fact_station_availability"), "date_key", keep_others=True, together=True)
         fa = read_back(spark, wh.path("fact_station_availability"), fa).filter(on_days(F.col("date_key"), installed))
         mart = gold.mart_hourly_demand_from_dims(fa, dt, dh)
         write_table(mart, wh.path("mart_hourly_demand_proxy"), "date_key", keep_others=True)
@@ -86,7 +86,7 @@ def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, b
         ends = read_back(spark, wh.path("station_day_ends"), ends)
         moved |= _following_days(ends, changed)
         fp = gold.proxy_rows(gold.operational(stored.filter(on_days(F.col("status_date"), moved))), day_ends=ends)
-        write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", keep_others=True)
+        write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", keep_others=True, together=True)
         fp = read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp).filter(on_days(F.col("date_key"), moved))
         mart = gold.mart_training_from_dims(fp, dt, dh)
         write_table(mart, wh.path("mart_station_hourly_target_training"), "date_key", keep_others=True)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velopanel.functions import calendar as cal
 from velopanel.operators.latest import earliest_per_key
 from velopanel.operators.sequence import CHUNK
 from velopanel.plans import gold, silver, stations
@@ -34,19 +35,34 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
 
+def by_date(rows: DataFrame, date: str) -> DataFrame:
+    """Rows brought together by date, for a table that is stored by it.
+
+    What is derived from them afterwards, such as fact ids, isn't shuffled.
+    """
+    return rows.hint("rebalance", date)
+
+
+def silver_by_date(bronze: DataFrame) -> DataFrame:
+    """Silver rows brought together by their date."""
+    dated = bronze.select(*payloads.BRONZE_COLUMNS, cal.utc_date(F.col("last_updated")).alias("loaded_date"))
+    return silver.silver_station_status(by_date(dated, "loaded_date"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None, mode: str = "overwrite",
-                keep_others: bool = False) -> None:
+                keep_others: bool = False, together: bool = False) -> None:
     """Write a table in full (or append); with ``keep_others``, replace only the partitions written.
 
     A partitioned write is rebalanced on the first partition column: without
     it every task writes one file per partition value it holds, so files grow
     as tasks times dates. Rebalancing gives each value its own tasks, which
     adaptive execution splits when a value is large and merges when small,
-    so files stay near the advisory size whatever the cluster width.
+    so files stay near the advisory size whatever the cluster width. Rows that
+    are ``together`` already are written as they lie.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
-    if columns:
-        df = df.hint("rebalance", columns[0])
+    if columns and not together:
+        df = by_date(df, columns[0])
     w = df.write.mode(mode).option("compression", "zstd")
     w = w.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if columns:
@@ -65,8 +81,8 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
     Each table is replaced completely, so a second run over the same bronze
     leaves the same tables.
     """
-    s = silver.silver_station_status(bronze)
-    write_table(s.withColumn("load_batch", F.lit(FULL_BATCH)), wh.path("silver_station_status"), SILVER_PARTITIONS)
+    s = silver_by_date(bronze)
+    write_table(s.withColumn("load_batch", F.lit(FULL_BATCH)), wh.path("silver_station_status"), SILVER_PARTITIONS, together=True)
     s = read_back(spark, wh.path("silver_station_status"), s)
 
     dt, dh = gold.dim_time(s), gold.dim_hour(s)
@@ -76,10 +92,10 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
 
     ends = gold.station_day_ends(gold.operational(s))
     write_table(ends, wh.path("station_day_ends"), CHUNK)
-    fa = gold.fact_station_availability(s)
+    fa = gold.fact_station_availability(by_date(s, "status_date"))
     fp = gold.proxy_rows(gold.operational(s), day_ends=read_back(spark, wh.path("station_day_ends"), ends))
-    write_table(fa, wh.path("fact_station_availability"), "date_key")
-    write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key")
+    write_table(fa, wh.path("fact_station_availability"), "date_key", together=True)
+    write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", together=True)
     fa = read_back(spark, wh.path("fact_station_availability"), fa)
     fp = read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp)
 
