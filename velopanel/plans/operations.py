@@ -1,4 +1,9 @@
-"""Operational reports over snapshots: outages, empty/full time, coverage, duplicates, loads, gaps."""
+"""Operational reports over snapshots: outages, empty/full time, coverage, duplicates, loads, gaps.
+
+Where nearly every row has a key of its own, rows are brought together by key
+before they are grouped: grouping them where they are read would hold a whole
+file's keys in memory and save no shuffling.
+"""
 
 from __future__ import annotations
 
@@ -41,8 +46,9 @@ def station_outage_episodes(silver: DataFrame) -> DataFrame:
 
 def station_empty_full_time(fact_availability: DataFrame) -> DataFrame:
     """Seconds per station and UTC day spent empty, full and observed."""
-    timed = fact_availability.filter(F.col("status_timestamp").isNotNull())
-    last_at_time = timed.groupBy("station_id", "status_timestamp").agg(
+    key = ["station_id", "status_timestamp"]
+    timed = fact_availability.filter(F.col("status_timestamp").isNotNull()).select(*key, "bikes_available", "docks_available")
+    last_at_time = timed.repartition(*key).groupBy(*key).agg(
         F.max_by(F.struct("bikes_available", "docks_available"), order_struct(["bikes_available", "docks_available"])).alias("r")
     )
     states = last_at_time.select(
@@ -74,7 +80,8 @@ def station_daily_coverage(snapshots: DataFrame) -> DataFrame:
     """How many of its system's polls on each UTC day include the station."""
     timed = snapshots.filter(F.col("last_updated").isNotNull()).withColumn("date_key", cal.utc_date(F.col("last_updated")))
     system_polls = timed.groupBy("system_id", "date_key").agg(F.count_distinct("last_updated").alias("system_polls"))
-    station_polls = timed.groupBy("station_id", "date_key").agg(
+    by_station = timed.select("station_id", "date_key", "system_id", "last_updated").repartition("station_id", "date_key")
+    station_polls = by_station.groupBy("station_id", "date_key").agg(
         F.first("system_id").alias("system_id"), F.count_distinct("last_updated").alias("station_polls")
     )
     j = station_polls.join(system_polls, ["system_id", "date_key"], "left")
@@ -89,10 +96,10 @@ VALUE_COLUMNS = ["num_bikes_available", "num_docks_available", "is_installed", "
 
 def duplicate_snapshot_report(snapshots: DataFrame) -> DataFrame:
     """Repeated (station_id, last_updated) keys per system and how many disagree."""
-    timed = snapshots.filter(F.col("last_updated").isNotNull())
-    per_key = timed.groupBy("system_id", "station_id", "last_updated").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions")
-    )
+    key = ["system_id", "station_id", "last_updated"]
+    timed = snapshots.filter(F.col("last_updated").isNotNull()).select(*key, *VALUE_COLUMNS).repartition(*key)
+    versions = timed.groupBy(*key, *VALUE_COLUMNS).agg(F.count("*").alias("n"))
+    per_key = versions.groupBy(*key).agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
     return per_key.groupBy("system_id").agg(
         F.sum("n").cast("long").alias("snapshot_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
