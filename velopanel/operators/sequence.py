@@ -17,6 +17,7 @@ placed in a last chunk of their own, as NULL times sort last.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,17 @@ CHUNK = "day_number"
 #: Tasks that may share the rows of one chunk.
 CHUNK_PARTS = 32
 LAST_CHUNK = 2**62
+#: Rows that a task gets to sort or group, on average.
+ROWS_A_TASK = 250_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` to, so that the memory of a task doesn't grow with the table.
+
+    Snapshots shrink to a few bytes each when they are shuffled. Tasks sized by
+    those bytes would get millions of rows. Counting a stored table is cheap.
+    """
+    return max(math.ceil(rows.count() / ROWS_A_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _order_key(order: Sequence[str]) -> Column:
@@ -59,6 +71,7 @@ def neighbour_values(
     direction: str = "previous",
     prefix: str | None = None,
     borders: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``<prefix><value>`` holding each value of the neighbouring row.
 
@@ -68,7 +81,8 @@ def neighbour_values(
     equals ``lag``/``lead`` over ``Window.partitionBy(key).orderBy(order)``.
 
     ``borders`` is a stored result of ``chunk_borders`` over all rows. With it,
-    ``df`` may hold some chunks only, if it holds them whole.
+    ``df`` may hold some chunks only, if it holds them whole. ``tasks`` is the
+    number of tasks to deal the rows to, where Spark shouldn't choose it.
     """
     keys = [key] if isinstance(key, str) else list(key)
     forward = direction == "previous"
@@ -86,7 +100,7 @@ def neighbour_values(
 
     rows = with_chunk(df, chunk).withColumn("__border", F.lit(False)).unionByName(borders, allowMissingColumns=True)
     part = F.pmod(F.xxhash64(*keys), F.lit(CHUNK_PARTS))
-    rows = rows.withColumn("__part", part).repartition(CHUNK, "__part")
+    rows = rows.withColumn("__part", part).repartition(*([tasks] if tasks else []), CHUNK, "__part")
     outside = F.col("__border").desc() if forward else F.col("__border").asc()
     w = Window.partitionBy(CHUNK, "__part", *keys).orderBy(outside, *sort)
     rows = rows.withColumns({prefix + v: shift(F.col(v)).over(w) for v in values})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
 from velopanel.functions import keys
-from velopanel.operators.sequence import chunk_borders, day_chunk, neighbour_values
+from velopanel.operators.sequence import CHUNK, day_chunk, neighbour_values, with_chunk
 
 TRAINING_MART_COLUMNS = [
     "station_id", "date_key", "hour_key", "day_of_week", "day_name", "demand_window",
@@ -92,12 +92,18 @@ COUNTS = ["bikes_available", "docks_available"]
 def station_day_ends(ops: DataFrame) -> DataFrame:
     """The counts of each station's last operational snapshot of each UTC day.
 
-    Snapshots without a time form a last day of their own.
+    Snapshots without a time form a last day of their own. Time, bikes and docks
+    make one number that grows in snapshot order; rows are grouped by hashing
+    and never sorted, which would hold or spill all that a task reads.
     """
-    return chunk_borders(ops, "station_id", day_chunk(F.col("status_timestamp")), SNAPSHOT_ORDER, COUNTS)
+    micros = F.coalesce(F.pmod(F.unix_micros("status_timestamp"), F.lit(86_400_000_000)), F.lit(0))
+    bikes, docks = (F.coalesce(F.col(c).cast("long") + 2**31, F.lit(2**32)) for c in COUNTS)  # NULLs last
+    place = (micros.cast("decimal(38,0)") * F.lit(2**33) + bikes) * F.lit(2**33) + docks
+    rows = with_chunk(ops, day_chunk(F.col("status_timestamp"))).select("station_id", CHUNK, *COUNTS, place.alias("place"))
+    return rows.groupBy("station_id", CHUNK).agg(*[F.max_by(c, "place").alias(c) for c in COUNTS])
 
 
-def with_previous_counts(rows: DataFrame, day_ends: DataFrame | None = None) -> DataFrame:
+def with_previous_counts(rows: DataFrame, day_ends: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Add the station's previous bikes and docks in snapshot order.
 
     Order: time ascending, NULL times last, ties by bikes then docks, NULLs
@@ -106,7 +112,8 @@ def with_previous_counts(rows: DataFrame, day_ends: DataFrame | None = None) ->
     """
     return neighbour_values(
         rows, "station_id", day_chunk(F.col("status_timestamp")), SNAPSHOT_ORDER,
-        COUNTS, direction="previous", prefix="lag_", borders=day_ends,
+        COUNTS, direction="previous", prefix="lag_", tasks=tasks,
+        borders=station_day_ends(rows) if day_ends is None else day_ends,
     )
 
 
@@ -118,9 +125,9 @@ def fact_station_hourly_target_proxy(silver: DataFrame, keep: Sequence[str] = ()
     return proxy_rows(operational(silver), keep)
 
 
-def proxy_rows(ops: DataFrame, keep: Sequence[str] = (), day_ends: DataFrame | None = None) -> DataFrame:
+def proxy_rows(ops: DataFrame, keep: Sequence[str] = (), day_ends: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Proxy fact rows of already filtered operational snapshots."""
-    seq = with_previous_counts(ops, day_ends)
+    seq = with_previous_counts(ops, day_ends, tasks)
     prev_b = F.coalesce(F.col("lag_bikes_available"), F.col("bikes_available"))
     prev_d = F.coalesce(F.col("lag_docks_available"), F.col("docks_available"))
     dep = keys.floored_drop(prev_b, F.col("bikes_available"))
