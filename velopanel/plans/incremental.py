@@ -23,9 +23,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velopanel.operators.sequence import CHUNK, LAST_CHUNK, day_chunk, with_chunk
+from velopanel.operators.sequence import CHUNK, LAST_CHUNK, day_chunk, tasks_for, with_chunk
 from velopanel.plans import gold
-from velopanel.plans.pipeline import SILVER_PARTITIONS, Warehouse, by_date, read_back, silver_by_date, write_table
+from velopanel.plans.pipeline import SILVER_PARTITIONS, Warehouse, availability_by_date, read_back, silver_by_date, write_table
 
 
 def on_days(date: Column, days: Iterable[int]) -> Column:
@@ -72,7 +72,7 @@ def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, b
 
     installed = {r[0] for r in days_of(new.filter("is_installed = 1")).select(CHUNK).distinct().collect()}
     if installed:
-        fa = gold.fact_station_availability(by_date(stored.filter(on_days(F.col("status_date"), installed)), "status_date"))
+        fa = availability_by_date(stored.filter(on_days(F.col("status_date"), installed)))
         write_table(fa, wh.path("fact_station_availability"), "date_key", keep_others=True, together=True)
         fa = read_back(spark, wh.path("fact_station_availability"), fa).filter(on_days(F.col("date_key"), installed))
         mart = gold.mart_hourly_demand_from_dims(fa, dt, dh)
@@ -85,7 +85,8 @@ def refresh_facts(spark: SparkSession, wh: Warehouse, batch_bronze: DataFrame, b
         write_table(ends, wh.path("station_day_ends"), CHUNK, keep_others=True)
         ends = read_back(spark, wh.path("station_day_ends"), ends)
         moved |= _following_days(ends, changed)
-        fp = gold.proxy_rows(gold.operational(stored.filter(on_days(F.col("status_date"), moved))), day_ends=ends)
+        rows = stored.filter(on_days(F.col("status_date"), moved))
+        fp = gold.proxy_rows(gold.operational(rows), day_ends=ends, tasks=tasks_for(rows))
         write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", keep_others=True, together=True)
         fp = read_back(spark, wh.path("fact_station_hourly_target_proxy"), fp).filter(on_days(F.col("date_key"), moved))
         mart = gold.mart_training_from_dims(fp, dt, dh)

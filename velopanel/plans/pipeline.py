@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
 from velopanel.operators.latest import earliest_per_key
-from velopanel.operators.sequence import CHUNK
+from velopanel.operators.sequence import CHUNK, tasks_for
 from velopanel.plans import gold, silver, stations
 from velopanel.sources import archive, payloads
 from velopanel.sources.keyed import exists, read_keyed, upsert
@@ -49,6 +49,13 @@ def silver_by_date(bronze: DataFrame) -> DataFrame:
     return silver.silver_station_status(by_date(dated, "loaded_date"))
 
 
+def availability_by_date(stored: DataFrame) -> DataFrame:
+    """The availability fact of stored silver rows, brought together by date; only what it needs is shuffled."""
+    rows = stored.filter("is_installed = 1").select("station_id", "bikes_available", "docks_available", "status_timestamp", "status_date")
+    hour = cal.utc_hour(F.unix_seconds("status_timestamp"))
+    return gold.fact_station_availability(by_date(rows, "status_date").withColumns({"is_installed": F.lit(1), "status_hour": hour}))
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None, mode: str = "overwrite",
                 keep_others: bool = False, together: bool = False) -> None:
     """Write a table in full (or append); with ``keep_others``, replace only the partitions written.
@@ -92,8 +99,8 @@ def gold_rebuild(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataF
 
     ends = gold.station_day_ends(gold.operational(s))
     write_table(ends, wh.path("station_day_ends"), CHUNK)
-    fa = gold.fact_station_availability(by_date(s, "status_date"))
-    fp = gold.proxy_rows(gold.operational(s), day_ends=read_back(spark, wh.path("station_day_ends"), ends))
+    fa = availability_by_date(s)
+    fp = gold.proxy_rows(gold.operational(s), day_ends=read_back(spark, wh.path("station_day_ends"), ends), tasks=tasks_for(s))
     write_table(fa, wh.path("fact_station_availability"), "date_key", together=True)
     write_table(fp, wh.path("fact_station_hourly_target_proxy"), "date_key", together=True)
     fa = read_back(spark, wh.path("fact_station_availability"), fa)
