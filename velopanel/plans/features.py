@@ -13,6 +13,8 @@ those two counts as hidden tie-breakers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +67,11 @@ def station_hourly_targets(fact_proxy: DataFrame) -> DataFrame:
 
 
 def feature_point_in_time(requests: DataFrame, fact_availability: DataFrame, fact_proxy: DataFrame,
-                          ttl_seconds: int = TTL_SECONDS, matched: bool = False) -> DataFrame:
+                          ttl_seconds: int = TTL_SECONDS, matched: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """For each entity row, the latest availability and target features known at its time.
 
+    ``keep`` names further columns of ``requests`` to carry along.
+
     With ``matched``, columns ``availability_matched`` and ``targets_matched``
     are true where a feature row was found, even if its values are NULL.
     """
@@ -79,7 +83,7 @@ def feature_point_in_time(requests: DataFrame, fact_availability: DataFrame, fac
         FeatureView("targets", targets.withColumns({f: F.lit(True) for f in flags[1]}),
                     TARGET_VALUES + flags[1], tie_break=TARGET_TIES),
     ]
-    entities = requests.select("request_id", "station_id", "event_timestamp")
+    entities = requests.select("request_id", "station_id", "event_timestamp", *keep)
     return point_in_time(entities, views, ttl_seconds=ttl_seconds)
 
 

@@ -17,6 +17,8 @@ input gives the same predictions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -59,57 +61,61 @@ def _calendar_features(df: DataFrame, hour_start: str) -> DataFrame:
     )
 
 
-def feature_rows(entities: DataFrame, fact_av: DataFrame, fact_px: DataFrame, by_hour: DataFrame, by_station: DataFrame,
-                 as_of: str, hour_start: str) -> DataFrame:
-    """Model features for entity rows keyed by ``request_id``, ``station_id`` and an as-of time."""
-    req = entities.select("request_id", "station_id", F.col(as_of).alias("event_timestamp"), hour_start)
-    pit = features.feature_point_in_time(req, fact_av, fact_px, matched=True).withColumnRenamed("event_timestamp", as_of)
-    pit = pit.join(req.select("request_id", hour_start), "request_id")
-    rows = _calendar_features(pit, hour_start)
-    rows = rows.join(by_hour, ["station_id", "hour_key"], "left").join(by_station, "station_id", "left")
+def known_features(entities: DataFrame, fact_av: DataFrame, fact_px: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Calendar and latest features of entity rows, as known at their ``event_timestamp``; ``keep`` is carried along.
+
+    ``entities`` have ``request_id``, ``station_id``, ``event_timestamp`` and ``hour_start``.
+    """
+    pit = features.feature_point_in_time(entities, fact_av, fact_px, matched=True, keep=["hour_start", *keep])
     has = F.col("availability_matched").isNotNull() | F.col("targets_matched").isNotNull()
-    return rows.select(
-        "request_id", "station_id", hour_start, *[c for c in FEATURES[:4]],
-        F.coalesce(F.col("station_hour_mean"), F.lit(0.0)).alias("station_hour_mean"),
-        F.coalesce(F.col("station_mean"), F.lit(0.0)).alias("station_mean"),
+    return _calendar_features(pit, "hour_start").select(
+        "request_id", "station_id", "hour_start", *keep, *FEATURES[:4],
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"pit_{c}") for c in PIT_FEATURES],
         has.cast("int").alias("has_features"),
     )
 
 
-def _mart_entities(mart: DataFrame) -> DataFrame:
-    hs = cal.hour_start_of(F.col("date_key"), F.col("hour_key"))
-    return mart.select(
-        F.monotonically_increasing_id().alias("request_id"), "station_id", "date_key", "hour_key",
-        hs.alias("hour_start"), (hs - F.expr("INTERVAL 1 SECOND")).alias("as_of"),
+def with_means(rows: DataFrame, by_hour: DataFrame, by_station: DataFrame) -> DataFrame:
+    """Add the station's saved label means, 0 where it has none."""
+    rows = rows.join(by_hour, ["station_id", "hour_key"], "left").join(by_station, "station_id", "left")
+    return rows.fillna(0.0, ["station_hour_mean", "station_mean"])
+
+
+def training_hours(mart: DataFrame, fact_av: DataFrame, fact_px: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The mart's station-hours with ``labels`` and what was known a second before each; stored for any number of models."""
+    start = cal.hour_start_of(F.col("date_key"), F.col("hour_key"))
+    entities = mart.dropna(subset=["station_id", "date_key", "hour_key"]).select(
+        F.monotonically_increasing_id().alias("request_id"), "station_id", "date_key", start.alias("hour_start"),
+        (start - F.expr("INTERVAL 1 SECOND")).alias("event_timestamp"), *labels,
     )
+    return known_features(entities, fact_av, fact_px, ["date_key", *labels]).checkpoint()
 
 
 def train_demand_model(spark: SparkSession, mart: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str,
                        label: str = "target_demand_proxy", seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Train and test a model on the mart's station-hours, as ``fit_demand_model`` does."""
+    return fit_demand_model(training_hours(mart, fact_av, fact_px, [label]), model_dir, label, seed)
+
+
+def fit_demand_model(hours: DataFrame, model_dir: str, label: str = "target_demand_proxy",
+                     seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Train on all but the last 7 observed dates and forecast those; save model and encodings.
 
     Returns (predictions, metrics). Predictions have station_id, date_key,
     hour_key, actual and predicted (>= 0); metrics compare the test mean
     absolute error with the per-(station, hour of day) training-mean baseline.
     """
-    keyed = mart.select("station_id", "date_key", "hour_key", F.col(label).cast("double").alias("label"))
-    entities = _mart_entities(keyed).join(keyed, ["station_id", "date_key", "hour_key"]).checkpoint()
-    train, test, _ = split_by_last_dates(entities)
-    by_hour, by_station = encodings(train, "label")
-    by_hour, by_station = by_hour.checkpoint(), by_station.checkpoint()
-    feats = feature_rows(entities, fact_av, fact_px, by_hour, by_station, "as_of", "hour_start").drop("hour_key")
-    first_test = test.agg(F.min("date_key")).first()[0]
+    hours = hours.withColumn("label", F.col(label).cast("double"))
+    train, _, first_test = split_by_last_dates(hours)
+    by_hour, by_station = (means.checkpoint() for means in encodings(train, "label"))
     by_day = Window.partitionBy("station_id", "hour_key").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
     by_time = Window.partitionBy("station_id").orderBy("date_key", "hour_key").rowsBetween(Window.unboundedPreceding, -1)
     earlier = {"station_hour_mean": F.avg("label").over(by_day), "station_mean": F.avg("label").over(by_time)}
-    known = entities.select("request_id", "date_key", "hour_key", "label", *[e.alias(f"earlier_{c}") for c, e in earlier.items()])
     in_training = F.col("date_key") < F.lit(first_test)
-    rows = known.join(feats, "request_id").withColumns(
+    rows = with_means(hours.withColumns({f"earlier_{c}": e for c, e in earlier.items()}), by_hour, by_station).withColumns(
         {c: F.when(in_training, F.coalesce(f"earlier_{c}", F.lit(0.0))).otherwise(F.col(c)) for c in earlier}
     ).checkpoint()
-    train_rows = rows.filter(F.col("date_key") < F.lit(first_test))
-    test_rows = rows.filter(F.col("date_key") >= F.lit(first_test))
+    train_rows, test_rows = rows.filter(in_training), rows.filter(~in_training)
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=5,
@@ -153,7 +159,7 @@ def score_hours(spark: SparkSession, wanted: DataFrame, fact_av: DataFrame, fact
     model = PipelineModel.load(f"{model_dir}/model")
     by_hour = spark.read.parquet(f"{model_dir}/station_hour_means")
     by_station = spark.read.parquet(f"{model_dir}/station_means")
-    return model.transform(feature_rows(wanted, fact_av, fact_px, by_hour, by_station, "event_timestamp", "hour_start"))
+    return model.transform(with_means(known_features(wanted, fact_av, fact_px), by_hour, by_station))
 
 
 def score_requests(spark: SparkSession, requests: DataFrame, fact_av: DataFrame, fact_px: DataFrame, model_dir: str) -> DataFrame:
