@@ -32,3 +32,18 @@ def test_day_ends_are_found_without_sorting(spark):
         ("a", first, 3, 8), ("a", first + 1, 1, 1), ("b", first, 4, None), ("c", sequence.LAST_CHUNK, None, 1),
     }
     assert "SortAggregate" not in plan_of(ends)
+
+
+def test_both_demand_models_share_their_features(spark, small_root, monkeypatch):
+    made, point_in_time = [], jobs.models.features.feature_point_in_time
+    monkeypatch.setattr(jobs.models.features, "feature_point_in_time", lambda *a, **k: made.append(1) or point_in_time(*a, **k))
+    fitted = []
+
+    def fit(hours, folder, label="target_demand_proxy"):
+        fitted.append(label)
+        return hours.select("station_id", "date_key", "hour_key", F.col(label).alias("actual"), F.lit(0.0).alias("predicted")), None
+
+    monkeypatch.setattr(jobs.models, "fit_demand_model", fit)
+    found = jobs.trip_demand_forecast_train(spark, small_root)
+    assert fitted == ["trips_started", "target_demand_proxy"] and len(made) == 1
+    assert found.count() == jobs.mart_station_hourly_target_training(spark, small_root).count()
