@@ -34,6 +34,18 @@ def test_day_ends_are_found_without_sorting(spark):
     assert "SortAggregate" not in plan_of(ends)
 
 
+def test_empty_time_with_several_rows_at_one_time(spark):
+    rows = [  # made up for the test: at 22:00 the last row in order says that the station has bikes
+        ("a", at(1, 22), 0, 9), ("a", at(1, 22), 1, 8), ("a", at(1, 23), 0, 9), ("a", at(2, 1), 5, 0), ("a", at(2, 2), 5, 0),
+    ]
+    fact = spark.createDataFrame(rows, "station_id string, status_timestamp timestamp, bikes_available int, docks_available int")
+    found = operations.station_empty_full_time(fact)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", dt.date(2025, 3, 1), 7200, 3600, 0), ("a", dt.date(2025, 3, 2), 7200, 3600, 3600),
+    }
+    assert "SortAggregate" not in plan_of(found)
+
+
 def test_both_demand_models_share_their_features(spark, small_root, monkeypatch):
     made, point_in_time = [], jobs.models.features.feature_point_in_time
     monkeypatch.setattr(jobs.models.features, "feature_point_in_time", lambda *a, **k: made.append(1) or point_in_time(*a, **k))

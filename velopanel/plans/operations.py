@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
-from velopanel.operators.latest import order_struct
 from velopanel.operators.nearest import nearest_value
-from velopanel.operators.sequence import day_chunk, neighbour_values
+from velopanel.operators.sequence import CHUNK, day_chunk, neighbour_values, tasks_for, with_chunk
 
 
 def _not_one(c: str):
@@ -45,21 +44,21 @@ def station_outage_episodes(silver: DataFrame) -> DataFrame:
 
 
 def station_empty_full_time(fact_availability: DataFrame) -> DataFrame:
-    """Seconds per station and UTC day spent empty, full and observed."""
-    key = ["station_id", "status_timestamp"]
-    timed = fact_availability.filter(F.col("status_timestamp").isNotNull()).select(*key, "bikes_available", "docks_available")
-    last_at_time = timed.repartition(*key).groupBy(*key).agg(
-        F.max_by(F.struct("bikes_available", "docks_available"), order_struct(["bikes_available", "docks_available"])).alias("r")
-    )
-    states = last_at_time.select(
-        "station_id", "status_timestamp",
-        F.when((F.col("r.bikes_available") == 0) & (F.col("r.docks_available") > 0), 1).otherwise(0).alias("empty"),
-        F.when((F.col("r.docks_available") == 0) & (F.col("r.bikes_available") > 0), 1).otherwise(0).alias("full"),
-    )
-    seq = neighbour_values(states, "station_id", day_chunk(F.col("status_timestamp")), ["status_timestamp"],
-                           ["status_timestamp"], direction="next", prefix="next_")
-    spans = seq.filter(F.col("next_status_timestamp").isNotNull()).select(
-        "station_id", "empty", "full",
+    """Seconds per station and UTC day spent empty, full and observed.
+
+    A state lasts until the station's next row. Of rows at one time only the
+    last lasts at all, so the others need no removing first.
+    """
+    counts = ["bikes_available", "docks_available"]
+    rows = fact_availability.filter(F.col("status_timestamp").isNotNull()).select("station_id", "status_timestamp", *counts)
+    day = day_chunk(F.col("status_timestamp"))
+    starts = with_chunk(rows, day).groupBy("station_id", CHUNK).agg(F.min("status_timestamp").alias("status_timestamp"))
+    seq = neighbour_values(rows, "station_id", day, ["status_timestamp", *counts], ["status_timestamp"],
+                           direction="next", prefix="next_", borders=starts, tasks=tasks_for(rows))
+    empty = (F.col("bikes_available") == 0) & (F.col("docks_available") > 0)
+    full = (F.col("docks_available") == 0) & (F.col("bikes_available") > 0)
+    spans = seq.filter(F.col("next_status_timestamp") > F.col("status_timestamp")).select(
+        "station_id", F.when(empty, 1).otherwise(0).alias("empty"), F.when(full, 1).otherwise(0).alias("full"),
         F.unix_seconds("status_timestamp").alias("t0"), F.unix_seconds("next_status_timestamp").alias("t1"),
     )
     days = spans.select(
