@@ -46,6 +46,16 @@ def test_empty_time_with_several_rows_at_one_time(spark):
     assert "SortAggregate" not in plan_of(found)
 
 
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_A_TASK", 100)
+    rows = spark.range(5000).select(
+        F.lit(1).cast("long").alias("system_id"), (F.col("id") % 50).cast("string").alias("station_id"),
+        (F.col("id") * 600).alias("last_updated"),
+    )
+    assert sequence.tasks_for(rows) == 50
+    assert "50), REPARTITION_BY_NUM" in plan_of(operations.station_daily_coverage(rows))
+
+
 def test_both_demand_models_share_their_features(spark, small_root, monkeypatch):
     made, point_in_time = [], jobs.models.features.feature_point_in_time
     monkeypatch.setattr(jobs.models.features, "feature_point_in_time", lambda *a, **k: made.append(1) or point_in_time(*a, **k))

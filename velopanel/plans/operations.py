@@ -79,7 +79,8 @@ def station_daily_coverage(snapshots: DataFrame) -> DataFrame:
     """How many of its system's polls on each UTC day include the station."""
     timed = snapshots.filter(F.col("last_updated").isNotNull()).withColumn("date_key", cal.utc_date(F.col("last_updated")))
     system_polls = timed.groupBy("system_id", "date_key").agg(F.count_distinct("last_updated").alias("system_polls"))
-    by_station = timed.select("station_id", "date_key", "system_id", "last_updated").repartition("station_id", "date_key")
+    by_station = timed.select("station_id", "date_key", "system_id", "last_updated")
+    by_station = by_station.repartition(tasks_for(snapshots), "station_id", "date_key")
     station_polls = by_station.groupBy("station_id", "date_key").agg(
         F.first("system_id").alias("system_id"), F.count_distinct("last_updated").alias("station_polls")
     )
