@@ -28,7 +28,7 @@ CHUNK = "day_number"
 CHUNK_PARTS = 32
 LAST_CHUNK = 2**62
 #: Rows that a task gets to sort or group, on average.
-ROWS_A_TASK = 250_000
+ROWS_A_TASK = 100_000
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -37,7 +37,7 @@ def tasks_for(rows: DataFrame) -> int:
     Snapshots shrink to a few bytes each when they are shuffled. Tasks sized by
     those bytes would get millions of rows. Counting a stored table is cheap.
     """
-    return max(math.ceil(rows.count() / ROWS_A_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(rows.count() / ROWS_A_TASK), 1)
 
 
 def _order_key(order: Sequence[str]) -> Column:
