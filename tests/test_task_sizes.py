@@ -69,3 +69,31 @@ def test_both_demand_models_share_their_features(spark, small_root, monkeypatch)
     found = jobs.trip_demand_forecast_train(spark, small_root)
     assert fitted == ["trips_started", "target_demand_proxy"] and len(made) == 1
     assert found.count() == jobs.mart_station_hourly_target_training(spark, small_root).count()
+
+
+def test_last_rows_of_every_hour(spark):
+    rows = [  # made up for the test: two hours, ties by bikes and docks with NULLs last, and a copy
+        ("a", 0, 9, 1), ("a", 3599, 5, 5), ("a", 3599, 4, 9), ("a", 3600, 3, 7), ("a", 3600, 3, 7), ("b", 10, 4, 9), ("b", 10, 4, None),
+        ("c", None, 1, 1), ("d", 5, 3_000_000, 1), ("d", 6, 1, 1),
+    ]
+    bronze = spark.createDataFrame(rows, "station_id string, last_updated long, num_bikes_available long, num_docks_available long")
+    s = jobs.silver.silver_station_status(bronze.withColumns({f"is_{c}": F.lit(1) for c in ("installed", "renting", "returning")}))
+    fp, fa = gold.fact_station_hourly_target_proxy(s), gold.fact_station_availability(s)
+    hours, ends = gold.proxy_hours(fp), gold.availability_hour_ends(fa)
+    seen = [F.unix_seconds("status_timestamp"), "bikes_available", "docks_available"]
+    last = {("a", 3599, 5, 5), ("a", 3600, 3, 7), ("b", 10, 4, None), ("d", 6, 1, 1)}
+    assert {tuple(r) for r in ends.select("station_id", *seen).collect()} == last and ends.count() == 4
+    proxies = {tuple(r) for r in gold.proxy_hour_ends(hours).select("station_id", *seen, *gold.PROXY_VALUES[3:]).collect()}
+    assert proxies == {("a", 3599, 5, 5, 0, 4, -4), ("a", 3600, 3, 7, 0, 0, 0), ("b", 10, 4, None, 0, 0, 0), ("d", 6, 1, 1, 2_999_999, 0, 2_999_999)}
+    mart = gold.mart_station_hourly_target_training(fp)
+    assert sorted(gold.training_mart_of(hours).collect(), key=str) == sorted(mart.collect(), key=str)
+    assert "SortAggregate" not in plan_of(hours) + plan_of(ends)
+
+
+def test_models_get_one_row_a_station_and_hour(spark, small_root, monkeypatch):
+    given = []
+    monkeypatch.setattr(jobs.models, "train_demand_model", lambda spark, mart, *facts: given.extend(facts[:2]) or (mart, None))
+    jobs.demand_forecast_train(spark, small_root)
+    for fact in given:
+        hours = fact.select("station_id", F.floor(F.unix_seconds("status_timestamp") / 3600))
+        assert 0 < hours.count() == hours.distinct().count()

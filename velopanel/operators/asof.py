@@ -89,29 +89,27 @@ def point_in_time(
     order = [F.col("__t").asc_nulls_last(), F.col("__side").asc()] + [F.col(t).asc_nulls_last() for t in tie_names]
     w = Window.partitionBy("__key", "__chunk").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One sorted pass per key and day yields both the running latest row of
-    # each view and the day's final one; the day's first row carries the
-    # finals out, so the summary reuses this shuffle and sort.
+    # One sorted pass per key and day yields the running latest row of each
+    # view. Those of the day's last row are the day's final ones, so the
+    # summary reuses this shuffle and sort.
     win = union.select(
         "__key", "__chunk", "__t", "__side", "__left",
         *[F.last(F.col(n), ignorenulls=True).over(running).alias(n) for n in blank_feats],
-        *[F.last(F.col(f"__f_{v.name}"), ignorenulls=True).over(whole).alias(f"__s_{v.name}") for v in views],
-        F.row_number().over(w).alias("__rn"),
+        F.lead(F.lit(False), 1, True).over(w).alias("__final"),
     )
     # Entity rows plus one row per key and day: no larger than the left side
     # plus the key-days. Materialized in the shared folder so the views are
     # computed once for both uses below.
     shared_dir(left.sparkSession)
-    kept = win.filter((F.col("__side") == 1) | (F.col("__rn") == 1)).checkpoint()
+    kept = win.filter((F.col("__side") == 1) | F.col("__final")).checkpoint()
     carried = kept.filter(F.col("__side") == 1).select("__key", "__chunk", "__t", "__left", *blank_feats)
 
     # Latest row of each view before each key's day, carried across days;
     # days that hold only entity rows are present too.
-    ends = kept.filter(F.col("__rn") == 1).select("__key", "__chunk", *[f"__s_{v.name}" for v in views])
+    ends = kept.filter("__final").select("__key", "__chunk", *blank_feats)
     wc = Window.partitionBy("__key").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = ends.select(
-        "__key", "__chunk", *[F.last(F.col(f"__s_{v.name}"), ignorenulls=True).over(wc).alias(f"__b_{v.name}") for v in views]
+        "__key", "__chunk", *[F.last(F.col(f"__f_{v.name}"), ignorenulls=True).over(wc).alias(f"__b_{v.name}") for v in views]
     )
     joined = carried.join(summary, ["__key", "__chunk"], "left")
 

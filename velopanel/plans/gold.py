@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velopanel.functions import calendar as cal
@@ -89,20 +89,62 @@ SNAPSHOT_ORDER = ["status_timestamp", "bikes_available", "docks_available"]
 COUNTS = ["bikes_available", "docks_available"]
 
 
+COUNT_BITS = 22
+
+
+def place_in_day() -> Column:
+    """A snapshot's time, bikes and docks as one number that grows in snapshot order within a UTC day.
+
+    With it, the last snapshot is found by hashing. Sorting would hold or spill
+    all that a task reads. Times are whole seconds; of two snapshots at one time,
+    counts from two million on are taken as equal.
+    """
+    seconds = F.coalesce(F.pmod(F.unix_seconds("status_timestamp"), F.lit(86_400)), F.lit(0))
+    half, last = 2 ** (COUNT_BITS - 1), 2**COUNT_BITS - 1  # NULLs last
+    bikes, docks = (F.when(F.col(c).isNull(), last).otherwise(
+        F.least(F.greatest(F.col(c).cast("long") + half, F.lit(0)), F.lit(last - 1))) for c in COUNTS)
+    return (seconds * 2**COUNT_BITS + bikes) * 2**COUNT_BITS + docks
+
+
 def station_day_ends(ops: DataFrame) -> DataFrame:
     """The counts of each station's last operational snapshot of each UTC day.
 
-    Snapshots without a time form a last day of their own. Time, bikes and docks
-    make one number that grows in snapshot order; rows are grouped by hashing
-    and never sorted, which would hold or spill all that a task reads.
+    Snapshots without a time form a last day of their own.
     """
-    micros = F.coalesce(F.pmod(F.unix_micros("status_timestamp"), F.lit(86_400_000_000)), F.lit(0))
-    bikes, docks = (F.coalesce(F.col(c).cast("long") + 2**31, F.lit(2**32)) for c in COUNTS)  # NULLs last
-    place = (micros.cast("decimal(38,0)") * F.lit(2**33) + bikes) * F.lit(2**33) + docks
-    rows = with_chunk(ops, day_chunk(F.col("status_timestamp"))).select("station_id", CHUNK, *COUNTS, place.alias("place"))
+    rows = with_chunk(ops, day_chunk(F.col("status_timestamp"))).select("station_id", CHUNK, *COUNTS, place_in_day().alias("place"))
     return rows.groupBy("station_id", CHUNK).agg(*[F.max_by(c, "place").alias(c) for c in COUNTS])
 
 
+AVAILABILITY_VALUES = ["status_timestamp", *COUNTS, "bike_availability_ratio"]
+PROXY_VALUES = ["status_timestamp", *COUNTS, "demand_departures_proxy", "supply_arrivals_proxy", "net_demand_pressure_proxy"]
+
+
+def availability_hour_ends(fact_availability: DataFrame) -> DataFrame:
+    """The last row of each station and UTC hour, without id and calendar columns.
+
+    Whoever asks on a full hour what was known last needs no other rows.
+    """
+    rows = fact_availability.filter("date_key is not null").withColumn("place", place_in_day())
+    last = [F.max_by(c, "place").alias(c) for c in AVAILABILITY_VALUES]
+    return rows.groupBy("station_id", "date_key", "hour_key").agg(*last).select("station_id", *AVAILABILITY_VALUES)
+
+
+def proxy_hours(fact_proxy: DataFrame) -> DataFrame:
+    """What the training mart has of each station-hour, and the hour's last fact row as columns named ``last_``.
+
+    Both come from one pass over the fact. Of equal snapshots the last one has
+    proxies of 0, as it follows its equal.
+    """
+    still = (F.col("demand_departures_proxy") == 0) & (F.col("supply_arrivals_proxy") == 0)
+    rows = fact_proxy.withColumn("place", place_in_day() * 2 + still.cast("int"))
+    return training_aggregate(rows, more=[F.max_by(c, "place").alias(f"last_{c}") for c in PROXY_VALUES])
+
+
+def proxy_hour_ends(hours: DataFrame) -> DataFrame:
+    """The last proxy fact row of each station and UTC hour, from ``proxy_hours``."""
+    return hours.select("station_id", *[F.col(f"last_{c}").alias(c) for c in PROXY_VALUES])
+
+
 def with_previous_counts(rows: DataFrame, day_ends: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Add the station's previous bikes and docks in snapshot order.
 
@@ -183,22 +225,26 @@ def mart_hourly_demand_proxy(fact_availability: DataFrame) -> DataFrame:
     )
 
 
-def training_aggregate(fact_proxy: DataFrame, by: list[str] | None = None) -> DataFrame:
+def training_aggregate(fact_proxy: DataFrame, by: list[str] | None = None, more: Sequence[Column] = ()) -> DataFrame:
     keyed = fact_proxy.filter(F.col("date_key").isNotNull() & F.col("hour_key").isNotNull())
     return keyed.groupBy(*(by or ["station_id", "date_key", "hour_key"])).agg(
         F.avg("bikes_available").alias("avg_bikes_available"),
         F.avg("docks_available").alias("avg_docks_available"),
         F.sum("demand_departures_proxy").cast("long").alias("target_demand_proxy"),
         F.sum("supply_arrivals_proxy").cast("long").alias("target_supply_proxy"),
-        F.avg("net_demand_pressure_proxy").alias("avg_net_demand_pressure_proxy"),
+        F.avg("net_demand_pressure_proxy").alias("avg_net_demand_pressure_proxy"), *more,
     )
 
 
 def mart_station_hourly_target_training(fact_proxy: DataFrame) -> DataFrame:
     """Station-hour training table: mean counts and summed proxies per station, date and hour."""
-    agg = training_aggregate(fact_proxy)
+    return training_mart_of(training_aggregate(fact_proxy))
+
+
+def training_mart_of(hours: DataFrame) -> DataFrame:
+    """The training mart from its aggregated station-hours."""
     cal_cols = _calendar_of_keys()
-    return agg.select(
+    return hours.select(
         "station_id", "date_key", "hour_key",
         *[cal_cols[c].alias(c) for c in ("day_of_week", "day_name", "demand_window")],
         "avg_bikes_available", "avg_docks_available", "target_demand_proxy", "target_supply_proxy",

@@ -82,7 +82,10 @@ def with_means(rows: DataFrame, by_hour: DataFrame, by_station: DataFrame) -> Da
 
 
 def training_hours(mart: DataFrame, fact_av: DataFrame, fact_px: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The mart's station-hours with ``labels`` and what was known a second before each; stored for any number of models."""
+    """The mart's station-hours with ``labels`` and what was known a second before each; stored for any number of models.
+
+    Of the facts, the last rows of each station and hour are enough.
+    """
     start = cal.hour_start_of(F.col("date_key"), F.col("hour_key"))
     entities = mart.dropna(subset=["station_id", "date_key", "hour_key"]).select(
         F.monotonically_increasing_id().alias("request_id"), "station_id", "date_key", start.alias("hour_start"),
@@ -184,7 +187,8 @@ def publish_forecasts(spark: SparkSession, forecasts: DataFrame, fact_av: DataFr
     newest snapshot, and covers the stations that had availability features
     within the TTL before it. Earlier issues are ``forecasts`` and what
     ``issued_path`` holds; they stay as they are, and an issue that is there
-    already isn't made again. Returns the rows of this issue.
+    already isn't made again. Returns the rows of this issue. Of the facts, the
+    last rows of each station and hour are enough.
     """
     schema = forecasts.schema
     start = F.lit(latest).cast("timestamp")
