@@ -97,3 +97,10 @@ def test_models_get_one_row_a_station_and_hour(spark, small_root, monkeypatch):
     for fact in given:
         hours = fact.select("station_id", F.floor(F.unix_seconds("status_timestamp") / 3600))
         assert 0 < hours.count() == hours.distinct().count()
+
+
+def test_batch_run_opens_the_archive_once(spark, small_root, monkeypatch):
+    plans, load = [], jobs.pipeline.load_bronze
+    monkeypatch.setattr(jobs.pipeline, "load_bronze", lambda s, rows, *a: plans.append(plan_of(rows)) or load(s, rows, *a))
+    jobs.batch_refresh_end_to_end(spark, small_root)
+    assert len(plans) == 1 and "FileScan" not in plans[0]

@@ -214,13 +214,18 @@ def publish_bronze_view(spark: SparkSession, wh: Warehouse, name: str = BRONZE_V
 
 def batch_refresh_end_to_end(spark: SparkSession, payloads_df: DataFrame, systems: DataFrame,
                              existing_bronze: DataFrame, wh: Warehouse, load_id: int = 1) -> DataFrame:
-    """One scheduled run: archive, load status rows into bronze (no deduplication), rebuild gold."""
+    """One scheduled run: archive, load status rows into bronze (no deduplication), rebuild gold.
+
+    Loading reads the payloads several times. The archive has a small file for
+    every source, feed and hour, so they are read from it once and kept together.
+    """
     bad = unreadable_payloads(payloads_df)
     if bad:
         raise ValueError(f"{bad} payloads are not JSON objects; nothing was loaded")
     ingest_feed_records(payloads_df, systems, wh.path("raw_archive"))
     archived = archive.replay_as_payloads(archive.read_archive(spark, wh.path("raw_archive")))
-    load_bronze(spark, archived, wh, load_id)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    load_bronze(spark, payloads.status_payloads(archived).repartition(tasks, "record_id").checkpoint(), wh, load_id)
     bronze = existing_bronze.select(*payloads.BRONZE_COLUMNS).unionByName(publish_bronze_view(spark, wh))
     return gold_rebuild(spark, bronze, wh)
 
