@@ -184,6 +184,15 @@ def test_contamination(spark):
         assert r.contaminated == (bool(hit) and 20 * len(hit) >= len(own))
 
 
+@pytest.mark.parametrize("whole", [False, True])
+def test_contamination_needs_one_worker_a_task(spark, small_root, whole):
+    """Each pass over the texts in Python keeps another worker, with its own memory, in every task."""
+    docs, benchmark = (read_table(spark, small_root, name) for name in ("documents", "benchmark"))
+    found = contamination.find_contamination(docs, benchmark, whole)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_benchmark_in_blocks_gives_the_same(spark, small_root, monkeypatch):
     whole = {r.doc_id: r for r in contamination.document_contamination(spark, small_root).collect()}
     monkeypatch.setattr(contamination, "BLOCK_WORDS", 1500)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velopanel.llm.repeats import as_bytes, row_type, whole_row
+from velopanel.llm.repeats import as_bytes, map_rows, row_type, whole_row
 from velopanel.llm.tokens import Rolling, sha256, small_batches, word_codes
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
@@ -175,28 +175,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, whole: bool = Fals
     one id count once, and an item without an id hits words but isn't listed.
     With ``whole``, column ``row`` holds the document's own columns.
     """
-    more = row_type(docs) if whole else ""
-    schema = "doc_id long, n_words long, hits array<long>, items array<string>"
+    result = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
+              "longest_match long, items array<string>")
     blocks = _stored_blocks(benchmark)
     if len(blocks) < 2:
-        hits = as_bytes(docs, whole).mapInArrow(_search(blocks[0] if blocks else None), schema + more)
-    else:
-        spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'benchmark')}/documents"
-        row = whole_row(docs if whole else docs.select("doc_id", "text"))
-        rows = docs.select(F.monotonically_increasing_id().alias("key"), row)
-        rows.write.parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
-        texts = as_bytes(rows.select(F.col("key").alias("doc_id"), "row.text"))
-        hits = reduce(DataFrame.union, [texts.mapInArrow(_search(block), schema) for block in blocks])
-        hits = hits.groupBy(F.col("doc_id").alias("key")).agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-            F.flatten(F.collect_list("items")).alias("items"),
-        )
-        doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
-        hits = rows.join(hits, "key").select(doc_id, "n_words", "hits", "items", *(["row"] if whole else []))
-    result = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
-              "longest_match long, items array<string>") + more
-    return hits.mapInArrow(_judge, result)
+        # One pass: a task has one Python worker, and texts are sent there and back once.
+        search = _search(blocks[0] if blocks else None)
+        run = lambda batches: _judge(search(batches))
+        return map_rows(docs, run, result) if whole else as_bytes(docs).mapInArrow(run, result)
+    schema = "doc_id long, n_words long, hits array<long>, items array<string>"
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'benchmark')}/documents"
+    row = whole_row(docs if whole else docs.select("doc_id", "text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), row)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    texts = as_bytes(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    hits = reduce(DataFrame.union, [texts.mapInArrow(_search(block), schema) for block in blocks])
+    hits = hits.groupBy(F.col("doc_id").alias("key")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        F.flatten(F.collect_list("items")).alias("items"),
+    )
+    doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
+    hits = rows.join(hits, "key").select(doc_id, "n_words", "hits", "items", *(["row"] if whole else []))
+    return hits.mapInArrow(_judge, result + (row_type(docs) if whole else ""))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -94,11 +94,17 @@ class Sampler:
     def __init__(self, samples: int, seed: int = 11):
         rng = np.random.default_rng(seed)
         shape = (samples, 1 << 16)
-        self.r = rng.gamma(2, 1, shape).astype(np.float32)
-        self.c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)
-        self.b = rng.random(shape, np.float32)
+        self.r, self.c, self.b = (np.empty(shape, np.float32) for _ in range(3))
+        # A row at a time, so that a worker never holds a table in double precision.
+        for row in self.r:
+            row[:] = rng.gamma(2, 1, row.size)
+        for row in self.c:
+            row[:] = np.log(rng.gamma(2, 1, row.size))
+        rng.random(dtype=np.float32, out=self.b)
         self.turns = rng.integers(0, 2**63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.plain = np.stack([_ordered(c - r * (1 - b)) for r, c, b in zip(self.r, self.c, self.b)])
+        self.plain = np.empty(shape, np.int32)
+        for row, r, c, b in zip(self.plain, self.r, self.c, self.b):
+            row[:] = _ordered(c - r * (1 - b))
 
     def __call__(self, codes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Samples of each of the weighted sets that begin at ``starts``, one column a set."""

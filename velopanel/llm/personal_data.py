@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velopanel.llm.repeats import row_type, whole_row
+from velopanel.llm.repeats import as_bytes, map_rows
 from velopanel.llm.tokens import sha256, small_batches, word_codes
 from velopanel.session import new_run_dir
 from velopanel.sources.tables import read_table
@@ -95,7 +95,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows, found, ends = [], [], [0]
         for text in batch.column(1):
-            text = text.as_py() or ""
+            text = text.as_py().decode()
             base = base_spans(text)
             listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in base)
             rows.append((*(sum(k == kind for _, k, _ in base) for kind in range(4)), sha256(listed.encode())))
@@ -160,9 +160,7 @@ def _with_spans(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "personal")
     schema = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
               "found array<struct<start: long, kind: long, end: long, context: string, instance: long>>")
-    row = [whole_row(kept)] if kept else []
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *row)
-    rows = rows.mapInArrow(_scan, schema + (row_type(kept) if kept else ""))
+    rows = map_rows(docs, _scan, schema, kept) if kept else as_bytes(docs).mapInArrow(_scan, schema)
     rows = rows.withColumn("key", F.monotonically_increasing_id())
     rows.write.parquet(f"{folder}/found")
     rows = spark.read.schema(rows.schema).parquet(f"{folder}/found")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velopanel.llm.repeats import as_bytes, row_type
+from velopanel.llm.repeats import as_bytes, map_rows
 from velopanel.llm.tokens import small_batches, word_codes
 from velopanel.sources.tables import read_table
 
@@ -204,8 +204,8 @@ def judge_quality(docs: DataFrame, scorer: QualityScorer, whole: bool = False) -
                 ["doc_id", "unfit", "keep", "row"][: 1 + batch.num_columns],
             )
 
-    schema = "doc_id long, unfit double, keep boolean" + (row_type(docs) if whole else "")
-    return as_bytes(docs, whole).mapInArrow(run, schema)
+    schema = "doc_id long, unfit double, keep boolean"
+    return map_rows(docs, run, schema) if whole else as_bytes(docs).mapInArrow(run, schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

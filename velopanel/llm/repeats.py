@@ -287,11 +287,31 @@ def texts_with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return docs.join(runs.withColumnRenamed("doc_id", "key"), "key", "left").select("doc_id", "text", "runs")
 
 
-def as_bytes(docs: DataFrame, whole: bool = False) -> DataFrame:
-    """``doc_id`` and the text's UTF-8 bytes, empty for null; with ``whole``, also the full ``row``."""
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the text's UTF-8 bytes, empty for null."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    row = [whole_row(docs)] if whole else []
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *row)
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+
+
+def map_rows(docs: DataFrame, function: Callable, schema: str, kept: DataFrame | None = None) -> DataFrame:
+    """Apply an Arrow function to the columns of ``as_bytes`` and a third one, the full ``row``.
+
+    The text is taken out of the row in Python, so that long texts are sent there once.
+    With ``kept``, a selection of the columns of ``docs`` that has the text, the row holds only those.
+    """
+    kept = docs if kept is None else kept
+    names = kept.columns
+    place = names.index("text") if "text" in names else [name.lower() for name in names].index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+            doc_id, row = batch.columns
+            text = row.field(place).cast(pa.binary()).fill_null(b"")
+            return pa.RecordBatch.from_arrays([doc_id, text, row], ["doc_id", "text", "row"])
+
+        return function(map(with_text, batches))
+
+    return docs.select(F.col("doc_id").cast("long"), whole_row(kept)).mapInArrow(run, schema + row_type(kept))
 
 
 def _quoted(name: str) -> str:
